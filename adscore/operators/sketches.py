@@ -40,31 +40,37 @@ def approx_floor_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
                 F.col("_q")[2].alias("p99"))
 
 
-def _reduce(counts: pd.Series, counters: int) -> pd.Series:
-    """Misra-Gries reduction: keep the top ``counters`` counts minus the next one."""
-    if len(counts) <= counters:
-        return counts
-    top = counts.nlargest(counters + 1)
-    floor = top.iloc[-1]
-    kept = top.iloc[:-1] - floor
-    return kept[kept > 0]
+def _summaries(column: str, counters: int):
+    """Per-partition Misra-Gries summarizer for ``mapInPandas``.
 
+    Everything it needs is defined inside it, so it is shipped to the Python workers
+    by value and needs nothing but pandas there.
+    """
+
+    def reduce(counts, k):
+        # Keep the top k counts minus the (k+1)-th largest one.
+        if len(counts) <= k:
+            return counts
+        top = counts.nlargest(k + 1)
+        kept = top.iloc[:-1] - top.iloc[-1]
+        return kept[kept > 0]
 
-def _summaries(column: str, counters: int):
     def summarize(batches):
-        counts = pd.Series(dtype="int64")
+        counts = None
         rows = 0
         for pdf in batches:
             rows += len(pdf)
             vc = pdf[column].value_counts(dropna=True)
-            counts = vc if counts.empty else counts.add(vc, fill_value=0)
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
             if len(counts) > 4 * counters:
-                counts = _reduce(counts, counters)
-        counts = _reduce(counts, counters)
-        out = pd.DataFrame({"item": counts.index.astype(object), "count": counts.values.astype("int64"),
-                            "rows": 0})
-        yield pd.concat([out, pd.DataFrame({"item": [None], "count": [0], "rows": [rows]})],
-                        ignore_index=True)
+                counts = reduce(counts, counters)
+        items, values = [], []
+        if counts is not None:
+            counts = reduce(counts, counters)
+            items, values = list(counts.index), [int(v) for v in counts.values]
+        yield pd.DataFrame({"item": items + [None], "count": values + [0],
+                            "rows": [0] * len(items) + [rows]})
+
     return summarize
 
 
