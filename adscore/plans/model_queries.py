@@ -301,3 +301,29 @@ CSV_SINK_SQL = ("SELECT impid, \"appOrSite\", bidfloor, city, interests, os, "
                 "lambda x: coalesce(CAST(x AS VARCHAR), 'null')), ', ') || ']' END AS size, "
                 "\"timestamp\", \"user\" FROM bid_requests")
 
+
+
+# ---------------------------------------------------------------------------
+# Wiring check: a forest trained on a learnable rule must reproduce it.
+
+RULE_SETTINGS = ForestSettings(feature_subset="all", bootstrap=False)
+
+
+def forest_on_filled_rows(filled: DataFrame,
+                          settings: ForestSettings = RULE_SETTINGS) -> DataFrame:
+    """Train on the training part of rows that already carry the training fills and a
+    0/1 ``label``, then score every row.
+
+    The fills (and the not-idempotent OS mapping) are not applied again; only the
+    interest cut, the split, the vocabularies and the forest are. Returns impid, the
+    filled appOrSite and os, the row's label as ``rule_label`` and the prediction.
+    """
+    from adscore.operators import cleaning
+    from adscore.operators.features import train_part
+    rows = cleaning.primary_interest(filled).withColumn(S.LABEL, F.col(S.LABEL).cast("int"))
+    model = fit_click_model(train_part(rows), settings)
+    scored = model.score(rows.withColumn("_app", F.col(S.APP_OR_SITE))
+                         .withColumn("_os", F.col(S.OS)))
+    return scored.select(S.IMPID, F.col("_app").alias(S.APP_OR_SITE), F.col("_os").alias(S.OS),
+                         F.col(S.LABEL).alias("rule_label"),
+                         F.col(PREDICTION).cast("int").alias("prediction"))
