@@ -125,6 +125,11 @@ def fit_click_model(cleaned_train: DataFrame, settings: ForestSettings = ForestS
     so the source is read once; if an executor is lost, its blocks are recomputed
     from the source.
     """
+    parallelism = cleaned_train.sparkSession.sparkContext.defaultParallelism
+    if cleaned_train.rdd.getNumPartitions() < parallelism:
+        # Small inputs arrive in few partitions; the forest makes several passes over
+        # its input, so spread it over every core. Large inputs are left as they are.
+        cleaned_train = cleaned_train.repartition(parallelism)
     rows = cleaned_train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         labels = V.collect_labels(V.learn_vocabulary(rows, S.CATEGORY_COLUMNS),

@@ -20,6 +20,14 @@ from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 
+# Committed models never change, so a model saved or loaded once in this process is
+# kept by (application, path) and not read back again.
+_CACHE: dict[tuple[str, str], PipelineModel] = {}
+
+
+def _key(spark: SparkSession, path: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, path
+
 
 class ModelNotFound(FileNotFoundError):
     """No committed model exists at the location."""
@@ -62,6 +70,7 @@ def save_model(spark: SparkSession, model: PipelineModel, location: str) -> str:
     model.write().save(f"{location}/{name}")
     record = spark.createDataFrame([(name, time.time())], "model string, saved_at double")
     record.coalesce(1).write.mode("append").json(f"{location}/{COMMITS}")
+    _CACHE[_key(spark, f"{location}/{name}")] = model
     return f"{location}/{name}"
 
 
@@ -70,4 +79,7 @@ def load_model(spark: SparkSession, location: str) -> PipelineModel:
     path = committed_model_path(spark, location)
     if path is None:
         raise ModelNotFound(f"no model saved at {location}")
-    return PipelineModel.load(path)
+    key = _key(spark, path)
+    if key not in _CACHE:
+        _CACHE[key] = PipelineModel.load(path)
+    return _CACHE[key]
