@@ -262,18 +262,26 @@ def late_records(lines: DataFrame, tolerance_seconds: int = 3600,
                  partitions: int | None = None) -> DataFrame:
     """Records more than ``tolerance_seconds`` behind the latest time seen before them.
 
-    Arrival order is ``line_id``. The running maximum is computed in two levels: the
-    records are range-partitioned by line id, each range's maximum is taken, a prefix
-    maximum over the (few) ranges gives each range the latest time before it, and a
-    running maximum within each range finishes the job. No step holds the whole feed.
+    Arrival order is ``line_id``. The running maximum is computed in two levels: line
+    ids are cut into contiguous ranges at approximate quantiles (computed once, from
+    the id column alone), each range's maximum time is taken, a prefix maximum over
+    the ranges gives each range the latest time before it, and a running maximum
+    within each range finishes the job. The range of a row is a fixed function of its
+    id, so every use of it agrees, and no step holds the whole feed.
     """
+    from pyspark.ml.feature import Bucketizer
+
     spark = lines.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    probabilities = [i / n for i in range(1, n)]
+    cuts = lines.select(F.col(LINE_ID).cast("double").alias("_id")).approxQuantile(
+        "_id", probabilities, 1.0 / (10 * n)) if n > 1 else []
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     recs = (records(lines, S.IMPRESSION_SCHEMA, keep=[LINE_ID])
             .where(F.col(S.TIMESTAMP).isNotNull())
-            .select(LINE_ID, S.IMPID, C.event_seconds(S.TIMESTAMP).alias("event_time"))
-            .repartitionByRange(n, LINE_ID)
-            .withColumn("_range", F.spark_partition_id()))
+            .select(LINE_ID, S.IMPID, C.event_seconds(S.TIMESTAMP).alias("event_time"),
+                    F.col(LINE_ID).cast("double").alias("_id")))
+    recs = Bucketizer(splits=splits, inputCol="_id", outputCol="_range").transform(recs)
     range_max = recs.groupBy("_range").agg(F.max("event_time").alias("_range_max"))
     before = range_max.select(
         "_range", F.max("_range_max").over(
