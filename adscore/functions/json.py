@@ -44,10 +44,10 @@ def value_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def kind(value: Column) -> Column:
-    """JSON kind of a field value: string, integer, fraction, boolean, null, array,
-    object, or absent when the field is missing."""
-    t = value_type(value)
+def kind_of(value: Column, t: Column) -> Column:
+    """JSON kind of a field value given its type name ``t`` (see :func:`value_type`):
+    string, integer, fraction, boolean, null, array, object, or absent when the field
+    is missing."""
     return (F.when(value.isNull(), F.lit("absent"))
             .when(F.is_variant_null(value), F.lit("null"))
             .when(t == "STRING", F.lit("string"))
@@ -60,6 +60,11 @@ def kind(value: Column) -> Column:
             .otherwise(F.lit("string")))
 
 
+def kind(value: Column) -> Column:
+    """JSON kind of a field value (its type name computed here)."""
+    return kind_of(value, value_type(value))
+
+
 def as_text(value: Column, k: Column) -> Column:
     """A string field: JSON text as is, a number as its text, anything else NULL."""
     return F.when(k.isin("string", "integer", "fraction"),
@@ -83,20 +88,21 @@ def as_boolean(value: Column, k: Column) -> Column:
     return F.when(k == "boolean", F.try_variant_get(value, F.lit("$"), "boolean"))
 
 
-def is_integer_array(value: Column) -> Column:
-    """An array whose elements are all integers or nulls."""
-    t = value_type(value)
+def is_integer_array(t: Column) -> Column:
+    """Given a value's type name: an array whose elements are all integers or nulls."""
     return t.isin("ARRAY<BIGINT>", "ARRAY<VOID>", "ARRAY<INT>", "ARRAY<SMALLINT>",
                   "ARRAY<TINYINT>")
 
 
-def as_long_array(value: Column, k: Column) -> Column:
-    return F.when((k == "array") & is_integer_array(value),
+def as_long_array(value: Column, k: Column, t: Column) -> Column:
+    return F.when((k == "array") & is_integer_array(t),
                   F.try_variant_get(value, F.lit("$"), "array<bigint>"))
 
 
-def typed(value: Column, k: Column, data_type: T.DataType) -> Column:
-    """Read a field value as ``data_type`` under the feed's rules."""
+def typed(value: Column, k: Column, data_type: T.DataType, t: Column | None = None) -> Column:
+    """Read a field value of kind ``k`` (type name ``t``) as ``data_type`` under the
+    feed's rules."""
+    t = value_type(value) if t is None else t
     if isinstance(data_type, T.StringType):
         return as_text(value, k)
     if isinstance(data_type, T.DoubleType):
@@ -106,13 +112,14 @@ def typed(value: Column, k: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.BooleanType):
         return as_boolean(value, k)
     if isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.LongType):
-        return as_long_array(value, k)
+        return as_long_array(value, k, t)
     return F.try_variant_get(value, F.lit("$"), data_type.simpleString())
 
 
-def usable(value: Column, k: Column, data_type: T.DataType) -> Column:
+def usable(value: Column, k: Column, data_type: T.DataType, t: Column | None = None) -> Column:
     """True when a present value is acceptable for a field of ``data_type``
     (NULL and absent fields always are)."""
+    t = value_type(value) if t is None else t
     ok = k.isin("null", "absent")
     if isinstance(data_type, T.StringType):
         return ok | k.isin("string", "integer", "fraction")
@@ -123,5 +130,5 @@ def usable(value: Column, k: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.BooleanType):
         return ok | (k == "boolean")
     if isinstance(data_type, T.ArrayType):
-        return ok | ((k == "array") & is_integer_array(value))
+        return ok | ((k == "array") & is_integer_array(t))
     return ok | F.try_variant_get(value, F.lit("$"), data_type.simpleString()).isNotNull()

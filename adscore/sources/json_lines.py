@@ -22,8 +22,42 @@ SOURCE_FILE = "source_file"
 STATUS = "status"
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Give a small batch input at least one partition per core before CPU-heavy parsing.
+
+    Large inputs already have more partitions than cores and are left as they are, as
+    are streams.
+    """
+    if lines.isStreaming:
+        return lines
+    parallelism = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < parallelism:
+        return lines.repartition(parallelism)
+    return lines
+
+
 def _parsed(lines: DataFrame, line: str = LINE) -> DataFrame:
-    return lines.withColumn("_v", J.parse(F.col(line)))
+    return spread(lines).withColumn("_v", J.parse(F.col(line)))
+
+
+def _with_fields(df: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
+    """Add, per field, its variant value and its kind, each computed once per row."""
+    v = F.col("_v")
+    values = df.select(*keep, "_v", *[J.field(v, f.name).alias(f"_val_{i}")
+                                      for i, f in enumerate(schema.fields)])
+    types = values.select(*keep, "_v", *[c for c in values.columns if c.startswith("_val_")],
+                          *[J.value_type(F.col(f"_val_{i}")).alias(f"_type_{i}")
+                            for i in range(len(schema.fields))])
+    return types.select(*keep, "_v", *[c for c in types.columns if c.startswith("_val_")],
+                        *[J.kind_of(F.col(f"_val_{i}"), F.col(f"_type_{i}")).alias(f"_kind_{i}")
+                          for i in range(len(schema.fields))],
+                        *[F.col(f"_type_{i}") for i in range(len(schema.fields))])
+
+
+def _typed_columns(schema: T.StructType, guard):
+    return [F.when(guard, J.typed(F.col(f"_val_{i}"), F.col(f"_kind_{i}"), f.dataType,
+                                  F.col(f"_type_{i}")))
+            .cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
 
 
 def records(lines: DataFrame, schema: T.StructType = S.IMPRESSION_SCHEMA,
@@ -37,13 +71,9 @@ def records(lines: DataFrame, schema: T.StructType = S.IMPRESSION_SCHEMA,
     """
     keep = keep or []
     df = _parsed(lines.where(~C.is_blank(F.col(line))), line)
-    obj = J.is_object(F.col(line), F.col("_v"))
-    cols = []
-    for f in schema.fields:
-        value = J.field(F.col("_v"), f.name)
-        cols.append(F.when(obj, J.typed(value, J.kind(value), f.dataType))
-                    .cast(f.dataType).alias(f.name))
-    return df.select(*keep, *cols)
+    df = df.select(*keep, "_v", J.is_object(F.col(line), F.col("_v")).alias("_obj"))
+    fields = _with_fields(df, schema, [*keep, "_obj"])
+    return fields.select(*keep, *_typed_columns(schema, F.col("_obj")))
 
 
 def json_scan(lines: DataFrame, schema: T.StructType = S.IMPRESSION_SCHEMA) -> DataFrame:
@@ -51,34 +81,33 @@ def json_scan(lines: DataFrame, schema: T.StructType = S.IMPRESSION_SCHEMA) -> D
     return records(lines, schema)
 
 
-def validity(lines: DataFrame, schema: T.StructType, line: str = LINE) -> DataFrame:
-    """Add ``_valid``: the line is one JSON object whose known fields have usable values.
-
-    Surrounding white space and a trailing carriage return are ignored; blank lines
-    are invalid.
-    """
+def _checked(lines: DataFrame, schema: T.StructType, keep: list[str], line: str = LINE
+             ) -> DataFrame:
     df = _parsed(lines, line)
-    v = F.col("_v")
-    ok = J.is_object(F.col(line), v) & ~C.is_blank(F.col(line))
-    for f in schema.fields:
-        value = J.field(v, f.name)
-        ok = ok & J.usable(value, J.kind(value), f.dataType)
-    return df.withColumn("_valid", F.coalesce(ok, F.lit(False)))
+    df = df.select(*keep, "_v", (J.is_object(F.col(line), F.col("_v"))
+                                 & ~C.is_blank(F.col(line))).alias("_obj"))
+    fields = _with_fields(df, schema, [*keep, "_obj"])
+    ok = F.col("_obj")
+    for i, f in enumerate(schema.fields):
+        ok = ok & J.usable(F.col(f"_val_{i}"), F.col(f"_kind_{i}"), f.dataType,
+                           F.col(f"_type_{i}"))
+    return fields.withColumn("_valid", F.coalesce(ok, F.lit(False)))
+
+
+def validity(lines: DataFrame, schema: T.StructType, line: str = LINE) -> DataFrame:
+    """The lines with ``_valid``: the line is one JSON object whose known fields have
+    usable values. Surrounding white space and a trailing carriage return are
+    ignored; blank lines are invalid."""
+    return _checked(lines, schema, list(lines.columns), line)
 
 
 def split_valid(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """One row per line: ``status`` 'valid' with the typed fields, or 'quarantine' with
     the raw line; ids and file names on both."""
-    df = validity(lines, schema)
-    v = F.col("_v")
+    df = _checked(lines, schema, [LINE_ID, SOURCE_FILE, LINE])
     valid = F.col("_valid")
-    cols = []
-    for f in schema.fields:
-        value = J.field(v, f.name)
-        cols.append(F.when(valid, J.typed(value, J.kind(value), f.dataType))
-                    .cast(f.dataType).alias(f.name))
     return df.select(
-        LINE_ID, SOURCE_FILE, *cols,
+        LINE_ID, SOURCE_FILE, *_typed_columns(schema, valid),
         F.when(~valid, F.col(LINE)).alias(LINE),
         F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias(STATUS))
 
@@ -232,7 +261,7 @@ def feed_quality_by_file(lines: DataFrame, schema: T.StructType) -> DataFrame:
     file. Only aggregations are used, each with map-side partial aggregation, so a
     text repeated millions of times does not overload one task.
     """
-    checked = validity(lines, schema).select(
+    checked = _checked(lines, schema, [SOURCE_FILE, LINE_ID, LINE]).select(
         SOURCE_FILE, LINE_ID, LINE, C.is_blank(F.col(LINE)).alias("_blank"), "_valid")
     per_file = checked.groupBy(SOURCE_FILE).agg(
         F.count(F.lit(1)).alias("lines"),
