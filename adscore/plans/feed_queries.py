@@ -78,9 +78,12 @@ def json_model_location(spark: SparkSession, tables_dir: str) -> str:
 
 
 def train_job_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train from the raw JSON training feed (fixed schema) and save the model."""
+    """Train from the raw JSON training feed (fixed schema) and save the model; the first
+    one trained for these tables in an application is the one score_job_json uses."""
     records = JL.json_scan(_impression_lines(spark, tables_dir))
-    _, scored = jobs.train_job(spark, records, scratch_path(spark, "json-train-model"))
+    location = model_store.free_location(spark, json_model_location(spark, tables_dir),
+                                         scratch_path(spark, "json-train-model"))
+    _, scored = jobs.train_job(spark, records, location)
     return scored
 
 

@@ -65,9 +65,11 @@ def _holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and save a new model; return the scored test part (impid, label, probability,
-    prediction)."""
-    _, scored = jobs.train_job(spark, _impressions(spark, tables_dir),
-                               scratch_path(spark, "train-job-model"))
+    prediction). The first model trained for these tables in an application becomes
+    the one the scoring queries use."""
+    location = model_store.free_location(spark, shared_model_location(spark, tables_dir),
+                                         scratch_path(spark, "train-job-model"))
+    _, scored = jobs.train_job(spark, _impressions(spark, tables_dir), location)
     return scored
 
 

@@ -1,8 +1,12 @@
 """Saving and loading the click model without ever overwriting one.
 
-A model location is a folder. Each save writes the complete model (vocabularies,
-assembler and forest as one ``PipelineModel``) into a new sub-folder, and only then
-appends a commit record naming it to ``<location>/_commits``. A model is therefore
+A model location is a folder. Each save writes the complete model into a new
+sub-folder, and only then appends a commit record naming it to
+``<location>/_commits``. Inside, ``vocabulary`` is one Parquet table of every
+indexer's labels (column, value, index), and ``stages`` the remaining stages (feature
+assembler and forest) as a ``PipelineModel``; loading rebuilds the same stock
+pipeline. One table for all vocabularies costs one write instead of one per
+indexer. A model is therefore
 either committed and complete, or invisible: a save interrupted half way leaves no
 commit, and the next run simply trains again. Commit records are ordinary Spark
 writes, so the scheme works on any file system Spark can write to.
@@ -15,6 +19,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -61,13 +66,18 @@ def has_model(spark: SparkSession, location: str) -> bool:
     return committed_model_path(spark, location) is not None
 
 
+def free_location(spark: SparkSession, preferred: str, fallback: str) -> str:
+    """``preferred`` while it holds no committed model, else ``fallback``."""
+    return fallback if has_model(spark, preferred) else preferred
+
+
 def save_model(spark: SparkSession, model: PipelineModel, location: str) -> str:
     """Save ``model`` at ``location``; raise :class:`ModelExists` if one is committed there."""
     location = location.rstrip("/")
     if has_model(spark, location):
         raise ModelExists(f"a model is already saved at {location}")
     name = f"model-{uuid.uuid4().hex}"
-    model.write().save(f"{location}/{name}")
+    _write(spark, model, f"{location}/{name}")
     record = spark.createDataFrame([(name, time.time())], "model string, saved_at double")
     record.coalesce(1).write.mode("append").json(f"{location}/{COMMITS}")
     _CACHE[_key(spark, f"{location}/{name}")] = model
@@ -81,5 +91,35 @@ def load_model(spark: SparkSession, location: str) -> PipelineModel:
         raise ModelNotFound(f"no model saved at {location}")
     key = _key(spark, path)
     if key not in _CACHE:
-        _CACHE[key] = PipelineModel.load(path)
+        _CACHE[key] = _read(spark, path)
     return _CACHE[key]
+
+
+VOCABULARY_SCHEMA = ("position int, input string, output string, handle_invalid string, "
+                     "value string, index int")
+
+
+def _write(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    indexers = [s for s in model.stages if isinstance(s, StringIndexerModel)]
+    rest = [s for s in model.stages if not isinstance(s, StringIndexerModel)]
+    rows = [(pos, m.getInputCols()[0], m.getOutputCols()[0], m.getHandleInvalid(), value, i)
+            for pos, m in enumerate(indexers) for i, value in enumerate(m.labelsArray[0])]
+    spark.createDataFrame(rows, VOCABULARY_SCHEMA).write.parquet(f"{path}/vocabulary")
+    PipelineModel(stages=rest).write().save(f"{path}/stages")
+
+
+def _read(spark: SparkSession, path: str) -> PipelineModel:
+    rows = spark.read.parquet(f"{path}/vocabulary").collect()
+    specs: dict[int, tuple] = {}
+    labels: dict[int, dict[int, str]] = {}
+    for r in rows:
+        specs[r["position"]] = (r["input"], r["output"], r["handle_invalid"])
+        labels.setdefault(r["position"], {})[r["index"]] = r["value"]
+    indexers = []
+    for pos in sorted(specs):
+        inp, out, handle = specs[pos]
+        ordered = [labels[pos][i] for i in range(len(labels[pos]))]
+        indexers.append(StringIndexerModel.from_arrays_of_labels(
+            [ordered], inputCols=[inp], outputCols=[out], handleInvalid=handle))
+    rest = PipelineModel.load(f"{path}/stages").stages
+    return PipelineModel(stages=[*indexers, *rest])
