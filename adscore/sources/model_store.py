@@ -84,12 +84,17 @@ def save_model(spark: SparkSession, model: PipelineModel, location: str) -> str:
     return f"{location}/{name}"
 
 
-def load_model(spark: SparkSession, location: str) -> PipelineModel:
-    """Load the committed model at ``location``; raise :class:`ModelNotFound` if none."""
+def load_model(spark: SparkSession, location: str, cached: bool = True) -> PipelineModel:
+    """Load the committed model at ``location``; raise :class:`ModelNotFound` if none.
+
+    With ``cached=False`` the model is read from storage even if this process has it.
+    """
     path = committed_model_path(spark, location)
     if path is None:
         raise ModelNotFound(f"no model saved at {location}")
     key = _key(spark, path)
+    if not cached:
+        return _read(spark, path)
     if key not in _CACHE:
         _CACHE[key] = _read(spark, path)
     return _CACHE[key]

@@ -63,8 +63,8 @@ def test_model_refuses_overwrite_and_survives(spark, trained):
 
 def test_loaded_model_scores_identically(spark, tables, trained):
     model, _, location = trained
-    from pyspark.ml import PipelineModel
-    reloaded = ClickModel(PipelineModel.load(model_store.committed_model_path(spark, location)))
+    reloaded = ClickModel(model_store.load_model(spark, location, cached=False))
+    assert reloaded.pipeline is not model.pipeline
     requests = clean_scoring_rows(read_table(spark, tables, "bid_requests"))
     a = model.score(requests).select(S.IMPID, "probability", "prediction").collect()
     b = reloaded.score(requests).select(S.IMPID, "probability", "prediction").collect()
