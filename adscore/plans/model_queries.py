@@ -329,3 +329,33 @@ def forest_on_filled_rows(filled: DataFrame,
     return scored.select(S.IMPID, F.col("_app").alias(S.APP_OR_SITE), F.col("_os").alias(S.OS),
                          F.col(S.LABEL).alias("rule_label"),
                          F.col(PREDICTION).cast("int").alias("prediction"))
+
+
+# ---------------------------------------------------------------------------
+# Saving and loading.
+
+
+def model_save(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the trained model to a new location; return its stored vocabulary table
+    (read back from storage) with one row per indexed value."""
+    location = scratch_path(spark, "saved-model")
+    model_store.save_model(spark, shared_model(spark, tables_dir).pipeline, location)
+    return spark.read.parquet(f"{model_store.committed_model_path(spark, location)}/vocabulary")
+
+
+def model_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the saved model from storage and describe its stages in order."""
+    shared_model(spark, tables_dir)
+    pipeline = model_store.load_model(spark, shared_model_location(spark, tables_dir),
+                                      cached=False)
+    rows = []
+    for i, stage in enumerate(pipeline.stages):
+        kind = type(stage).__name__
+        if kind == "StringIndexerModel":
+            detail = f"{stage.getInputCols()[0]}: {len(stage.labelsArray[0])} values"
+        elif kind == "VectorAssembler":
+            detail = ", ".join(stage.getInputCols())
+        else:
+            detail = f"{stage.getNumTrees} trees, {stage.numFeatures} features"
+        rows.append((i, kind, detail))
+    return spark.createDataFrame(rows, "stage int, kind string, detail string")
