@@ -298,19 +298,16 @@ def late_records(lines: DataFrame, tolerance_seconds: int = 3600,
     within each range finishes the job. The range of a row is a fixed function of its
     id, so every use of it agrees, and no step holds the whole feed.
     """
-    from pyspark.ml.feature import Bucketizer
+    from adscore.operators.ranges import quantile_splits, with_range
 
     spark = lines.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    probabilities = [i / n for i in range(1, n)]
-    cuts = lines.select(F.col(LINE_ID).cast("double").alias("_id")).approxQuantile(
-        "_id", probabilities, 1.0 / (10 * n)) if n > 1 else []
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    splits = quantile_splits(lines.select(F.col(LINE_ID).cast("double").alias("_id")), "_id", n)
     recs = (records(lines, S.IMPRESSION_SCHEMA, keep=[LINE_ID])
             .where(F.col(S.TIMESTAMP).isNotNull())
             .select(LINE_ID, S.IMPID, C.event_seconds(S.TIMESTAMP).alias("event_time"),
                     F.col(LINE_ID).cast("double").alias("_id")))
-    recs = Bucketizer(splits=splits, inputCol="_id", outputCol="_range").transform(recs)
+    recs = with_range(recs, "_id", splits, "_range")
     range_max = recs.groupBy("_range").agg(F.max("event_time").alias("_range_max"))
     before = range_max.select(
         "_range", F.max("_range_max").over(

@@ -106,6 +106,26 @@ def test_grouped_auc_matches_brute_force(spark):
     assert got[3]["auc"] is None
 
 
+@pytest.mark.parametrize("ranges", [1, 3, 50])
+def test_auc_split_into_score_ranges_matches_brute_force(spark, ranges):
+    rng = random.Random(11)
+    # made-up scores: many distinct values plus a heavy tie block at 0.25
+    rows = [(round(rng.random(), 3), int(rng.random() < 0.2)) for _ in range(600)]
+    rows += [(0.25, int(rng.random() < 0.5)) for _ in range(200)]
+    df = spark.createDataFrame(rows, "probability double, label int").repartition(5)
+    got = E.grouped_auc(df, [], ranges=ranges).collect()
+    assert len(got) == 1
+    assert got[0]["rows"] == len(rows)
+    assert got[0]["auc"] == pytest.approx(_brute_auc(rows), abs=1e-12)
+
+
+def test_auc_with_null_group(spark):
+    rows = [(None, 0.9, 1), (None, 0.1, 0), (None, 0.5, 0), ("a", 0.2, 1), ("a", 0.8, 0)]
+    df = spark.createDataFrame(rows, "g string, probability double, label int")
+    got = {r["g"]: r["auc"] for r in E.grouped_auc(df, ["g"], ranges=2).collect()}
+    assert got == {None: 1.0, "a": 0.0}
+
+
 def test_calibration_bands(spark):
     df = spark.createDataFrame([(0.0, 0), (0.1, 1), (0.0999, 0), (0.95, 1), (1.0, 1)],
                                "probability double, label int")
