@@ -10,12 +10,14 @@ tables within one application.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.util import inheritable_thread_target
 
 from adscore import schema as S
 from adscore.functions import columns as C
@@ -209,16 +211,34 @@ def predicted_vs_actual_by_os(spark: SparkSession, tables_dir: str) -> DataFrame
         F.avg(PROBABILITY).alias("mean_probability"))
 
 
-def cross_validated_auc(spark: SparkSession, tables_dir: str, folds: int = 3) -> DataFrame:
+# Independent model fits run from this many driver threads at once. Each fit is a
+# distributed job; running several overlaps the driver-side work between the
+# forest's stages (split selection per tree level) with other fits' tasks.
+CONCURRENT_FITS = 4
+
+
+def run_concurrently(tasks, workers: int = CONCURRENT_FITS) -> list:
+    """Run independent Spark computations from several driver threads; results in order."""
+    if workers <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(inheritable_thread_target(t)) for t in tasks]
+        return [f.result() for f in futures]
+
+
+def cross_validated_auc(spark: SparkSession, tables_dir: str, folds: int = 3,
+                        workers: int = CONCURRENT_FITS) -> DataFrame:
     """Three-fold cross-validation by impression id: rows, clicks and auc per fold."""
     cleaned = (clean_training_rows(_impressions(spark, tables_dir))
                .withColumn("fold", fold_of(folds=folds))
                .persist(StorageLevel.MEMORY_AND_DISK))
-    parts = []
-    for f in range(folds):
-        model = fit_click_model(cleaned.where(F.col("fold") != f).drop("fold"))
-        parts.append(model.score(cleaned.where(F.col("fold") == f))
-                     .select("fold", S.LABEL, PROBABILITY))
+
+    def fit_fold(f: int):
+        return lambda: fit_click_model(cleaned.where(F.col("fold") != f).drop("fold"))
+
+    models = run_concurrently([fit_fold(f) for f in range(folds)], workers)
+    parts = [m.score(cleaned.where(F.col("fold") == f)).select("fold", S.LABEL, PROBABILITY)
+             for f, m in enumerate(models)]
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
@@ -231,26 +251,35 @@ BACKTEST_LAST_DAY = dt.date(2026, 3, 29)
 
 def daily_retrain_backtest(spark: SparkSession, tables_dir: str,
                            first_day: dt.date = BACKTEST_FIRST_DAY,
-                           last_day: dt.date = BACKTEST_LAST_DAY) -> DataFrame:
-    """For each day, a model trained on all earlier days, measured on that day."""
+                           last_day: dt.date = BACKTEST_LAST_DAY,
+                           workers: int = CONCURRENT_FITS) -> DataFrame:
+    """For each day, a model trained on all earlier days, measured on that day.
+
+    The per-day fits are independent and run from ``workers`` driver threads at once.
+    A day with no earlier rows scores every row 0.
+    """
     rows = (clean_training_rows(_impressions(spark, tables_dir))
             .where(F.col(S.TIMESTAMP).isNotNull())
             .withColumn("day", C.utc_day(C.event_seconds(S.TIMESTAMP)))
             .persist(StorageLevel.MEMORY_AND_DISK))
     days = [r["day"] for r in rows.where(F.col("day").between(first_day, last_day))
             .select("day").distinct().orderBy("day").collect()]
+    if not days:
+        return spark.createDataFrame([], "day date, rows bigint, clicks bigint, auc double")
+    first_seen = rows.agg(F.min("day")).first()[0]
+
+    def fit_before(day):
+        return lambda: fit_click_model(rows.where(F.col("day") < F.lit(day)).drop("day"))
+
+    trained = [d for d in days if d > first_seen]
+    models = dict(zip(trained, run_concurrently([fit_before(d) for d in trained], workers)))
     parts = []
     for day in days:
-        history = rows.where(F.col("day") < F.lit(day)).drop("day")
         current = rows.where(F.col("day") == F.lit(day))
-        if history.limit(1).count() == 0:
-            parts.append(current.select("day", S.LABEL,
-                                        F.lit(0.0).alias(PROBABILITY)))
-            continue
-        model = fit_click_model(history)
-        parts.append(model.score(current).select("day", S.LABEL, PROBABILITY))
-    if not parts:
-        return spark.createDataFrame([], "day date, rows bigint, clicks bigint, auc double")
+        if day in models:
+            parts.append(models[day].score(current).select("day", S.LABEL, PROBABILITY))
+        else:
+            parts.append(current.select("day", S.LABEL, F.lit(0.0).alias(PROBABILITY)))
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)

@@ -194,3 +194,39 @@ def test_golden_preparation(spark):
         assert [r[c] for c in S.CATEGORY_COLUMNS] == [float(v) for v in idx]
         assert r["features"] == [float(v) for v in feats]
     assert got["i5"][S.USER] == "null"
+
+
+def test_cross_validation_folds_cover_every_impression(spark):
+    from adscore.plans import model_queries as M
+    tables = data_dir("sf0.001")
+    rows = M.cross_validated_auc(spark, tables).collect()
+    assert sorted(r["fold"] for r in rows) == [0, 1, 2]
+    assert sum(r["rows"] for r in rows) == read_table(spark, tables, "impressions").count()
+    for r in rows:
+        assert r["auc"] is None or 0.0 <= r["auc"] <= 1.0
+
+
+def test_concurrent_fits_equal_sequential_fits(spark):
+    from adscore.plans import model_queries as M
+    tables = data_dir("sf0.001")
+    together = sorted(map(tuple, M.cross_validated_auc(spark, tables, workers=3).collect()))
+    one_by_one = sorted(map(tuple, M.cross_validated_auc(spark, tables, workers=1).collect()))
+    assert together == one_by_one
+
+
+def test_backtest_days_cover_their_rows(spark):
+    import datetime as dt
+    from adscore.plans import model_queries as M
+    tables = data_dir("sf0.001")
+    first, last = dt.date(2026, 3, 2), dt.date(2026, 3, 8)
+    rows = M.daily_retrain_backtest(spark, tables, first, last).collect()
+    impressions = read_table(spark, tables, "impressions").where(F.col(S.TIMESTAMP).isNotNull())
+    secs = F.when(F.col(S.TIMESTAMP) >= S.MILLISECOND_THRESHOLD,
+                  F.floor(F.col(S.TIMESTAMP) / 1000)).otherwise(F.col(S.TIMESTAMP))
+    day = F.to_date(F.timestamp_seconds(secs))
+    expected = {r["d"]: r["n"] for r in impressions.where(day.between(first, last))
+                .groupBy(day.alias("d")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert {r["day"]: r["rows"] for r in rows} == expected
+    # the first day has no history and scores every row 0, so its auc is one half
+    earliest = min(expected)
+    assert [r["auc"] for r in rows if r["day"] == earliest][0] in (None, 0.5)
