@@ -82,8 +82,8 @@ def event_seconds(c: Column | str) -> Column:
 
 
 def utc_day(seconds: Column | str) -> Column:
-    """UTC calendar date of epoch seconds."""
-    return F.to_date(F.timestamp_seconds(_col(seconds)))
+    """UTC calendar date of epoch seconds, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(_col(seconds) / F.lit(86400)).cast("int"))
 
 
 def split_bucket(key: Column | str, seed: int = S.SPLIT_SEED) -> Column:

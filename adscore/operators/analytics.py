@@ -109,3 +109,60 @@ def interest_code_click_rate(df: DataFrame) -> DataFrame:
     codes = (df.where(F.col(S.INTERESTS).isNotNull())
              .select(F.explode(interest_codes(F.col(S.INTERESTS))).alias("code"), S.LABEL))
     return _with_rate(codes.groupBy("code").agg(*_rate_aggs(F.col(S.LABEL))))
+
+
+def daily_click_rate(df: DataFrame, column: str = S.EXCHANGE) -> DataFrame:
+    """Rows, labelled rows, clicks and click rate per UTC day and raw value of ``column``
+    (NULL is one group)."""
+    return _with_rate(_timed(df).groupBy(C.utc_day(F.col("_secs")).alias("day"), F.col(column))
+                      .agg(*_rate_aggs(F.col(S.LABEL))))
+
+
+# Upper edges of the floor-price bands; a band holds floors above the previous edge up
+# to and including its own. Floors above the last edge form one more band.
+FLOOR_BAND_EDGES = [0.5, 1.0, 2.0, 5.0, 10.0, 100.0]
+
+
+def floor_band(floor: Column, edges: list[float] = FLOOR_BAND_EDGES) -> tuple[Column, Column]:
+    """(band number, band name) of a raw floor price.
+
+    Bands: 0 'missing' (NULL or NaN), 1 'negative', 2 'zero', then '(lo, hi]' for each
+    edge starting at '(0, edges[0]]', and a last '> edges[-1]'.
+    """
+    number = (F.when(floor.isNull() | F.isnan(floor), F.lit(0))
+              .when(floor < 0, F.lit(1))
+              .when(floor == 0, F.lit(2)))
+    name = (F.when(floor.isNull() | F.isnan(floor), F.lit("missing"))
+            .when(floor < 0, F.lit("negative"))
+            .when(floor == 0, F.lit("zero")))
+    low = 0.0
+    for i, high in enumerate(edges):
+        number = number.when(floor <= high, F.lit(3 + i))
+        name = name.when(floor <= high, F.lit(f"({low:g}, {high:g}]"))
+        low = high
+    number = number.otherwise(F.lit(3 + len(edges)))
+    name = name.otherwise(F.lit(f"> {edges[-1]:g}"))
+    return number, name
+
+
+def floor_band_click_rate(df: DataFrame, edges: list[float] = FLOOR_BAND_EDGES) -> DataFrame:
+    """Rows, labelled rows, clicks and click rate per raw floor-price band."""
+    number, name = floor_band(F.col(S.BIDFLOOR), edges)
+    return _with_rate(df.groupBy(number.alias("band"), name.alias("floor_band"))
+                      .agg(*_rate_aggs(F.col(S.LABEL))))
+
+
+def user_frequency_distribution(df: DataFrame) -> DataFrame:
+    """How many users saw each number of impressions, with their rows and clicks.
+
+    Two aggregations: impressions and clicks per user (partially aggregated before the
+    shuffle, so a user holding a third of the rows costs one row per task), then users
+    per impression count.
+    """
+    per_user = (df.where(F.col(S.USER).isNotNull()).groupBy(S.USER)
+                .agg(F.count(F.lit(1)).alias("impressions"),
+                     F.count_if(F.col(S.LABEL)).alias("clicks")))
+    return per_user.groupBy("impressions").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.sum("impressions").alias("rows"),
+        F.sum("clicks").alias("clicks"))

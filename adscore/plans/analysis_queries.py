@@ -315,3 +315,46 @@ def heavy_hitter_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_label_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click rate estimated from a reproducible 1% Bernoulli sample."""
     return K.sampled_click_rate(_impressions(spark, tables_dir), 0.01, 42)
+
+
+# ---------------------------------------------------------------------------
+# Pricing, exchange and frequency analyses.
+
+
+def daily_ctr_by_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Impressions, clicks and click rate per UTC day and exchange."""
+    return A.daily_click_rate(_impressions(spark, tables_dir), S.EXCHANGE)
+
+
+DAILY_CTR_BY_EXCHANGE_SQL = (
+    f"SELECT CAST(to_timestamp({_SECS}) AT TIME ZONE 'UTC' AS DATE) AS day, exchange, {_RATE} "
+    "FROM impressions WHERE \"timestamp\" IS NOT NULL GROUP BY 1, 2")
+
+
+def bidfloor_band_click_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click rate per raw floor-price band, missing and junk floors in bands of their own."""
+    return A.floor_band_click_rate(_impressions(spark, tables_dir))
+
+
+BIDFLOOR_BAND_CLICK_RATE_SQL = (
+    "SELECT CASE WHEN bidfloor IS NULL OR isnan(bidfloor) THEN 0 WHEN bidfloor < 0 THEN 1 "
+    "WHEN bidfloor = 0 THEN 2 WHEN bidfloor <= 0.5 THEN 3 WHEN bidfloor <= 1 THEN 4 "
+    "WHEN bidfloor <= 2 THEN 5 WHEN bidfloor <= 5 THEN 6 WHEN bidfloor <= 10 THEN 7 "
+    "WHEN bidfloor <= 100 THEN 8 ELSE 9 END AS band, "
+    "CASE WHEN bidfloor IS NULL OR isnan(bidfloor) THEN 'missing' WHEN bidfloor < 0 THEN 'negative' "
+    "WHEN bidfloor = 0 THEN 'zero' WHEN bidfloor <= 0.5 THEN '(0, 0.5]' WHEN bidfloor <= 1 THEN '(0.5, 1]' "
+    "WHEN bidfloor <= 2 THEN '(1, 2]' WHEN bidfloor <= 5 THEN '(2, 5]' WHEN bidfloor <= 10 THEN '(5, 10]' "
+    f"WHEN bidfloor <= 100 THEN '(10, 100]' ELSE '> 100' END AS floor_band, {_RATE} "
+    "FROM impressions GROUP BY 1, 2")
+
+
+def user_frequency_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users per number of impressions seen, with their rows and clicks."""
+    return A.user_frequency_distribution(_impressions(spark, tables_dir))
+
+
+USER_FREQUENCY_DISTRIBUTION_SQL = (
+    "WITH u AS (SELECT \"user\", count(*) AS impressions, count(*) FILTER (WHERE label) AS clicks "
+    "FROM impressions WHERE \"user\" IS NOT NULL GROUP BY 1) "
+    "SELECT impressions, count(*) AS users, sum(impressions) AS \"rows\", sum(clicks) AS clicks "
+    "FROM u GROUP BY 1")

@@ -73,6 +73,12 @@ def ingest_request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return JL.read_ingested(spark, out, S.REQUEST_SCHEMA)
 
 
+def ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training-feed lines that ingestion quarantines, with the reason each was
+    rejected and, for a bad field, which field."""
+    return JL.quarantine_reasons(_impression_lines(spark, tables_dir), S.IMPRESSION_SCHEMA)
+
+
 def json_model_location(spark: SparkSession, tables_dir: str) -> str:
     return application_path(spark, "json-model", tables_dir)
 

@@ -112,6 +112,31 @@ def split_valid(lines: DataFrame, schema: T.StructType) -> DataFrame:
         F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias(STATUS))
 
 
+REASONS = ["blank", "not_json", "not_object", "bad_field"]
+
+
+def quarantine_reasons(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """The lines validation rejects, each with why: line_id, source_file, the raw line,
+    ``reason`` (blank, not_json, not_object or bad_field) and, for bad_field, ``field``:
+    the first field in schema order whose value is not usable.
+
+    The same validity test as :func:`split_valid`, so these are exactly the lines that
+    ingestion quarantines.
+    """
+    df = _checked(lines, schema, [LINE_ID, SOURCE_FILE, LINE])
+    first_bad = F.coalesce(*[
+        F.when(~J.usable(F.col(f"_val_{i}"), F.col(f"_kind_{i}"), f.dataType,
+                         F.col(f"_type_{i}")), F.lit(f.name))
+        for i, f in enumerate(schema.fields)])
+    reason = (F.when(C.is_blank(F.col(LINE)), F.lit("blank"))
+              .when(F.col("_v").isNull(), F.lit("not_json"))
+              .when(~F.col("_obj"), F.lit("not_object"))
+              .otherwise(F.lit("bad_field")))
+    return df.where(~F.col("_valid")).select(
+        LINE_ID, SOURCE_FILE, LINE, reason.alias("reason"),
+        F.when(reason == "bad_field", first_bad).alias("field"))
+
+
 def ingest(lines: DataFrame, schema: T.StructType, output_dir: str) -> None:
     """Validate a feed and write it in one pass: ``<output_dir>/status=valid`` holds the
     typed rows and ``<output_dir>/status=quarantine`` the raw invalid lines.

@@ -230,3 +230,26 @@ def test_unknown_fields_are_ignored(spark, schema):
         assert row[S.LABEL] is True
     else:
         assert S.LABEL not in row.asDict()
+
+
+def test_quarantine_reasons_on_made_up_lines(spark):
+    got = {r["line_id"]: (r["reason"], r["field"])
+           for r in JL.quarantine_reasons(_lines_df(spark), S.IMPRESSION_SCHEMA).collect()}
+    assert got == {
+        2: ("bad_field", "label"),       # a quoted boolean; bidfloor "1.25" is usable
+        3: ("bad_field", "bidfloor"),    # first unusable field in schema order
+        5: ("blank", None), 6: ("blank", None), 7: ("blank", None),
+        8: ("not_object", None), 10: ("not_object", None), 11: ("not_object", None),
+        12: ("not_json", None), 13: ("not_object", None),
+    }
+
+
+def test_quarantine_is_exactly_what_ingestion_rejects(spark, scratch):
+    lines = read_table(spark, data_dir("sf0.01"), "impression_lines")
+    JL.ingest(lines, S.IMPRESSION_SCHEMA, scratch + "/out")
+    rejected = JL.read_quarantine(spark, scratch + "/out")
+    reasons = JL.quarantine_reasons(lines, S.IMPRESSION_SCHEMA)
+    assert sorted(r["line_id"] for r in reasons.select("line_id").collect()) == \
+        sorted(r["line_id"] for r in rejected.select("line_id").collect())
+    assert reasons.where("reason = 'bad_field' AND field IS NULL").count() == 0
+    assert reasons.where("reason <> 'bad_field' AND field IS NOT NULL").count() == 0
