@@ -8,6 +8,7 @@ pass, however their files are split.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -172,28 +173,35 @@ def field_values(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return df.select(*keep, F.explode(as_map).alias("field", "value"))
 
 
-def object_line_count(lines: DataFrame) -> DataFrame:
-    return _parsed(lines).where(J.is_object(F.col(LINE), F.col("_v"))).agg(
-        F.count(F.lit(1)).alias("object_lines"))
-
-
 def field_type_drift(lines: DataFrame,
                      known_fields: list[str] = S.IMPRESSION_COLUMNS) -> DataFrame:
     """(field, kind, lines): how many object lines carry each field with each JSON kind.
 
     Kinds are string, integer, fraction, boolean, null, array, object, and absent
-    (lines lacking one of the known fields).
+    (lines lacking one of the known fields). One pass over the feed: each object line
+    also yields one marker row (field NULL), so the same aggregation counts the object
+    lines that the absent counts are taken from. The aggregate has one row per
+    (field, kind) and is kept for the two reads that follow.
     """
-    present = (field_values(lines)
-               .groupBy("field", J.kind(F.col("value")).alias("kind"))
-               .agg(F.count(F.lit(1)).alias("lines")))
+    df = _parsed(lines).where(J.is_object(F.col(LINE), F.col("_v")))
+    as_map = F.try_variant_get(F.col("_v"), F.lit("$"), "map<string,variant>")
+    entries = F.concat(F.array(F.struct(F.lit(None).cast("string").alias("key"),
+                                        F.lit(None).cast("variant").alias("value"))),
+                       F.map_entries(as_map))
+    counted = (df.select(F.explode(entries).alias("_e"))
+               .groupBy(F.col("_e.key").alias("field"),
+                        F.when(F.col("_e.key").isNotNull(), J.kind(F.col("_e.value")))
+                        .alias("kind"))
+               .agg(F.count(F.lit(1)).alias("lines"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    present = counted.where(F.col("field").isNotNull())
+    object_lines = counted.where(F.col("field").isNull()).agg(F.sum("lines")).first()[0] or 0
     having = present.where(F.col("field").isin(*known_fields)).groupBy("field").agg(
         F.sum("lines").alias("_with"))
-    object_lines = object_line_count(lines).scalar()
     known = lines.sparkSession.createDataFrame([(f,) for f in known_fields], "field string")
     absent = (known.join(having, "field", "left")
               .select("field", F.lit("absent").alias("kind"),
-                      (object_lines - F.coalesce("_with", F.lit(0))).alias("lines"))
+                      (F.lit(object_lines) - F.coalesce("_with", F.lit(0))).alias("lines"))
               .where(F.col("lines") > 0))
     return present.unionByName(absent)
 
@@ -235,32 +243,30 @@ def infer_schema(lines: DataFrame, max_depth: int = 64) -> DataFrame:
     """(field, spark_type, lines): one merged type per top-level field of the object lines.
 
     Kinds are counted per nested path (array elements, object members) in a
-    distributed aggregation; only the per-path summary, whose size is that of the
-    schema and not of the data, is merged into type names on the driver.
+    distributed aggregation, one pass over the feed per nesting level; the top level
+    also counts the lines carrying each field. Only the per-path summary, whose size
+    is that of the schema and not of the data, reaches the driver, where it is merged
+    into type names and decides whether a deeper level exists.
     """
     spark = lines.sparkSession
-    top = field_values(lines).select(F.array(F.col("field")).alias("path"), "value")
-    line_counts = {r["f"]: r["n"] for r in field_values(lines).groupBy(
-        F.col("field").alias("f")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    summaries = []
-    level = top
-    for _ in range(max_depth):
-        summaries.append(level.groupBy("path").agg(
-            F.collect_set(J.kind(F.col("value"))).alias("kinds")))
-        nested = level.where(J.kind(F.col("value")).isin("array", "object"))
-        if nested.limit(1).count() == 0:
-            break
-        level = _element_paths(nested)
-    summary = summaries[0]
-    for s in summaries[1:]:
-        summary = summary.unionByName(s)
+    level = field_values(lines).select(F.array(F.col("field")).alias("path"), "value")
     kinds: dict = {}
     children: dict = {}
-    for r in summary.collect():
-        path = tuple(r["path"])
-        kinds.setdefault(path, set()).update(r["kinds"])
-        if len(path) > 1:
-            children.setdefault(path[:-1], set()).add(path[-1])
+    line_counts: dict = {}
+    for depth in range(max_depth):
+        summary = level.groupBy("path").agg(
+            F.collect_set(J.kind(F.col("value"))).alias("kinds"),
+            F.count(F.lit(1)).alias("n")).collect()
+        for r in summary:
+            path = tuple(r["path"])
+            kinds.setdefault(path, set()).update(r["kinds"])
+            if depth == 0:
+                line_counts[path[0]] = r["n"]
+            else:
+                children.setdefault(path[:-1], set()).add(path[-1])
+        if not any({"array", "object"} & set(r["kinds"]) for r in summary):
+            break
+        level = _element_paths(level.where(J.kind(F.col("value")).isin("array", "object")))
     rows = [(f, _merge_type((f,), kinds, children), n) for f, n in line_counts.items()]
     return spark.createDataFrame(rows, "field string, spark_type string, lines bigint")
 
