@@ -5,6 +5,13 @@ parsed value, and each field's JSON kind (string, integer, fraction, boolean, nu
 array, object or absent) is read from ``schema_of_variant``. This gives exact control
 over type drift (a number where text is expected, a quoted number, a fraction in an
 integer field) while staying inside the JVM.
+
+The per-field rules are written as SQL text over column names and turned into one
+expression each with ``F.expr``: a feed record has 15 fields with several rules
+each, and building them call by call from Python would cost hundreds of round
+trips to the JVM for every query (and every micro-batch) that reads a feed.
+Arguments named ``value``, ``k`` and ``t`` are SQL references to the field's variant
+value, its kind and its type name (for example ``_val_3``, ``_kind_3``, ``_type_3``).
 """
 
 from __future__ import annotations
@@ -14,10 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # JSON number grammar, used to accept a quoted decimal number as a floor price.
-NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?$"
 
 KINDS = ["string", "integer", "fraction", "boolean", "null", "array", "object", "absent"]
 
+# Type names of arrays whose elements are all integers or nulls.
+INTEGER_ARRAY_TYPES = ["ARRAY<BIGINT>", "ARRAY<VOID>", "ARRAY<INT>", "ARRAY<SMALLINT>",
+                       "ARRAY<TINYINT>"]
+
+
+def _in(values: list[str]) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
 
 def parse(line: Column) -> Column:
     """Parsed JSON value of a line, NULL when the line is not valid JSON."""
@@ -44,91 +59,92 @@ def value_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def kind_of(value: Column, t: Column) -> Column:
-    """JSON kind of a field value given its type name ``t`` (see :func:`value_type`):
-    string, integer, fraction, boolean, null, array, object, or absent when the field
-    is missing."""
-    return (F.when(value.isNull(), F.lit("absent"))
-            .when(F.is_variant_null(value), F.lit("null"))
-            .when(t == "STRING", F.lit("string"))
-            .when(t == "BOOLEAN", F.lit("boolean"))
-            .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
-            .when(t.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("integer"))
-            .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("fraction"))
-            .when(t.startswith("ARRAY"), F.lit("array"))
-            .when(t.startswith("OBJECT"), F.lit("object"))
-            .otherwise(F.lit("string")))
+def kind_sql(value: str, t: str) -> str:
+    """SQL for the JSON kind of a field value given its type name ``t``: string, integer,
+    fraction, boolean, null, array, object, or absent when the field is missing."""
+    return (f"CASE WHEN {value} IS NULL THEN 'absent' "
+            f"WHEN is_variant_null({value}) THEN 'null' "
+            f"WHEN {t} = 'STRING' THEN 'string' "
+            f"WHEN {t} = 'BOOLEAN' THEN 'boolean' "
+            f"WHEN {t} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') THEN 'integer' "
+            f"WHEN {t} LIKE 'DECIMAL(%,0)' THEN 'integer' "
+            f"WHEN {t} LIKE 'DECIMAL%' OR {t} IN ('DOUBLE', 'FLOAT') THEN 'fraction' "
+            f"WHEN {t} LIKE 'ARRAY%' THEN 'array' "
+            f"WHEN {t} LIKE 'OBJECT%' THEN 'object' "
+            "ELSE 'string' END")
+
 
+def kind_of(value: str, t: str) -> Column:
+    """JSON kind of a field value given its type name (see :func:`kind_sql`)."""
+    return F.expr(kind_sql(value, t))
 
-def kind(value: Column) -> Column:
-    """JSON kind of a field value (its type name computed here)."""
-    return kind_of(value, value_type(value))
 
+def kind(value: str) -> Column:
+    """JSON kind of a field value, its type name computed here."""
+    return F.expr(kind_sql(value, f"schema_of_variant({value})"))
 
-def as_text(value: Column, k: Column) -> Column:
+
+def _as_text(value: str, k: str) -> str:
     """A string field: JSON text as is, a number as its text, anything else NULL."""
-    return F.when(k.isin("string", "integer", "fraction"),
-                  F.try_variant_get(value, F.lit("$"), "string"))
+    return (f"CASE WHEN {k} IN ('string', 'integer', 'fraction') "
+            f"THEN try_variant_get({value}, '$', 'string') END")
 
 
-def as_double(value: Column, k: Column) -> Column:
+def _as_double(value: str, k: str) -> str:
     """A floor price: a number, or a string holding a decimal number; else NULL."""
-    text = F.try_variant_get(value, F.lit("$"), "string")
-    return (F.when(k.isin("integer", "fraction"), F.try_variant_get(value, F.lit("$"), "double"))
-            .when((k == "string") & F.regexp_like(text, F.lit(NUMBER_TEXT)),
-                  text.try_cast("double")))
+    text = f"try_variant_get({value}, '$', 'string')"
+    return (f"CASE WHEN {k} IN ('integer', 'fraction') "
+            f"THEN try_variant_get({value}, '$', 'double') "
+            f"WHEN {k} = 'string' AND regexp_like({text}, '{NUMBER_TEXT}') "
+            f"THEN try_cast({text} AS DOUBLE) END")
 
 
-def as_long(value: Column, k: Column) -> Column:
+def _as_long(value: str, k: str) -> str:
     """An integer that fits in 64 bits; anything else NULL."""
-    return F.when(k == "integer", F.try_variant_get(value, F.lit("$"), "bigint"))
-
-
-def as_boolean(value: Column, k: Column) -> Column:
-    return F.when(k == "boolean", F.try_variant_get(value, F.lit("$"), "boolean"))
+    return f"CASE WHEN {k} = 'integer' THEN try_variant_get({value}, '$', 'bigint') END"
 
 
-def is_integer_array(t: Column) -> Column:
-    """Given a value's type name: an array whose elements are all integers or nulls."""
-    return t.isin("ARRAY<BIGINT>", "ARRAY<VOID>", "ARRAY<INT>", "ARRAY<SMALLINT>",
-                  "ARRAY<TINYINT>")
+def _as_boolean(value: str, k: str) -> str:
+    return f"CASE WHEN {k} = 'boolean' THEN try_variant_get({value}, '$', 'boolean') END"
 
 
-def as_long_array(value: Column, k: Column, t: Column) -> Column:
-    return F.when((k == "array") & is_integer_array(t),
-                  F.try_variant_get(value, F.lit("$"), "array<bigint>"))
+def _as_long_array(value: str, k: str, t: str) -> str:
+    return (f"CASE WHEN {k} = 'array' AND {t} IN ({_in(INTEGER_ARRAY_TYPES)}) "
+            f"THEN try_variant_get({value}, '$', 'array<bigint>') END")
 
 
-def typed(value: Column, k: Column, data_type: T.DataType, t: Column | None = None) -> Column:
-    """Read a field value of kind ``k`` (type name ``t``) as ``data_type`` under the
-    feed's rules."""
-    t = value_type(value) if t is None else t
+def typed_sql(value: str, k: str, data_type: T.DataType, t: str) -> str:
+    """SQL reading a field value of kind ``k`` (type name ``t``) as ``data_type`` under
+    the feed's rules; NULL when it does not fit."""
     if isinstance(data_type, T.StringType):
-        return as_text(value, k)
+        return _as_text(value, k)
     if isinstance(data_type, T.DoubleType):
-        return as_double(value, k)
+        return _as_double(value, k)
     if isinstance(data_type, T.LongType):
-        return as_long(value, k)
+        return _as_long(value, k)
     if isinstance(data_type, T.BooleanType):
-        return as_boolean(value, k)
+        return _as_boolean(value, k)
     if isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.LongType):
-        return as_long_array(value, k, t)
-    return F.try_variant_get(value, F.lit("$"), data_type.simpleString())
+        return _as_long_array(value, k, t)
+    return f"try_variant_get({value}, '$', '{data_type.simpleString()}')"
 
 
-def usable(value: Column, k: Column, data_type: T.DataType, t: Column | None = None) -> Column:
-    """True when a present value is acceptable for a field of ``data_type``
+def usable_sql(value: str, k: str, data_type: T.DataType, t: str) -> str:
+    """SQL that is true when a present value is acceptable for a field of ``data_type``
     (NULL and absent fields always are)."""
-    t = value_type(value) if t is None else t
-    ok = k.isin("null", "absent")
+    ok = f"{k} IN ('null', 'absent')"
     if isinstance(data_type, T.StringType):
-        return ok | k.isin("string", "integer", "fraction")
+        return f"({ok} OR {k} IN ('string', 'integer', 'fraction'))"
     if isinstance(data_type, T.DoubleType):
-        return ok | as_double(value, k).isNotNull()
+        return f"({ok} OR ({_as_double(value, k)}) IS NOT NULL)"
     if isinstance(data_type, T.LongType):
-        return ok | as_long(value, k).isNotNull()
+        return f"({ok} OR ({_as_long(value, k)}) IS NOT NULL)"
     if isinstance(data_type, T.BooleanType):
-        return ok | (k == "boolean")
+        return f"({ok} OR {k} = 'boolean')"
     if isinstance(data_type, T.ArrayType):
-        return ok | ((k == "array") & is_integer_array(t))
-    return ok | F.try_variant_get(value, F.lit("$"), data_type.simpleString()).isNotNull()
+        return f"({ok} OR ({k} = 'array' AND {t} IN ({_in(INTEGER_ARRAY_TYPES)})))"
+    return f"({ok} OR try_variant_get({value}, '$', '{data_type.simpleString()}') IS NOT NULL)"
+
+
+def usable(value: str, k: str, data_type: T.DataType, t: str) -> Column:
+    return F.expr(usable_sql(value, k, data_type, t))

@@ -50,15 +50,17 @@ def _with_fields(df: DataFrame, schema: T.StructType, keep: list[str]) -> DataFr
                           *[J.value_type(F.col(f"_val_{i}")).alias(f"_type_{i}")
                             for i in range(len(schema.fields))])
     return types.select(*keep, "_v", *[c for c in types.columns if c.startswith("_val_")],
-                        *[J.kind_of(F.col(f"_val_{i}"), F.col(f"_type_{i}")).alias(f"_kind_{i}")
+                        *[J.kind_of(f"_val_{i}", f"_type_{i}").alias(f"_kind_{i}")
                           for i in range(len(schema.fields))],
                         *[F.col(f"_type_{i}") for i in range(len(schema.fields))])
 
 
-def _typed_columns(schema: T.StructType, guard):
-    return [F.when(guard, J.typed(F.col(f"_val_{i}"), F.col(f"_kind_{i}"), f.dataType,
-                                  F.col(f"_type_{i}")))
-            .cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+def _typed_columns(schema: T.StructType, guard: str):
+    """The typed fields, NULL where the SQL condition ``guard`` does not hold."""
+    return [F.expr(f"CAST(CASE WHEN {guard} THEN "
+                   f"{J.typed_sql(f'_val_{i}', f'_kind_{i}', f.dataType, f'_type_{i}')} END "
+                   f"AS {f.dataType.simpleString()})").alias(f.name)
+            for i, f in enumerate(schema.fields)]
 
 
 def records(lines: DataFrame, schema: T.StructType = S.IMPRESSION_SCHEMA,
@@ -74,7 +76,7 @@ def records(lines: DataFrame, schema: T.StructType = S.IMPRESSION_SCHEMA,
     df = _parsed(lines.where(~C.is_blank(F.col(line))), line)
     df = df.select(*keep, "_v", J.is_object(F.col(line), F.col("_v")).alias("_obj"))
     fields = _with_fields(df, schema, [*keep, "_obj"])
-    return fields.select(*keep, *_typed_columns(schema, F.col("_obj")))
+    return fields.select(*keep, *_typed_columns(schema, "_obj"))
 
 
 def json_scan(lines: DataFrame, schema: T.StructType = S.IMPRESSION_SCHEMA) -> DataFrame:
@@ -88,11 +90,9 @@ def _checked(lines: DataFrame, schema: T.StructType, keep: list[str], line: str
     df = df.select(*keep, "_v", (J.is_object(F.col(line), F.col("_v"))
                                  & ~C.is_blank(F.col(line))).alias("_obj"))
     fields = _with_fields(df, schema, [*keep, "_obj"])
-    ok = F.col("_obj")
-    for i, f in enumerate(schema.fields):
-        ok = ok & J.usable(F.col(f"_val_{i}"), F.col(f"_kind_{i}"), f.dataType,
-                           F.col(f"_type_{i}"))
-    return fields.withColumn("_valid", F.coalesce(ok, F.lit(False)))
+    ok = " AND ".join(["_obj", *[J.usable_sql(f"_val_{i}", f"_kind_{i}", f.dataType, f"_type_{i}")
+                                 for i, f in enumerate(schema.fields)]])
+    return fields.withColumn("_valid", F.expr(f"coalesce({ok}, false)"))
 
 
 def validity(lines: DataFrame, schema: T.StructType, line: str = LINE) -> DataFrame:
@@ -108,7 +108,7 @@ def split_valid(lines: DataFrame, schema: T.StructType) -> DataFrame:
     df = _checked(lines, schema, [LINE_ID, SOURCE_FILE, LINE])
     valid = F.col("_valid")
     return df.select(
-        LINE_ID, SOURCE_FILE, *_typed_columns(schema, valid),
+        LINE_ID, SOURCE_FILE, *_typed_columns(schema, "_valid"),
         F.when(~valid, F.col(LINE)).alias(LINE),
         F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias(STATUS))
 
@@ -126,8 +126,7 @@ def quarantine_reasons(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """
     df = _checked(lines, schema, [LINE_ID, SOURCE_FILE, LINE])
     first_bad = F.coalesce(*[
-        F.when(~J.usable(F.col(f"_val_{i}"), F.col(f"_kind_{i}"), f.dataType,
-                         F.col(f"_type_{i}")), F.lit(f.name))
+        F.when(~J.usable(f"_val_{i}", f"_kind_{i}", f.dataType, f"_type_{i}"), F.lit(f.name))
         for i, f in enumerate(schema.fields)])
     reason = (F.when(C.is_blank(F.col(LINE)), F.lit("blank"))
               .when(F.col("_v").isNull(), F.lit("not_json"))
@@ -190,7 +189,7 @@ def field_type_drift(lines: DataFrame,
                        F.map_entries(as_map))
     counted = (df.select(F.explode(entries).alias("_e"))
                .groupBy(F.col("_e.key").alias("field"),
-                        F.when(F.col("_e.key").isNotNull(), J.kind(F.col("_e.value")))
+                        F.when(F.col("_e.key").isNotNull(), J.kind("_e.value"))
                         .alias("kind"))
                .agg(F.count(F.lit(1)).alias("lines"))
                .persist(StorageLevel.MEMORY_AND_DISK))
@@ -255,7 +254,7 @@ def infer_schema(lines: DataFrame, max_depth: int = 64) -> DataFrame:
     line_counts: dict = {}
     for depth in range(max_depth):
         summary = level.groupBy("path").agg(
-            F.collect_set(J.kind(F.col("value"))).alias("kinds"),
+            F.collect_set(J.kind("value")).alias("kinds"),
             F.count(F.lit(1)).alias("n")).collect()
         for r in summary:
             path = tuple(r["path"])
@@ -266,7 +265,7 @@ def infer_schema(lines: DataFrame, max_depth: int = 64) -> DataFrame:
                 children.setdefault(path[:-1], set()).add(path[-1])
         if not any({"array", "object"} & set(r["kinds"]) for r in summary):
             break
-        level = _element_paths(level.where(J.kind(F.col("value")).isin("array", "object")))
+        level = _element_paths(level.where(J.kind("value").isin("array", "object")))
     rows = [(f, _merge_type((f,), kinds, children), n) for f, n in line_counts.items()]
     return spark.createDataFrame(rows, "field string, spark_type string, lines bigint")
 
@@ -328,6 +327,10 @@ def late_records(lines: DataFrame, tolerance_seconds: int = 3600,
     the ranges gives each range the latest time before it, and a running maximum
     within each range finishes the job. The range of a row is a fixed function of its
     id, so every use of it agrees, and no step holds the whole feed.
+
+    The feed is parsed once: the narrow parsed rows (id, impid, time, range) are kept
+    while the per-range maxima are taken and then reused by the running maximum.
+    Only the per-range maxima (one row per range) reach the driver.
     """
     from adscore.operators.ranges import quantile_splits, with_range
 
@@ -338,14 +341,17 @@ def late_records(lines: DataFrame, tolerance_seconds: int = 3600,
             .where(F.col(S.TIMESTAMP).isNotNull())
             .select(LINE_ID, S.IMPID, C.event_seconds(S.TIMESTAMP).alias("event_time"),
                     F.col(LINE_ID).cast("double").alias("_id")))
-    recs = with_range(recs, "_id", splits, "_range")
-    range_max = recs.groupBy("_range").agg(F.max("event_time").alias("_range_max"))
-    before = range_max.select(
-        "_range", F.max("_range_max").over(
-            Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-        ).alias("_before"))
+    recs = with_range(recs, "_id", splits, "_range").persist(StorageLevel.MEMORY_AND_DISK)
+    range_max = sorted((r["_range"], r["_range_max"]) for r in recs.groupBy("_range").agg(
+        F.max("event_time").alias("_range_max")).collect())
+    prefix, latest = [], None
+    for rng, top in range_max:
+        prefix.append((rng, latest))
+        latest = top if latest is None else max(latest, top)
+    before = spark.createDataFrame(prefix, "_range double, _before bigint")
     w = (Window.partitionBy("_range").orderBy(LINE_ID)
          .rowsBetween(Window.unboundedPreceding, -1))
+    # one row per range, so the broadcast side is bounded by the range count
     running = (recs.join(F.broadcast(before), "_range")
                .withColumn("_latest", F.greatest(F.col("_before"),
                                                  F.max("event_time").over(w))))
