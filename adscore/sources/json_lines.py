@@ -37,22 +37,32 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines
 
 
+def once_per_row(df: DataFrame, *columns) -> DataFrame:
+    """Add ``columns``, evaluated exactly once per row.
+
+    They are produced by a one-row generator (``inline`` of a one-element array). The
+    optimizer inlines ordinary projected expressions into the filters and expressions
+    that use them, so a filter on a parsed field would parse the line again for each
+    reference; it neither inlines a generator's output nor moves filters below it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
+
+
 def _parsed(lines: DataFrame, line: str = LINE) -> DataFrame:
-    return spread(lines).withColumn("_v", J.parse(F.col(line)))
+    return once_per_row(spread(lines), J.parse(F.col(line)).alias("_v"))
 
 
 def _with_fields(df: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
-    """Add, per field, its variant value and its kind, each computed once per row."""
+    """Add, per field, its variant value, type name and kind, each computed once per row."""
+    n = len(schema.fields)
     v = F.col("_v")
-    values = df.select(*keep, "_v", *[J.field(v, f.name).alias(f"_val_{i}")
-                                      for i, f in enumerate(schema.fields)])
-    types = values.select(*keep, "_v", *[c for c in values.columns if c.startswith("_val_")],
-                          *[J.value_type(F.col(f"_val_{i}")).alias(f"_type_{i}")
-                            for i in range(len(schema.fields))])
-    return types.select(*keep, "_v", *[c for c in types.columns if c.startswith("_val_")],
-                        *[J.kind_of(f"_val_{i}", f"_type_{i}").alias(f"_kind_{i}")
-                          for i in range(len(schema.fields))],
-                        *[F.col(f"_type_{i}") for i in range(len(schema.fields))])
+    values = once_per_row(df.select(*keep, "_v"),
+                          *[J.field(v, f.name).alias(f"_val_{i}")
+                            for i, f in enumerate(schema.fields)])
+    types = once_per_row(values, *[J.value_type(F.col(f"_val_{i}")).alias(f"_type_{i}")
+                                   for i in range(n)])
+    return once_per_row(types, *[J.kind_of(f"_val_{i}", f"_type_{i}").alias(f"_kind_{i}")
+                                 for i in range(n)])
 
 
 def _typed_columns(schema: T.StructType, guard: str):
