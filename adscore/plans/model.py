@@ -25,6 +25,7 @@ from adscore import schema as S
 from adscore.operators import cleaning
 from adscore.operators import vocabulary as V
 from adscore.operators.features import FEATURES
+from adscore.operators.once import once_per_row
 
 PROBABILITY = "probability"
 PREDICTION = "prediction"
@@ -111,9 +112,13 @@ class ClickModel:
         """
         out = self.pipeline.transform(cleaned)
         arr = vector_to_array(F.col(PROBABILITY))
-        out = out.withColumn(PROBABILITY,
-                             F.when(F.size(arr) > 1, arr[1]).otherwise(F.lit(0.0)))
-        out = out.drop("rawPrediction")
+        # Evaluated once per row, so a filter on the probability does not run the
+        # forest again for each reference to it.
+        out = once_per_row(out, F.when(F.size(arr) > 1, arr[1]).otherwise(F.lit(0.0))
+                           .alias("_scored_probability"),
+                           F.col(PREDICTION).alias("_scored_prediction"))
+        out = out.drop("rawPrediction", PROBABILITY, PREDICTION).withColumnsRenamed(
+            {"_scored_probability": PROBABILITY, "_scored_prediction": PREDICTION})
         return self._rename(out, cleaned.columns)
 
 

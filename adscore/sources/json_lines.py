@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from adscore import schema as S
 from adscore.functions import columns as C
 from adscore.functions import json as J
+from adscore.operators.once import once_per_row
 
 LINE = "line"
 LINE_ID = "line_id"
@@ -37,17 +38,6 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines
 
 
-def once_per_row(df: DataFrame, *columns) -> DataFrame:
-    """Add ``columns``, evaluated exactly once per row.
-
-    They are produced by a one-row generator (``inline`` of a one-element array). The
-    optimizer inlines ordinary projected expressions into the filters and expressions
-    that use them, so a filter on a parsed field would parse the line again for each
-    reference; it neither inlines a generator's output nor moves filters below it.
-    """
-    return df.select("*", F.inline(F.array(F.struct(*columns))))
-
-
 def _parsed(lines: DataFrame, line: str = LINE) -> DataFrame:
     return once_per_row(spread(lines), J.parse(F.col(line)).alias("_v"))
 
