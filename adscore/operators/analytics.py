@@ -6,6 +6,7 @@ only run over already aggregated rows (one row per publisher and day).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,14 +49,20 @@ def bidfloor_by_exchange(df: DataFrame) -> DataFrame:
 
 
 def top_publishers(df: DataFrame, k: int = 20) -> DataFrame:
-    """The k publishers with most rows, with clicks and share of all rows."""
-    total = df.select(F.count(F.lit(1))).scalar()
-    per = (df.where(F.col(S.PUBLISHER).isNotNull()).groupBy(S.PUBLISHER)
-           .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(S.LABEL)).alias("clicks")))
-    top = per.orderBy(F.desc("rows"), F.asc(S.PUBLISHER)).limit(k)
+    """The k publishers with most rows, with clicks and share of all rows.
+
+    One pass: rows are counted per publisher (NULL included); the total is the sum of
+    those counts, taken from the small per-publisher table rather than the log.
+    """
+    per = (df.groupBy(S.PUBLISHER)
+           .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(S.LABEL)).alias("clicks"))
+           .persist(StorageLevel.MEMORY_AND_DISK))
+    total = per.agg(F.sum("rows")).first()[0] or 0
+    top = (per.where(F.col(S.PUBLISHER).isNotNull())
+           .orderBy(F.desc("rows"), F.asc(S.PUBLISHER)).limit(k))
     w = Window.orderBy(F.desc("rows"), F.asc(S.PUBLISHER))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), S.PUBLISHER,
-                      "rows", "clicks", (F.col("rows") / total).alias("share"))
+                      "rows", "clicks", (F.col("rows") / F.lit(total)).alias("share"))
 
 
 def user_activity(df: DataFrame) -> DataFrame:

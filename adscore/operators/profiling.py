@@ -128,15 +128,26 @@ def index_drift(requests: DataFrame, vocabulary: DataFrame,
         F.sum("rows").cast("long").alias("rows"))
 
 
+def value_shares(df: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """(column, value, <name>): each non-NULL value's share of all rows of ``df``.
+
+    Counted in one pass: every column's counts, NULL included, sum to the row count,
+    so the totals come from the same aggregation (one row per column) instead of a
+    separate count of the table.
+    """
+    counts = (V.long_values(df, columns).groupBy("column", "value")
+              .agg(F.count(F.lit(1)).alias("rows")))
+    totals = counts.groupBy("column").agg(F.sum("rows").alias("_total"))
+    # one row per category column, so the broadcast side is bounded by the column list
+    return (counts.where(F.col("value").isNotNull()).join(F.broadcast(totals), "column")
+            .select("column", "value", (F.col("rows") / F.col("_total")).alias(name)))
+
+
 def category_share_shift(train: DataFrame, requests: DataFrame,
                          columns: list[str] = S.CATEGORY_COLUMNS) -> DataFrame:
     """Each value's share of training rows against its share of request rows."""
-    train_rows = train.select(F.count(F.lit(1))).scalar()
-    request_rows = requests.select(F.count(F.lit(1))).scalar()
-    t = V.value_counts(train, columns).select(
-        "column", "value", (F.col("rows") / train_rows).alias("train_share"))
-    r = V.value_counts(requests, columns).select(
-        "column", "value", (F.col("rows") / request_rows).alias("request_share"))
+    t = value_shares(train, columns, "train_share")
+    r = value_shares(requests, columns, "request_share")
     both = t.join(r, ["column", "value"], "full_outer").fillna(
         0.0, subset=["train_share", "request_share"])
     return both.select("column", "value", "train_share", "request_share",
