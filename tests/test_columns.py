@@ -109,3 +109,38 @@ def test_event_seconds_and_split_bucket(spark):
     assert a[1] == a[2]
     assert all(0 <= v < 2 ** 32 for v in a)
     assert not math.isnan(a[0])
+
+
+def test_floor_bands_at_their_edges(spark):
+    from adscore.operators import analytics as A
+    values = [None, float("nan"), -1.0, 0.0, 0.0001, 0.5, 0.5000001, 1.0, 2.0, 5.0, 10.0,
+              100.0, 100.5, 9999.0]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, f double")
+    number, name = A.floor_band(F.col("f"))
+    got = [(r[0], r[1]) for r in df.orderBy("i").select(number, name).collect()]
+    assert got == [(0, "missing"), (0, "missing"), (1, "negative"), (2, "zero"),
+                   (3, "(0, 0.5]"), (3, "(0, 0.5]"), (4, "(0.5, 1]"), (4, "(0.5, 1]"),
+                   (5, "(1, 2]"), (6, "(2, 5]"), (7, "(5, 10]"), (8, "(10, 100]"),
+                   (9, "> 100"), (9, "> 100")]
+
+
+def test_utc_day_ignores_session_time_zone(spark):
+    import datetime as dt
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # 2026-03-02 23:30 UTC and 2026-03-03 00:30 UTC, both on 2026-03-02 in Los Angeles
+        secs = [1772494200, 1772497800]
+        got = _one(spark, secs, "bigint", C.utc_day)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [dt.date(2026, 3, 2), dt.date(2026, 3, 3)]
+
+
+def test_user_frequency_distribution_counts_users(spark):
+    from adscore.operators import analytics as A
+    rows = [("u1", True), ("u1", False), ("u1", None), ("u2", True), ("u3", False),
+            (None, True), (None, False)]
+    df = spark.createDataFrame(rows, "user string, label boolean")
+    got = sorted(tuple(r) for r in A.user_frequency_distribution(df).collect())
+    assert got == [(1, 2, 2, 1), (3, 1, 3, 1)]
