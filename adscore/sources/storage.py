@@ -53,9 +53,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        # The session setting cannot be changed at runtime; registering the folder
+        # as the context's checkpoint directory makes later calls find it.
         root = tempfile.mkdtemp(prefix="adscore-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

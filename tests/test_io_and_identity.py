@@ -77,3 +77,25 @@ def test_attach_by_row_id_inner_join(spark):
     stored = spark.createDataFrame([(3, True), (1, False)], "row_id long, Label boolean")
     got = sorted(tuple(r) for r in attach_by_row_id(stored, rows).collect())
     assert got == [(1, False, "a"), (3, True, "c")]
+
+
+def test_local_session_without_checkpoint_setting_gets_a_folder(tmp_path):
+    import subprocess
+    import sys
+    # a Spark configuration folder with no defaults, so the session has no checkpoint setting
+    (tmp_path / "spark-defaults.conf").write_text("spark.ui.enabled false\n")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    code = (
+        "import sys; sys.path.insert(0, %r)\n"
+        "from pyspark.sql import SparkSession\n"
+        "s = SparkSession.builder.master('local[1]').getOrCreate()\n"
+        "assert s.conf.get('spark.checkpoint.dir', None) is None\n"
+        "from adscore.sources.storage import checkpoint_root\n"
+        "from adscore.operators.identity import with_row_id\n"
+        "assert checkpoint_root(s) == checkpoint_root(s)\n"
+        "assert with_row_id(s.range(5)).select('row_id').distinct().count() == 5\n"
+        "s.stop()\n" % root)
+    env = dict(os.environ, SPARK_CONF_DIR=str(tmp_path))
+    done = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True,
+                          text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
