@@ -12,11 +12,13 @@ ranked vocabulary, one row per distinct value, reaches the driver: it becomes st
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adscore import schema as S
+from adscore.sources.storage import ensure_checkpoint_dir
 
 # Upper bound on the number of (column, value) entries collected to build an indexer.
 # The indexer's label arrays live in the model on the driver and are shipped to every
@@ -43,15 +45,61 @@ def value_counts(df: DataFrame, columns: list[str] = S.CATEGORY_COLUMNS) -> Data
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def rank_counts(counts: DataFrame) -> DataFrame:
-    """Add ``index``: rank by rows descending, then value ascending, from 0, as a double."""
+# Vocabularies of up to this many (column, value) entries in all are ranked with one
+# window per column, which sorts each column's values in one task; larger ones are
+# ranked by a distributed sort (:func:`rank_by_sort`).
+WINDOW_RANK_LIMIT = 1_000_000
+
+
+def rank_counts(counts: DataFrame, window_limit: int = WINDOW_RANK_LIMIT) -> DataFrame:
+    """Add ``index``: rank by rows descending, then value ascending, from 0, as a double.
+
+    The number of entries is measured first (the counts are kept for the ranking), and
+    decides between a window per column and a distributed sort; both give the same
+    indices.
+    """
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    if counts.count() > window_limit:
+        return rank_by_sort(counts)
     w = Window.partitionBy("column").orderBy(F.desc("rows"), F.asc("value"))
     return counts.withColumn("index", (F.row_number().over(w) - 1).cast("double"))
 
 
-def learn_vocabulary(df: DataFrame, columns: list[str] = S.CATEGORY_COLUMNS) -> DataFrame:
+def rank_by_sort(counts: DataFrame) -> DataFrame:
+    """Frequency ranks of (column, value, rows) entries without holding a column in one task.
+
+    The entries are sorted globally (range-partitioned by Spark's sort) and written to
+    the reliable checkpoint folder, which fixes each entry's partition and position.
+    An entry's position among all entries is then its partition's offset (a prefix
+    over per-partition sizes, one row per partition) plus its position within the
+    partition; its index is that minus the position of its column's first entry.
+    """
+    ensure_checkpoint_dir(counts.sparkSession)
+    ordered = (counts.orderBy("column", F.desc("rows"), F.asc("value"))
+               .checkpoint(eager=True))
+    # monotonically_increasing_id: partition number in the upper 31 bits, position
+    # within the partition in the lower 33
+    ids = ordered.withColumn("_id", F.monotonically_increasing_id()).select(
+        "*", F.shiftright("_id", 33).alias("_part"),
+        (F.col("_id") - F.shiftleft(F.shiftright("_id", 33), 33)).alias("_pos"))
+    sizes = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0))
+                           .alias("_offset"))
+    # one row per partition of the sorted entries, so the broadcast is bounded by it
+    placed = ids.join(F.broadcast(offsets), "_part").withColumn(
+        "_global", F.col("_offset") + F.col("_pos"))
+    # one row per category column
+    starts = placed.groupBy("column").agg(F.min("_global").alias("_start"))
+    return placed.join(F.broadcast(starts), "column").select(
+        "column", "value", "rows", (F.col("_global") - F.col("_start")).cast("double")
+        .alias("index"))
+
+
+def learn_vocabulary(df: DataFrame, columns: list[str] = S.CATEGORY_COLUMNS,
+                     window_limit: int = WINDOW_RANK_LIMIT) -> DataFrame:
     """(column, value, rows, index) for the given columns of ``df``."""
-    return rank_counts(value_counts(df, columns))
+    return rank_counts(value_counts(df, columns), window_limit)
 
 
 def collect_labels(vocabulary: DataFrame, columns: list[str]) -> dict[str, list[str]]:
