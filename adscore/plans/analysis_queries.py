@@ -14,7 +14,6 @@ from adscore import schema as S
 from adscore.operators import analytics as A
 from adscore.operators import profiling as P
 from adscore.operators import sketches as K
-from adscore.operators import vocabulary as V
 from adscore.operators.features import train_part
 from adscore.plans import prep_queries as prep
 from adscore.plans.model import clean_scoring_rows, clean_training_rows
