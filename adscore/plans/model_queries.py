@@ -211,6 +211,18 @@ def predicted_vs_actual_by_os(spark: SparkSession, tables_dir: str) -> DataFrame
         F.avg(PROBABILITY).alias("mean_probability"))
 
 
+def score_stability_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population stability of the click probability: bid requests against the
+    holdout, per probability band, with each band's term of the index."""
+    model = shared_model(spark, tables_dir)
+    requests = model.score(clean_scoring_rows(_requests(spark, tables_dir)))
+    out = E.stability_index(_holdout(spark, tables_dir), requests)
+    return out.select("band", F.col("expected_rows").alias("holdout_rows"),
+                      F.col("actual_rows").alias("request_rows"),
+                      F.col("expected_share").alias("holdout_share"),
+                      F.col("actual_share").alias("request_share"), "psi")
+
+
 # Independent model fits run from this many driver threads at once. Each fit is a
 # distributed job; running several overlaps the driver-side work between the
 # forest's stages (split selection per tree level) with other fits' tasks.

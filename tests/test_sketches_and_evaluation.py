@@ -140,3 +140,27 @@ def test_confusion_counts_cover_all_rows(spark):
     assert got == {(1, 1): 1, (0, 0): 1, (0, 1): 1, (1, 0): 1}
     assert sum(got.values()) == df.count()
     assert df.where(F.col("label").isNull()).count() == 1
+
+
+def test_stability_index_matches_plain_python(spark):
+    rng = random.Random(5)
+    # made-up scores: the actual side leans to higher bands and misses band 0
+    expected = [rng.random() for _ in range(500)]
+    actual = [0.1 + 0.9 * rng.random() ** 0.5 for _ in range(300)] + [1.0]
+    e_df = spark.createDataFrame([(x,) for x in expected], "probability double")
+    a_df = spark.createDataFrame([(x,) for x in actual], "probability double")
+    got = {r["band"]: r for r in E.stability_index(e_df, a_df).collect()}
+
+    def band(x):
+        return min(int(x * 10), 9) if x < 1.0 else 9
+
+    for b in range(10):
+        en = sum(1 for x in expected if band(x) == b)
+        an = sum(1 for x in actual if band(x) == b)
+        if en == 0 and an == 0:
+            assert b not in got
+            continue
+        es, as_ = en / len(expected), an / len(actual)
+        e_f, a_f = max(es, 1e-6), max(as_, 1e-6)
+        assert got[b]["expected_rows"] == en and got[b]["actual_rows"] == an
+        assert got[b]["psi"] == pytest.approx((a_f - e_f) * math.log(a_f / e_f), abs=1e-12)
