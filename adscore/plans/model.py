@@ -122,20 +122,30 @@ class ClickModel:
         return self._rename(out, cleaned.columns)
 
 
-def fit_click_model(cleaned_train: DataFrame, settings: ForestSettings = ForestSettings()
-                    ) -> ClickModel:
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core; large inputs are left as
+    they are. The forest makes several passes over its input, so a two-partition
+    input would leave most cores idle."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
+def fit_click_model(cleaned_train: DataFrame, settings: ForestSettings = ForestSettings(),
+                    cache_input: bool = True) -> ClickModel:
     """Learn vocabularies and a random forest from cleaned training rows.
 
     The rows are persisted while the vocabularies are counted and the forest is fitted,
     so the source is read once; if an executor is lost, its blocks are recomputed
-    from the source.
+    from the source. Callers that fit several models on filters of one persisted
+    table pass ``cache_input=False``, so each fit reads that table instead of
+    keeping another copy.
     """
-    parallelism = cleaned_train.sparkSession.sparkContext.defaultParallelism
-    if cleaned_train.rdd.getNumPartitions() < parallelism:
-        # Small inputs arrive in few partitions; the forest makes several passes over
-        # its input, so spread it over every core. Large inputs are left as they are.
-        cleaned_train = cleaned_train.repartition(parallelism)
-    rows = cleaned_train.persist(StorageLevel.MEMORY_AND_DISK)
+    if cache_input:
+        rows = spread_over_cores(cleaned_train).persist(StorageLevel.MEMORY_AND_DISK)
+    else:
+        rows = cleaned_train
     try:
         labels = V.collect_labels(V.learn_vocabulary(rows, S.CATEGORY_COLUMNS),
                                   S.CATEGORY_COLUMNS)
@@ -150,5 +160,6 @@ def fit_click_model(cleaned_train: DataFrame, settings: ForestSettings = ForestS
         prepared = PipelineModel(stages=[*indexers, assembler]).transform(rows)
         fitted = forest.fit(prepared)
     finally:
-        rows.unpersist()
+        if cache_input:
+            rows.unpersist()
     return ClickModel(PipelineModel(stages=[*indexers, assembler, fitted]))

@@ -26,7 +26,8 @@ from adscore.operators.features import FEATURES, fold_of, test_part
 from adscore.operators.identity import ROW_ID, attach_by_row_id, with_row_id
 from adscore.plans import jobs
 from adscore.plans.model import (PREDICTION, PROBABILITY, ClickModel, ForestSettings,
-                                 clean_scoring_rows, clean_training_rows, fit_click_model)
+                                 clean_scoring_rows, clean_training_rows, fit_click_model,
+                                 spread_over_cores)
 from adscore.sources import csv as csv_io
 from adscore.sources import model_store
 from adscore.sources.storage import application_path, read_table, scratch_path
@@ -241,12 +242,13 @@ def run_concurrently(tasks, workers: int = CONCURRENT_FITS) -> list:
 def cross_validated_auc(spark: SparkSession, tables_dir: str, folds: int = 3,
                         workers: int = CONCURRENT_FITS) -> DataFrame:
     """Three-fold cross-validation by impression id: rows, clicks and auc per fold."""
-    cleaned = (clean_training_rows(_impressions(spark, tables_dir))
+    cleaned = (spread_over_cores(clean_training_rows(_impressions(spark, tables_dir)))
                .withColumn("fold", fold_of(folds=folds))
                .persist(StorageLevel.MEMORY_AND_DISK))
 
     def fit_fold(f: int):
-        return lambda: fit_click_model(cleaned.where(F.col("fold") != f).drop("fold"))
+        return lambda: fit_click_model(cleaned.where(F.col("fold") != f).drop("fold"),
+                                       cache_input=False)
 
     models = run_concurrently([fit_fold(f) for f in range(folds)], workers)
     parts = [m.score(cleaned.where(F.col("fold") == f)).select("fold", S.LABEL, PROBABILITY)
@@ -270,7 +272,7 @@ def daily_retrain_backtest(spark: SparkSession, tables_dir: str,
     The per-day fits are independent and run from ``workers`` driver threads at once.
     A day with no earlier rows scores every row 0.
     """
-    rows = (clean_training_rows(_impressions(spark, tables_dir))
+    rows = (spread_over_cores(clean_training_rows(_impressions(spark, tables_dir)))
             .where(F.col(S.TIMESTAMP).isNotNull())
             .withColumn("day", C.utc_day(C.event_seconds(S.TIMESTAMP)))
             .persist(StorageLevel.MEMORY_AND_DISK))
@@ -281,7 +283,8 @@ def daily_retrain_backtest(spark: SparkSession, tables_dir: str,
     first_seen = rows.agg(F.min("day")).first()[0]
 
     def fit_before(day):
-        return lambda: fit_click_model(rows.where(F.col("day") < F.lit(day)).drop("day"))
+        return lambda: fit_click_model(rows.where(F.col("day") < F.lit(day)).drop("day"),
+                                       cache_input=False)
 
     trained = [d for d in days if d > first_seen]
     models = dict(zip(trained, run_concurrently([fit_before(d) for d in trained], workers)))
