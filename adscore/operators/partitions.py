@@ -1,0 +1,20 @@
+"""Partition layout of small batch inputs before CPU-heavy work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Give a small batch input at least one partition per core.
+
+    A file of a few megabytes is read as one or two partitions, which would leave
+    most cores idle during JSON parsing or the forest's repeated passes. Inputs that
+    already have a partition per core, and streams, are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

@@ -26,6 +26,7 @@ from adscore.operators import cleaning
 from adscore.operators import vocabulary as V
 from adscore.operators.features import FEATURES
 from adscore.operators.once import once_per_row
+from adscore.operators.partitions import spread_over_cores
 
 PROBABILITY = "probability"
 PREDICTION = "prediction"
@@ -122,16 +123,6 @@ class ClickModel:
         return self._rename(out, cleaned.columns)
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per core; large inputs are left as
-    they are. The forest makes several passes over its input, so a two-partition
-    input would leave most cores idle."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def fit_click_model(cleaned_train: DataFrame, settings: ForestSettings = ForestSettings(),
                     cache_input: bool = True) -> ClickModel:
     """Learn vocabularies and a random forest from cleaned training rows.

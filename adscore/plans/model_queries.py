@@ -25,9 +25,9 @@ from adscore.operators import evaluation as E
 from adscore.operators.features import FEATURES, fold_of, test_part
 from adscore.operators.identity import ROW_ID, attach_by_row_id, with_row_id
 from adscore.plans import jobs
+from adscore.operators.partitions import spread_over_cores
 from adscore.plans.model import (PREDICTION, PROBABILITY, ClickModel, ForestSettings,
-                                 clean_scoring_rows, clean_training_rows, fit_click_model,
-                                 spread_over_cores)
+                                 clean_scoring_rows, clean_training_rows, fit_click_model)
 from adscore.sources import csv as csv_io
 from adscore.sources import model_store
 from adscore.sources.storage import application_path, read_table, scratch_path

@@ -17,6 +17,7 @@ from adscore import schema as S
 from adscore.functions import columns as C
 from adscore.functions import json as J
 from adscore.operators.once import once_per_row
+from adscore.operators.partitions import spread_over_cores
 
 LINE = "line"
 LINE_ID = "line_id"
@@ -24,22 +25,8 @@ SOURCE_FILE = "source_file"
 STATUS = "status"
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Give a small batch input at least one partition per core before CPU-heavy parsing.
-
-    Large inputs already have more partitions than cores and are left as they are, as
-    are streams.
-    """
-    if lines.isStreaming:
-        return lines
-    parallelism = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < parallelism:
-        return lines.repartition(parallelism)
-    return lines
-
-
 def _parsed(lines: DataFrame, line: str = LINE) -> DataFrame:
-    return once_per_row(spread(lines), J.parse(F.col(line)).alias("_v"))
+    return once_per_row(spread_over_cores(lines), J.parse(F.col(line)).alias("_v"))
 
 
 def _with_fields(df: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
