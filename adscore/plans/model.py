@@ -138,8 +138,12 @@ def fit_click_model(cleaned_train: DataFrame, settings: ForestSettings = ForestS
     else:
         rows = cleaned_train
     try:
-        labels = V.collect_labels(V.learn_vocabulary(rows, S.CATEGORY_COLUMNS),
-                                  S.CATEGORY_COLUMNS)
+        # The value counts are kept only until the labels reach the driver.
+        counts = V.value_counts(rows, S.CATEGORY_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            labels = V.collect_labels(V.rank_counts(counts), S.CATEGORY_COLUMNS)
+        finally:
+            counts.unpersist()
         indexers = V.indexers_from_labels(labels, S.CATEGORY_COLUMNS)
         assembler = feature_assembler()
         forest = RandomForestClassifier(
