@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from adscore.llm.grouping import stored
 from adscore.llm.labelled import fit_logistic, held_out, training_sample
 
-#: Weight of the prior, in documents, and of the certainty demanded, in deviations.
-PRIOR = 10.0
+#: Weight of the prior, as a share of the sample, and of the certainty demanded, in
+#: standard deviations.
+PRIOR = 0.1
 CERTAINTY = 2.5
 #: Score of a word that the classes use alike.
 OTHER_WORD = -0.05
@@ -43,8 +44,8 @@ def word_scores(sample: DataFrame) -> dict[str, float]:
         return {}
     words = sample.select("label", F.explode(F.array_distinct(F.expr(r"regexp_extract_all(lower(text), '[\\p{L}\\p{N}_]+', 0)"))).alias("word"))
     counts = words.groupBy("word").agg(F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b"))
-    prior = PRIOR * (F.col("a") + F.col("b")) / (toxic + other)
-    odds = lambda n, total: F.log((n + prior) / (total + PRIOR - n - prior + 1e-9))
+    prior, weight = PRIOR * (F.col("a") + F.col("b")), PRIOR * (toxic + other)
+    odds = lambda n, total: F.log((n + prior) / (total + weight - n - prior + 1e-9))
     counts = (counts.withColumn("odds", odds(F.col("a"), toxic) - odds(F.col("b"), other))
               .withColumn("certain", F.abs("odds") - CERTAINTY * F.sqrt(1 / (F.col("a") + prior) + 1 / (F.col("b") + prior))))
     rows = counts.where("certain > 0").select("word", F.signum("odds") * F.col("certain")).collect()
@@ -78,10 +79,11 @@ def segments(scores: list[float]) -> list[tuple[int, int, float]]:
 def toxic_passages(text: str, scores: dict[str, float], scale: float) -> tuple[list, float]:
     """The significant passages (start, end, surprise) of a text in characters, and
     the surprise of all of them together. Surprise is the negative logarithm of the
-    number of such passages expected by chance."""
+    number of such passages expected by chance. A word that only repeats the one before
+    it says nothing new and scores like any other word."""
     lower = text.lower()
     words = _WORD.findall(lower)
-    values = [scores.get(word, OTHER_WORD) for word in words]
+    values = [OTHER_WORD if word == last else scores.get(word, OTHER_WORD) for last, word in zip(["", *words], words)]
     found = [(begin, end, scale * score - np.log(CHANCE * len(words))) for begin, end, score in segments(values)]
     found = [x for x in found if x[2] > -np.log(EXPECTED)]
     if not found:
