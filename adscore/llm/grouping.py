@@ -8,11 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adscore.sources.storage import scratch_path
 
+#: A further round of tests against chosen items pays if the last one linked at least
+#: this share of the items that it was about. Only the cost depends on it.
+WORTHWHILE = 0.05
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the session's shared checkpoint folder and
@@ -52,45 +56,54 @@ def components(edges: DataFrame) -> DataFrame:
         seen = state
 
 
-def linked_groups(keys: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(keys: DataFrame, sketches: DataFrame, possible: Callable[[Column, Column], Column],
+                  verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components of the items that ``verify`` links, tested only where they share a key.
 
-    ``keys`` has a row (key, node) for each key of an item; ``verify`` takes distinct
-    pairs (a, b) and returns those that are linked. The result has (node, component)
-    for every item with a link.
+    ``keys`` has a row (key, node) for each key of an item, ``sketches`` a row (node,
+    sketch) for each item. ``possible`` says of two sketches whether their items may be
+    linked; it must never deny a link. ``verify`` takes distinct possible pairs (a, b)
+    and returns those that are linked. The result has (node, component) for every item
+    with a link.
 
     All pairs of a frequent key would grow with the square of its items. Instead each
     item is first tested against one item of its key, which joins most items of a
-    group of copies. Further rounds choose other items, as long as they still find
-    links. What then shares a key but not a component is tested pair by pair, so that
-    no link between two components is missed.
+    group of copies. Further rounds choose other items while that still pays. What then
+    shares a key but not a component is compared by sketch, and verified where
+    possible, so that no link between two components is missed.
     """
     spans = stored(keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"),
                                            F.count("*").alias("n")).where("a <> b"), "key-spans")
     large = stored(keys.join(spans.where("n > 2").select("key", "a"), "key"), "large-keys")
-    first = spans.where("n = 2").select("a", "b").union(large.where("node <> a").select("a", "node"))
-    links = stored(verify(first.distinct()), "links")
+    pairs = spans.where("n = 2").select("a", "b").union(large.where("node <> a").select("a", "node"))
+    large = large.select("key", "node")
+
+    def tested(pairs: DataFrame) -> DataFrame:
+        both = (pairs.distinct().join(sketches.toDF("a", "_of_a"), "a").join(sketches.toDF("b", "_of_b"), "b"))
+        return stored(verify(both.where(possible(F.col("_of_a"), F.col("_of_b"))).select("a", "b")), "links")
+
+    links = tested(pairs)
     groups = components(links)
     for turn in range(1, 9):
-        rest = (large.select("key", "node").join(groups, "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
-        open_keys = (rest.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
-                                             F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component"))
-                                             .alias("hub")).where("lo <> hi"))
-        rest = stored(rest.join(open_keys.select("key", "hub.node", "hub.component")
-                                .toDF("key", "hub", "hub_component"), "key"), "open-keys")
-        large = rest
+        rest = (large.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+        hubs = (rest.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
+                                        F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")).alias("hub"))
+                .where("lo <> hi").select("key", "hub.node", "hub.component").toDF("key", "hub", "hub_component"))
+        rest = stored(rest.join(hubs, "key"), "open-keys")
+        large = rest.select("key", "node")
+        pairs = rest.where("component <> hub_component").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
         if rest.isEmpty():
             return groups
-        pairs = rest.where("component <> hub_component").select(
-            F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-        found = stored(verify(pairs), "links")
-        if found.isEmpty():
+        found = tested(pairs)
+        n = found.count()
+        if n:
+            links = links.union(found)
+            groups = components(links)
+        if n < WORTHWHILE * rest.select("node").distinct().count():
             break
-        links = links.union(found)
-        groups = components(links)
-    sides = (large.select("key", "node").join(groups, "node", "left")
-             .select("key", "node", F.coalesce("component", "node").alias("component")))
-    left, right = sides.toDF("key", "a", "of_a"), sides.toDF("key", "b", "of_b")
-    pairs = left.join(right, "key").where("a < b and of_a <> of_b").select("a", "b").distinct()
+    sides = (large.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+             .join(sketches, "node"))
+    left, right = sides.toDF("a", "key", "of_a", "_of_a"), sides.toDF("b", "key", "of_b", "_of_b")
+    apart = (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & possible(F.col("_of_a"), F.col("_of_b"))
+    pairs = left.join(right, "key").where(apart).select("a", "b").distinct()
     return components(links.union(verify(pairs)))

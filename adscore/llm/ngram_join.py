@@ -5,21 +5,25 @@ share. Candidates come from prefixes of the sets in one common order, rare shing
 first: linked sets must share shingles within their prefixes. A rare shingle is
 indexed alone. Shingles of frequent classes would bring many unrelated documents
 together, so the prefix is made one longer, which guarantees two shared shingles, and
-frequent ones are indexed only as pairs. Every candidate is verified on the full sets,
-so the links are exactly those of a comparison of all documents.
+frequent ones are indexed only as pairs. Of the candidates, those go whose parity
+bitmaps differ in more bits than linked sets can have different shingles; the others
+are verified on the full sets. So the links are exactly those of a comparison of all
+documents.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adscore.llm.grouping import linked_groups, stored
 from adscore.llm.word_hashes import batches, byte_codes, mix, shingles
 
 CLASSES = 1 << 16
+#: The least number of bits in the parity bitmap of a set.
+LEAST_BITS = 512
 
 
 def _classes(sets: np.ndarray) -> np.ndarray:
@@ -64,6 +68,25 @@ def prefix_keys(found: np.ndarray, counts: np.ndarray, frequent: np.ndarray, per
     return np.concatenate([found[order[~often]], mix(common[i] * np.uint64(3) + common[j])])
 
 
+def parity_bitmap(found: np.ndarray) -> np.ndarray:
+    """Bits that say of each hash class whether an odd number of the set's shingles lies
+    in it. There are at least as many classes as shingles, their number a power of two.
+    Two sets differ by at least as many shingles as bits."""
+    size = max(LEAST_BITS, 1 << (len(found) - 1).bit_length() if len(found) else 0)
+    odd = np.bincount((found & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def different_bits(a: Column, b: Column) -> Column:
+    """In how many bits two bitmaps differ; of two sizes, the larger one is folded."""
+    def folded(x, other):
+        half = (F.size(x) / 2).cast("int")
+        return F.when(F.size(x) > F.size(other), F.transform(F.slice(x, 1, half), lambda low, i: low.bitwiseXOR(x[half + i]))).otherwise(x)
+
+    bits = F.zip_with(folded(a, b), folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(bits, F.lit(0), lambda total, x: total + x)
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union.
@@ -82,32 +105,41 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     def index(parts):
         for part in parts:
-            sizes, marks, keys = [], [], []
+            sizes, marks, keys, parity = [], [], [], []
             for found in shingle_sets(part.column(1), size):
                 sizes.append(len(found))
                 marks.append(mix(np.array([found.sum(), np.bitwise_xor.reduce(mix(found))], np.uint64)).tobytes()
                              if len(found) else None)
+                parity.append(parity_bitmap(found))
                 keys.append(prefix_keys(found, counts, frequent, percent).view(np.int64))
             ends = np.cumsum([0, *map(len, keys)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), lists],
-                                             names=["id", "n_shingles", "mark", "keys"])
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()),
+                                              lists, pa.array(parity, pa.list_(pa.int64()))],
+                                             names=["id", "n_shingles", "mark", "keys", "parity"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    indexed = stored(texts.mapInArrow(index, f"id {kind}, n_shingles long, mark binary, keys array<long>"), "shingle-index")
+    indexed = stored(texts.mapInArrow(index, f"id {kind}, n_shingles long, mark binary, keys array<long>, parity array<long>"), "shingle-index")
     same = stored(indexed.where("mark is not null and id is not null").groupBy("mark").agg(F.min("id").alias("same")), "equal-sets")
-    keys = (indexed.join(same.select(F.col("same").alias("id")).distinct(), "id", "left_semi")
-            .select(F.explode("keys").alias("key"), F.col("id").alias("node")))
+    nodes = indexed.join(same.select(F.col("same").alias("id")).distinct(), "id", "left_semi")
+    keys = nodes.select(F.explode("keys").alias("key"), F.col("id").alias("node"))
+    sketches = nodes.select(F.col("id").alias("node"), F.struct("n_shingles", "parity").alias("sketch"))
+
+    def possible(a, b):
+        n, m = a["n_shingles"], b["n_shingles"]
+        different = different_bits(a["parity"], b["parity"])
+        # The sets have n + m - 2 * shared different shingles; linked, (100 + percent) * shared >= percent * (n + m).
+        return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * different <= (100 - percent) * (n + m))
 
     def verify(pairs):
         pairs = stored(pairs, "pairs")
-        sets = stored(_sets_of(texts, pairs, size, kind), "shingle-sets")
+        sets = _sets_of(texts, pairs, size, kind)
         both = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
                 .where(100 * F.least(F.size("set_a"), F.size("set_b")) >= percent * F.greatest(F.size("set_a"), F.size("set_b")))
                 .withColumn("shared", F.size(F.array_intersect("set_a", "set_b"))))
         return both.where(100 * F.col("shared") >= percent * (F.size("set_a") + F.size("set_b") - F.col("shared"))).select("a", "b")
 
-    groups = linked_groups(keys, verify)
+    groups = linked_groups(keys, sketches, possible, verify)
     of_mark = (same.join(groups.withColumnRenamed("node", "same"), "same", "left")
                .select("mark", F.coalesce("component", "same").alias("component_id")))
     return (indexed.join(of_mark, "mark", "left")
@@ -116,14 +148,15 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
 
 def _sets_of(texts: DataFrame, pairs: DataFrame, size: int, kind: str) -> DataFrame:
-    """The full shingle sets of the documents that occur in ``pairs``."""
+    """The full shingle sets of the documents that occur in ``pairs``. Half of each
+    hash tells the shingles of two documents apart and halves what is moved."""
     def full(parts):
         for part in parts:
-            sets = [found.view(np.int64) for found in shingle_sets(part.column(1), size)]
+            sets = [(found >> np.uint64(32)).astype(np.uint32).view(np.int32) for found in shingle_sets(part.column(1), size)]
             ends = np.cumsum([0, *map(len, sets)])
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *sets])))],
+                [part.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *sets])))],
                 names=["id", "shingles"])
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    return texts.join(wanted, "id", "left_semi").mapInArrow(full, f"id {kind}, shingles array<long>")
+    return texts.join(wanted, "id", "left_semi").mapInArrow(full, f"id {kind}, shingles array<int>")
