@@ -67,7 +67,8 @@ def kind_sql(value: str, t: str) -> str:
             f"WHEN {t} = 'STRING' THEN 'string' "
             f"WHEN {t} = 'BOOLEAN' THEN 'boolean' "
             f"WHEN {t} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') THEN 'integer' "
-            f"WHEN {t} LIKE 'DECIMAL(%,0)' THEN 'integer' "
+            # Whole numbers are BIGINT if they fit, so a smaller DECIMAL(n,0) was written as 2.0.
+            f"WHEN {t} LIKE 'DECIMAL(%,0)' AND try_variant_get({value}, '$', 'bigint') IS NULL THEN 'integer' "
             f"WHEN {t} LIKE 'DECIMAL%' OR {t} IN ('DOUBLE', 'FLOAT') THEN 'fraction' "
             f"WHEN {t} LIKE 'ARRAY%' THEN 'array' "
             f"WHEN {t} LIKE 'OBJECT%' THEN 'object' "
@@ -84,9 +85,11 @@ def kind(value: str) -> Column:
     return F.expr(kind_sql(value, f"schema_of_variant({value})"))
 
 
-def _as_text(value: str, k: str) -> str:
+def _as_text(value: str, k: str, t: str) -> str:
     """A string field: JSON text as is, a number as its text, anything else NULL."""
-    return (f"CASE WHEN {k} IN ('string', 'integer', 'fraction') "
+    return (f"CASE WHEN {k} = 'fraction' AND {t} LIKE 'DECIMAL(%,0)' "
+            f"THEN concat(try_variant_get({value}, '$', 'string'), '.0') "
+            f"WHEN {k} IN ('string', 'integer', 'fraction') "
             f"THEN try_variant_get({value}, '$', 'string') END")
 
 
@@ -117,7 +120,7 @@ def typed_sql(value: str, k: str, data_type: T.DataType, t: str) -> str:
     """SQL reading a field value of kind ``k`` (type name ``t``) as ``data_type`` under
     the feed's rules; NULL when it does not fit."""
     if isinstance(data_type, T.StringType):
-        return _as_text(value, k)
+        return _as_text(value, k, t)
     if isinstance(data_type, T.DoubleType):
         return _as_double(value, k)
     if isinstance(data_type, T.LongType):

@@ -97,8 +97,13 @@ def heavy_hitters(df: DataFrame, column: str = S.USER, share: float = 0.005,
 
 
 def sampled_click_rate(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Sampled rows, labelled rows, clicks and click rate of a Bernoulli sample."""
-    sample = df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Sampled rows, labelled rows, clicks and click rate of a Bernoulli sample.
+
+    ``df`` must be as read from files: a hash of the seed, file name and row number
+    chooses the rows, so the sample does not depend on how the files are split.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    sample = df.where(F.pmod(place, F.lit(1_000_000)) < int(fraction * 1_000_000))
     label = F.col(S.LABEL)
     return sample.agg(F.count(F.lit(1)).alias("sampled"), F.count(label).alias("labelled"),
                       F.count_if(label).alias("clicks")).withColumn(

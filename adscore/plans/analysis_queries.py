@@ -313,7 +313,7 @@ def heavy_hitter_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_label_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click rate estimated from a reproducible 1% Bernoulli sample."""
-    return K.sampled_click_rate(_impressions(spark, tables_dir), 0.01, 42)
+    return K.sampled_click_rate(spark.read.schema(S.IMPRESSION_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/impressions.parquet"), 0.01, 42)
 
 
 # ---------------------------------------------------------------------------

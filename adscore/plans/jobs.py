@@ -60,9 +60,9 @@ def train_job(spark: SparkSession, impressions: DataFrame, model_location: str |
     return model, scored.select(S.IMPID, S.LABEL, PROBABILITY, PREDICTION)
 
 
-def load_click_model(spark: SparkSession, model_location: str) -> ClickModel:
+def load_click_model(spark: SparkSession, model_location: str, cached: bool = True) -> ClickModel:
     """Load the committed model; raises ``ModelNotFound`` when there is none."""
-    return ClickModel(model_store.load_model(spark, model_location))
+    return ClickModel(model_store.load_model(spark, model_location, cached))
 
 
 def score_rows(model: ClickModel, requests: DataFrame, keep_impid: bool = False) -> DataFrame:

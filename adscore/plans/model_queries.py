@@ -111,7 +111,7 @@ def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, _ = jobs.train_job(spark, _impressions(spark, tables_dir), None)
     location = scratch_path(spark, "round-trip-model")
     model_store.save_model(spark, model.pipeline, location)
-    loaded = jobs.load_click_model(spark, location)
+    loaded = jobs.load_click_model(spark, location, cached=False)
 
     cleaned = clean_scoring_rows(_requests(spark, tables_dir))
     kept = [F.col(c).alias("__keep_" + c) for c in S.CATEGORY_COLUMNS]

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 
-# Committed models never change, so a model saved or loaded once in this process is
-# kept by (application, path) and not read back again.
+# Committed models never change, so a model read once in this process is kept by
+# (application, path) and not read again.
 _CACHE: dict[tuple[str, str], PipelineModel] = {}
 
 
@@ -52,11 +52,11 @@ def _commits(spark: SparkSession, location: str):
 
 
 def committed_model_path(spark: SparkSession, location: str) -> str | None:
-    """Path of the latest committed model at ``location``, or None when there is none."""
+    """Path of the first committed model at ``location``, or None when there is none."""
     commits = _commits(spark, location.rstrip("/"))
     if commits is None:
         return None
-    row = commits.orderBy(F.desc("saved_at"), F.desc("model")).limit(1).collect()
+    row = commits.orderBy("saved_at", "model").limit(1).collect()
     if not row:
         return None
     return f"{location.rstrip('/')}/{row[0]['model']}"
@@ -72,7 +72,11 @@ def free_location(spark: SparkSession, preferred: str, fallback: str) -> str:
 
 
 def save_model(spark: SparkSession, model: PipelineModel, location: str) -> str:
-    """Save ``model`` at ``location``; raise :class:`ModelExists` if one is committed there."""
+    """Save ``model`` at ``location``; raise :class:`ModelExists` if one is committed there.
+
+    Of two savers at once, the one whose commit record is older wins, and the other one
+    raises.
+    """
     location = location.rstrip("/")
     if has_model(spark, location):
         raise ModelExists(f"a model is already saved at {location}")
@@ -80,7 +84,8 @@ def save_model(spark: SparkSession, model: PipelineModel, location: str) -> str:
     _write(spark, model, f"{location}/{name}")
     record = spark.createDataFrame([(name, time.time())], "model string, saved_at double")
     record.coalesce(1).write.mode("append").json(f"{location}/{COMMITS}")
-    _CACHE[_key(spark, f"{location}/{name}")] = model
+    if committed_model_path(spark, location) != f"{location}/{name}":
+        raise ModelExists(f"another model was saved at {location} first")
     return f"{location}/{name}"
 
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adscore.plans import analysis_queries, stream_queries
 from adscore import schema as S
 from adscore.operators.identity import attach_by_row_id, with_row_id
 from adscore.plans import model_queries
@@ -99,3 +100,21 @@ def test_local_session_without_checkpoint_setting_gets_a_folder(tmp_path):
     done = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True,
                           text=True, timeout=300)
     assert done.returncode == 0, done.stderr[-2000:]
+
+
+def test_sample_does_not_depend_on_file_splits(spark, mid_dir):
+    def ids():
+        return analysis_queries.sampled_label_rate(spark, mid_dir).collect()
+    whole = ids()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert ids() == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_streams_read_folder_tables(spark, small_dir, scratch):
+    spark.read.parquet(f"{small_dir}/impressions.parquet").repartition(3).write.parquet(f"{scratch}/impressions.parquet")
+    key = lambda folder: sorted(map(tuple, stream_queries.stream_hourly_counts(spark, folder).collect()))
+    assert key(scratch) == key(small_dir)

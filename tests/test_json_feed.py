@@ -8,7 +8,11 @@ import re
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from adscore import schema as S
+from adscore.functions import json as J
 from adscore.sources import json_lines as JL
 from adscore.sources.storage import read_table
 
@@ -253,3 +257,14 @@ def test_quarantine_is_exactly_what_ingestion_rejects(spark, scratch):
         sorted(r["line_id"] for r in rejected.select("line_id").collect())
     assert reasons.where("reason = 'bad_field' AND field IS NULL").count() == 0
     assert reasons.where("reason <> 'bad_field' AND field IS NOT NULL").count() == 0
+
+
+def test_whole_numbers_with_a_fraction_part_are_fractions(spark):
+    # Lines made up for the test.
+    lines = spark.createDataFrame([("a", '{"v": 2}'), ("b", '{"v": 2.0}'), ("c", '{"v": 2.5}'), ("d", '{"v": 99999999999999999999}')], "id string, line string")
+    parsed = lines.selectExpr("id", "try_variant_get(try_parse_json(line), '$.v', 'variant') AS v")
+    name = "schema_of_variant(v)"
+    text = J.typed_sql("v", f"({J.kind_sql('v', name)})", T.StringType(), name)
+    rows = {r.id: (r.kind, r.text) for r in parsed.select("id", J.kind("v").alias("kind"), F.expr(text).alias("text")).collect()}
+    assert rows["a"] == ("integer", "2") and rows["b"] == ("fraction", "2.0") and rows["c"] == ("fraction", "2.5")
+    assert rows["d"][0] == "integer"
