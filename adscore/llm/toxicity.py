@@ -62,16 +62,15 @@ def segments(scores: list[float]) -> list[tuple[int, int, float]]:
         if score <= 0:
             continue
         begin, left = i, before
-        at = len(found)
+        at = kept = len(found)
         while True:
             while at and found[at - 1][2] >= left:
                 at -= 1
             if at == 0 or found[at - 1][3] >= total:
                 break
-            begin, left = found[at - 1][0], found[at - 1][2]
-            at -= 1
-        if begin != i:
-            del found[at:]
+            at = kept = at - 1
+            begin, left = found[at][0], found[at][2]
+        del found[kept:]
         found.append((begin, i + 1, left, total))
     return [(begin, end, after - before) for begin, end, before, after in found]
 
