@@ -43,18 +43,16 @@ def reply_links(messages: DataFrame) -> DataFrame:
 
 def thread_roots(links: DataFrame) -> DataFrame:
     """(id, root, depth) for every message with a link. Each round doubles the distance
-    over which a message sees, so deep threads take few rounds."""
+    over which a message sees, so deep threads take few rounds, and only messages that do
+    not see their first message yet take part."""
     roots = links.select(F.col("reply_to").alias("id")).join(links, "id", "left_anti").distinct()
-    state = stored(links.select("id", F.col("reply_to").alias("root"), F.lit(1).cast("long").alias("depth"))
-                   .union(roots.select("id", "id", F.lit(0).cast("long"))), "threads")
-    total = None
-    while True:
-        now = state.agg(F.sum("depth")).first()[0]
-        if now == total:
-            return state
-        total = now
-        above = state.toDF("root", "above", "more")
-        state = stored(state.join(above, "root").select("id", F.col("above").alias("root"), (F.col("depth") + F.col("more")).alias("depth")), "threads")
+    state = stored(links.select("id", F.col("reply_to").alias("root"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("done"))
+                   .union(roots.select("id", "id", F.lit(0).cast("long"), F.lit(True))), "threads")
+    while not (open_rows := state.where("not done")).isEmpty():
+        above = state.toDF("root", "above", "more", "above_done")
+        moved = open_rows.join(above, "root").select("id", "above", F.col("depth") + F.col("more"), "above_done")
+        state = stored(state.where("done").union(moved), "threads")
+    return state.drop("done")
 
 
 def reply_conversations(messages: DataFrame, id_column: str = "message_id", time_column: str = "sent",
