@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words and symbol pairs that each task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 class Transducer:
