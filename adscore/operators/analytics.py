@@ -6,13 +6,13 @@ only run over already aggregated rows (one row per publisher and day).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adscore import schema as S
 from adscore.functions import columns as C
 from adscore.operators import vocabulary as V
+from adscore.sources.storage import stored
 
 
 def _rate_aggs(label: Column) -> list[Column]:
@@ -54,9 +54,8 @@ def top_publishers(df: DataFrame, k: int = 20) -> DataFrame:
     One pass: rows are counted per publisher (NULL included); the total is the sum of
     those counts, taken from the small per-publisher table rather than the log.
     """
-    per = (df.groupBy(S.PUBLISHER)
-           .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(S.LABEL)).alias("clicks"))
-           .persist(StorageLevel.MEMORY_AND_DISK))
+    per = stored(df.groupBy(S.PUBLISHER).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col(S.LABEL)).alias("clicks")), "publishers")
     total = per.agg(F.sum("rows")).first()[0] or 0
     top = (per.where(F.col(S.PUBLISHER).isNotNull())
            .orderBy(F.desc("rows"), F.asc(S.PUBLISHER)).limit(k))

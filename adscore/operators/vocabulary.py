@@ -4,26 +4,19 @@ A vocabulary maps each distinct value of a column to its 0-based rank by row cou
 most frequent first, ties broken by ascending code point order of the value (Spark
 orders strings by their UTF-8 bytes, which is code point order).
 
-Counting is a distributed aggregation over an unpivoted (column, value) view, with
-map-side partial aggregation, so a hot value costs no more than a cold one. Only the
-ranked vocabulary, one row per distinct value, reaches the driver: it becomes stock
-``StringIndexerModel`` stages that are saved with the model and applied in the JVM.
+A vocabulary is a table with one row per (column, value), of any size. It is counted
+with map-side partial aggregation, so a hot value costs no more than a cold one, ranked
+by a distributed sort, and applied to rows by joining it. Only the number of values per
+column reaches the driver.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adscore import schema as S
-from adscore.sources.storage import ensure_checkpoint_dir
-
-# Upper bound on the number of (column, value) entries collected to build an indexer.
-# The indexer's label arrays live in the model on the driver and are shipped to every
-# task, so an unbounded vocabulary must fail loudly instead of exhausting memory.
-MAX_VOCABULARY_ENTRIES = 5_000_000
+from adscore.sources.storage import stored
 
 INDEX_PREFIX = "__index_"
 
@@ -45,119 +38,67 @@ def value_counts(df: DataFrame, columns: list[str] = S.CATEGORY_COLUMNS) -> Data
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-# Vocabularies of up to this many (column, value) entries in all are ranked with one
-# window per column, which sorts each column's values in one task; larger ones are
-# ranked by a distributed sort (:func:`rank_by_sort`).
-WINDOW_RANK_LIMIT = 1_000_000
-
-
-def rank_counts(counts: DataFrame, window_limit: int = WINDOW_RANK_LIMIT) -> DataFrame:
+def rank_counts(counts: DataFrame) -> DataFrame:
     """Add ``index``: rank by rows descending, then value ascending, from 0, as a double.
 
-    The number of entries is measured first (the counts are kept for the ranking), and
-    decides between a window per column and a distributed sort; both give the same
-    indices.
-    """
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-    if counts.count() > window_limit:
-        return rank_by_sort(counts)
-    w = Window.partitionBy("column").orderBy(F.desc("rows"), F.asc("value"))
-    return counts.withColumn("index", (F.row_number().over(w) - 1).cast("double"))
-
-
-def rank_by_sort(counts: DataFrame) -> DataFrame:
-    """Frequency ranks of (column, value, rows) entries without holding a column in one task.
-
-    The entries are sorted globally (range-partitioned by Spark's sort) and written to
-    the reliable checkpoint folder, which fixes each entry's partition and position.
-    An entry's position among all entries is then its partition's offset (a prefix
-    over per-partition sizes, one row per partition) plus its position within the
-    partition; its index is that minus the position of its column's first entry.
+    The entries are sorted by column and rank over all tasks and written with their
+    running ids, which count up within each task's part. An entry's index is then its
+    distance from its column's first entry in that part, plus the column's entries in
+    earlier parts. No task holds a whole column.
     """
-    ensure_checkpoint_dir(counts.sparkSession)
-    ordered = (counts.orderBy("column", F.desc("rows"), F.asc("value"))
-               .checkpoint(eager=True))
-    # monotonically_increasing_id: partition number in the upper 31 bits, position
-    # within the partition in the lower 33
-    ids = ordered.withColumn("_id", F.monotonically_increasing_id()).select(
-        "*", F.shiftright("_id", 33).alias("_part"),
-        (F.col("_id") - F.shiftleft(F.shiftright("_id", 33), 33)).alias("_pos"))
-    sizes = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0))
-                           .alias("_offset"))
-    # one row per partition of the sorted entries, so the broadcast is bounded by it
-    placed = ids.join(F.broadcast(offsets), "_part").withColumn(
-        "_global", F.col("_offset") + F.col("_pos"))
-    # one row per category column
-    starts = placed.groupBy("column").agg(F.min("_global").alias("_start"))
-    return placed.join(F.broadcast(starts), "column").select(
-        "column", "value", "rows", (F.col("_global") - F.col("_start")).cast("double")
-        .alias("index"))
-
-
-def learn_vocabulary(df: DataFrame, columns: list[str] = S.CATEGORY_COLUMNS,
-                     window_limit: int = WINDOW_RANK_LIMIT) -> DataFrame:
+    ordered = stored(counts.orderBy("column", F.desc("rows"), F.asc("value"))
+                     .withColumn("_id", F.monotonically_increasing_id()), "ranked-values")
+    # monotonically_increasing_id keeps the partition number above the lower 33 bits
+    ordered = ordered.withColumn("_part", F.shiftright("_id", 33))
+    earlier = Window.partitionBy("column").orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    zeros = (ordered.groupBy("column", "_part")
+             .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+             .select("column", "_part", (F.col("_first") - F.coalesce(
+                 F.sum("_n").over(earlier), F.lit(0))).alias("_zero")))
+    return ordered.join(zeros, ["column", "_part"]).select(
+        "column", "value", "rows", (F.col("_id") - F.col("_zero")).cast("double").alias("index"))
+
+
+def learn_vocabulary(df: DataFrame, columns: list[str] = S.CATEGORY_COLUMNS) -> DataFrame:
     """(column, value, rows, index) for the given columns of ``df``."""
-    return rank_counts(value_counts(df, columns), window_limit)
-
+    return rank_counts(value_counts(df, columns))
 
-def collect_labels(vocabulary: DataFrame, columns: list[str]) -> dict[str, list[str]]:
-    """Bring a ranked vocabulary to the driver as ordered label lists, size-checked.
 
-    At most ``MAX_VOCABULARY_ENTRIES + 1`` rows are ever fetched; more than the bound
-    raises instead of filling driver memory.
-    """
-    rows = (vocabulary.where(F.col("column").isin(columns))
-            .select("column", "value", "index")
-            .limit(MAX_VOCABULARY_ENTRIES + 1).collect())
-    if len(rows) > MAX_VOCABULARY_ENTRIES:
-        raise ValueError(
-            f"vocabulary has more than {MAX_VOCABULARY_ENTRIES} entries; index fewer columns")
-    sizes: dict[str, int] = {c: 0 for c in columns}
-    for r in rows:
-        sizes[r["column"]] += 1
-    labels: dict[str, list] = {c: [None] * sizes[c] for c in columns}
-    for r in rows:
-        labels[r["column"]][int(r["index"])] = r["value"]
-    return labels
-
-
-def indexers_from_labels(labels: dict[str, list[str]], columns: list[str]
-                         ) -> list[StringIndexerModel]:
-    """Stock indexers with the given vocabularies; unseen values get the vocabulary size.
-
-    One single-column indexer per column: a multi-column indexer that keeps unseen
-    values gives them the size of the largest vocabulary instead of their own.
-    """
-    return [StringIndexerModel.from_arrays_of_labels(
-        [labels[c]], inputCols=[c], outputCols=[INDEX_PREFIX + c], handleInvalid="keep")
-        for c in columns]
+def stored_vocabulary(df: DataFrame, columns: list[str] = S.CATEGORY_COLUMNS) -> DataFrame:
+    """The vocabulary of ``df`` as a written table, a folder per column."""
+    return stored(learn_vocabulary(df, columns), "vocabulary", ["column"])
 
 
-def indexed_inputs(indexers: list[StringIndexerModel]) -> list[str]:
-    return [c for m in indexers for c in m.getInputCols()]
+def vocabulary_sizes(vocabulary: DataFrame, columns: list[str] = S.CATEGORY_COLUMNS) -> dict[str, int]:
+    """The number of values of each column."""
+    found = vocabulary.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()
+    return dict.fromkeys(columns, 0) | {r["column"]: r["n"] for r in found if r["column"] in columns}
 
 
-def apply_indexers(df: DataFrame, indexers: list[StringIndexerModel]) -> DataFrame:
-    """Replace each indexed column by its index; indexed columns move to the end.
+def apply_vocabulary(df: DataFrame, vocabulary: DataFrame, sizes: dict[str, int],
+                     columns: list[str] = S.CATEGORY_COLUMNS) -> DataFrame:
+    """Replace each of ``columns`` by its index; indexed columns move to the end.
 
-    The indices carry nominal-attribute metadata, so a tree learner treats them as
-    categories rather than ordered numbers.
+    Unseen and NULL values get the vocabulary's size. Each column's part of the
+    vocabulary is joined on its own, so Spark broadcasts the small ones and shuffles
+    for the others. The indices carry nominal-attribute metadata, so a tree learner
+    treats them as categories rather than ordered numbers.
     """
-    inputs = indexed_inputs(indexers)
     out = df
-    for m in indexers:
-        out = m.transform(out)
-    keep = [c for c in df.columns if c not in inputs]
-    return out.select(*keep, *[F.col(INDEX_PREFIX + c).alias(c) for c in inputs])
+    for c in columns:
+        known = vocabulary.where(F.col("column") == c).select(
+            F.col("value").alias("__value"), F.col("index").alias(INDEX_PREFIX + c))
+        out = out.join(known, F.col(c) == F.col("__value"), "left").drop("__value")
+    indices = [F.coalesce(INDEX_PREFIX + c, F.lit(float(sizes[c]))).alias(c, metadata={
+        "ml_attr": {"type": "nominal", "name": c, "num_vals": sizes[c] + 1}}) for c in columns]
+    return out.select(*[c for c in df.columns if c not in columns], *indices)
 
 
 def index_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Index ``columns`` with vocabularies learned from the rows of ``df`` itself."""
-    vocab = learn_vocabulary(df, columns)
-    labels = collect_labels(vocab, columns)
-    return apply_indexers(df, indexers_from_labels(labels, columns))
+    vocabulary = stored_vocabulary(df, columns)
+    return apply_vocabulary(df, vocabulary, vocabulary_sizes(vocabulary, columns), columns)
 
 
 def index_column(df: DataFrame, column: str) -> DataFrame:

@@ -55,14 +55,14 @@ def train_job(spark: SparkSession, impressions: DataFrame, model_location: str |
     cleaned = clean_training_rows(impressions)
     model = fit_click_model(train_part(cleaned), settings)
     if model_location is not None:
-        model_store.save_model(spark, model.pipeline, model_location)
+        model_store.save_model(spark, model.vocabulary, model.forest, model_location)
     scored = model.score(test_part(cleaned))
     return model, scored.select(S.IMPID, S.LABEL, PROBABILITY, PREDICTION)
 
 
 def load_click_model(spark: SparkSession, model_location: str, cached: bool = True) -> ClickModel:
     """Load the committed model; raises ``ModelNotFound`` when there is none."""
-    return ClickModel(model_store.load_model(spark, model_location, cached))
+    return ClickModel(*model_store.load_model(spark, model_location, cached))
 
 
 def score_rows(model: ClickModel, requests: DataFrame, keep_impid: bool = False) -> DataFrame:
@@ -75,8 +75,9 @@ def score_job(spark: SparkSession, model_location: str, requests: DataFrame,
     """Score ``requests`` with the saved model and write the CSV export.
 
     Columns: Label, [impid,] bidfloor, size as text, timestamp, user and the nine
-    category indices from the training vocabularies. The plan is a single scan plus
-    projections: no shuffle, and each row's result depends on that row only.
+    category indices from the training vocabularies. Each row's result depends on that
+    row only, and no shuffle is needed while the vocabularies are small enough to
+    broadcast.
     Returns the written folder read back.
     """
     model = load_click_model(spark, model_location)

@@ -1,9 +1,7 @@
 """The click model: preparation, training and scoring.
 
-The saved model is one stock ``PipelineModel``: one ``StringIndexerModel`` per category
-column (the vocabularies), the feature assembler and the random forest.
-Cleaning (fills, OS mapping, interest cut) stays outside it as plain projections,
-so a saved model contains nothing but stock stages and loads in any Spark session.
+A model is a vocabulary table and a random forest. Cleaning (fills, OS mapping,
+interest cut) stays outside it as plain projections.
 
 Vocabularies are learned on the training part only and reused, never relearned, at
 scoring time: a request is prepared and scored from its own values alone.
@@ -13,10 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +19,8 @@ from pyspark.sql import functions as F
 from adscore import schema as S
 from adscore.operators import cleaning
 from adscore.operators import vocabulary as V
-from adscore.operators.features import FEATURES
+from adscore.operators.features import FEATURES, assemble_features
 from adscore.operators.once import once_per_row
-from adscore.operators.partitions import spread_over_cores
 
 PROBABILITY = "probability"
 PREDICTION = "prediction"
@@ -56,53 +50,23 @@ def clean_scoring_rows(df: DataFrame) -> DataFrame:
     return cleaning.primary_interest(cleaning.fill_scoring(df))
 
 
-def _indexed_name(c: str) -> str:
-    return V.INDEX_PREFIX + c if c in S.CATEGORY_COLUMNS else c
-
-
-def feature_assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=[_indexed_name(c) for c in S.FEATURE_COLUMNS],
-                           outputCol=FEATURES)
-
-
-def bin_count(labels: dict[str, list[str]], min_bins: int = 32) -> int:
+def bin_count(sizes: dict[str, int], min_bins: int = 32) -> int:
     """Bins the forest needs: at least ``min_bins`` and one more than the largest
     feature vocabulary (the extra one is the bucket of unseen values)."""
-    largest = max(len(labels[c]) for c in S.CATEGORICAL_FEATURES)
-    return max(min_bins, largest + 1)
+    return max(min_bins, max(sizes[c] for c in S.CATEGORICAL_FEATURES) + 1)
 
 
 class ClickModel:
-    """A fitted or loaded click model."""
-
-    def __init__(self, pipeline: PipelineModel):
-        self.pipeline = pipeline
-
-    @property
-    def indexers(self) -> list[StringIndexerModel]:
-        return [s for s in self.pipeline.stages if isinstance(s, StringIndexerModel)]
+    """A fitted or loaded click model: the vocabulary table and the forest."""
 
-    @property
-    def forest(self):
-        return self.pipeline.stages[-1]
-
-    def vocabulary_sizes(self) -> dict[str, int]:
-        return {m.getInputCols()[0]: len(m.labelsArray[0]) for m in self.indexers}
-
-    def _rename(self, df: DataFrame, base_columns: list[str]) -> DataFrame:
-        """Put each index under its column's name, after the columns that are not indexed."""
-        inputs = V.indexed_inputs(self.indexers)
-        keep = [c for c in base_columns if c not in inputs]
-        tail = [c for c in df.columns
-                if c not in base_columns and not c.startswith(V.INDEX_PREFIX)]
-        return df.select(*keep, *[F.col(V.INDEX_PREFIX + c).alias(c) for c in inputs], *tail)
+    def __init__(self, vocabulary: DataFrame, forest: RandomForestClassificationModel):
+        self.vocabulary = vocabulary
+        self.forest = forest
+        self.sizes = V.vocabulary_sizes(vocabulary)
 
     def prepare(self, cleaned: DataFrame) -> DataFrame:
         """Index with the saved vocabularies and add ``features``; indices move to the end."""
-        stages = [s for s in self.pipeline.stages
-                  if isinstance(s, (StringIndexerModel, VectorAssembler))]
-        staged = PipelineModel(stages=stages).transform(cleaned)
-        return self._rename(staged, cleaned.columns)
+        return assemble_features(V.apply_vocabulary(cleaned, self.vocabulary, self.sizes))
 
     def score(self, cleaned: DataFrame) -> DataFrame:
         """Prepare and apply the forest.
@@ -111,50 +75,44 @@ class ClickModel:
         ``probability`` as a double and ``prediction`` (1.0 when the probability exceeds
         one half). A model trained on one class only scores every row 0.
         """
-        out = self.pipeline.transform(cleaned)
+        out = self.forest.transform(self.prepare(cleaned))
         arr = vector_to_array(F.col(PROBABILITY))
         # Evaluated once per row, so a filter on the probability does not run the
         # forest again for each reference to it.
         out = once_per_row(out, F.when(F.size(arr) > 1, arr[1]).otherwise(F.lit(0.0))
                            .alias("_scored_probability"),
                            F.col(PREDICTION).alias("_scored_prediction"))
-        out = out.drop("rawPrediction", PROBABILITY, PREDICTION).withColumnsRenamed(
+        return out.drop(*MODEL_OUTPUTS).withColumnsRenamed(
             {"_scored_probability": PROBABILITY, "_scored_prediction": PREDICTION})
-        return self._rename(out, cleaned.columns)
 
 
-def fit_click_model(cleaned_train: DataFrame, settings: ForestSettings = ForestSettings(),
-                    cache_input: bool = True) -> ClickModel:
+def in_fixed_order(indexed: DataFrame) -> DataFrame:
+    """The label and features of ``indexed``, placed by hash and sorted.
+
+    The forest draws its samples by partition and position. This way the same rows give
+    the same forest on any number of cores and file splits, and again when a lost
+    executor's part is computed anew.
+    """
+    used = [S.LABEL, *S.FEATURE_COLUMNS]
+    partitions = int(indexed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (indexed.select(S.IMPID, S.USER, S.TIMESTAMP, *used)
+            .repartition(partitions, S.IMPID, S.USER, S.TIMESTAMP)
+            .select(*used).sortWithinPartitions(*used))
+
+
+def fit_click_model(cleaned_train: DataFrame, settings: ForestSettings = ForestSettings()) -> ClickModel:
     """Learn vocabularies and a random forest from cleaned training rows.
 
-    The rows are persisted while the vocabularies are counted and the forest is fitted,
-    so the source is read once; if an executor is lost, its blocks are recomputed
-    from the source. Callers that fit several models on filters of one persisted
-    table pass ``cache_input=False``, so each fit reads that table instead of
-    keeping another copy.
+    The rows are read twice: to count the vocabularies, and to index the five category
+    features that the forest uses.
     """
-    if cache_input:
-        rows = spread_over_cores(cleaned_train).persist(StorageLevel.MEMORY_AND_DISK)
-    else:
-        rows = cleaned_train
-    try:
-        # The value counts are kept only until the labels reach the driver.
-        counts = V.value_counts(rows, S.CATEGORY_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            labels = V.collect_labels(V.rank_counts(counts), S.CATEGORY_COLUMNS)
-        finally:
-            counts.unpersist()
-        indexers = V.indexers_from_labels(labels, S.CATEGORY_COLUMNS)
-        assembler = feature_assembler()
-        forest = RandomForestClassifier(
-            featuresCol=FEATURES, labelCol=S.LABEL,
-            numTrees=settings.num_trees, maxDepth=settings.max_depth,
-            impurity=settings.impurity, featureSubsetStrategy=settings.feature_subset,
-            bootstrap=settings.bootstrap, seed=settings.seed,
-            maxBins=bin_count(labels, settings.min_bins))
-        prepared = PipelineModel(stages=[*indexers, assembler]).transform(rows)
-        fitted = forest.fit(prepared)
-    finally:
-        if cache_input:
-            rows.unpersist()
-    return ClickModel(PipelineModel(stages=[*indexers, assembler, fitted]))
+    vocabulary = V.stored_vocabulary(cleaned_train)
+    sizes = V.vocabulary_sizes(vocabulary)
+    indexed = V.apply_vocabulary(cleaned_train, vocabulary, sizes, S.CATEGORICAL_FEATURES)
+    forest = RandomForestClassifier(
+        featuresCol=FEATURES, labelCol=S.LABEL,
+        numTrees=settings.num_trees, maxDepth=settings.max_depth,
+        impurity=settings.impurity, featureSubsetStrategy=settings.feature_subset,
+        bootstrap=settings.bootstrap, seed=settings.seed,
+        maxBins=bin_count(sizes, settings.min_bins))
+    return ClickModel(vocabulary, forest.fit(assemble_features(in_fixed_order(indexed))))

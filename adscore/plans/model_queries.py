@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +24,11 @@ from adscore.operators import evaluation as E
 from adscore.operators.features import FEATURES, fold_of, test_part
 from adscore.operators.identity import ROW_ID, attach_by_row_id, with_row_id
 from adscore.plans import jobs
-from adscore.operators.partitions import spread_over_cores
 from adscore.plans.model import (PREDICTION, PROBABILITY, ClickModel, ForestSettings,
                                  clean_scoring_rows, clean_training_rows, fit_click_model)
 from adscore.sources import csv as csv_io
 from adscore.sources import model_store
-from adscore.sources.storage import application_path, read_table, scratch_path
+from adscore.sources.storage import application_path, read_table, scratch_path, stored
 
 
 def _impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +108,7 @@ def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores from a freshly trained model in memory and after a save and load."""
     model, _ = jobs.train_job(spark, _impressions(spark, tables_dir), None)
     location = scratch_path(spark, "round-trip-model")
-    model_store.save_model(spark, model.pipeline, location)
+    model_store.save_model(spark, model.vocabulary, model.forest, location)
     loaded = jobs.load_click_model(spark, location, cached=False)
 
     cleaned = clean_scoring_rows(_requests(spark, tables_dir))
@@ -242,13 +240,11 @@ def run_concurrently(tasks, workers: int = CONCURRENT_FITS) -> list:
 def cross_validated_auc(spark: SparkSession, tables_dir: str, folds: int = 3,
                         workers: int = CONCURRENT_FITS) -> DataFrame:
     """Three-fold cross-validation by impression id: rows, clicks and auc per fold."""
-    cleaned = (spread_over_cores(clean_training_rows(_impressions(spark, tables_dir)))
-               .withColumn("fold", fold_of(folds=folds))
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    cleaned = stored(clean_training_rows(_impressions(spark, tables_dir))
+                     .withColumn("fold", fold_of(folds=folds)), "folds")
 
     def fit_fold(f: int):
-        return lambda: fit_click_model(cleaned.where(F.col("fold") != f).drop("fold"),
-                                       cache_input=False)
+        return lambda: fit_click_model(cleaned.where(F.col("fold") != f).drop("fold"))
 
     models = run_concurrently([fit_fold(f) for f in range(folds)], workers)
     parts = [m.score(cleaned.where(F.col("fold") == f)).select("fold", S.LABEL, PROBABILITY)
@@ -272,10 +268,9 @@ def daily_retrain_backtest(spark: SparkSession, tables_dir: str,
     The per-day fits are independent and run from ``workers`` driver threads at once.
     A day with no earlier rows scores every row 0.
     """
-    rows = (spread_over_cores(clean_training_rows(_impressions(spark, tables_dir)))
-            .where(F.col(S.TIMESTAMP).isNotNull())
-            .withColumn("day", C.utc_day(C.event_seconds(S.TIMESTAMP)))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    rows = stored(clean_training_rows(_impressions(spark, tables_dir))
+                  .where(F.col(S.TIMESTAMP).isNotNull())
+                  .withColumn("day", C.utc_day(C.event_seconds(S.TIMESTAMP))), "backtest-rows")
     days = [r["day"] for r in rows.where(F.col("day").between(first_day, last_day))
             .select("day").distinct().orderBy("day").collect()]
     if not days:
@@ -283,8 +278,7 @@ def daily_retrain_backtest(spark: SparkSession, tables_dir: str,
     first_seen = rows.agg(F.min("day")).first()[0]
 
     def fit_before(day):
-        return lambda: fit_click_model(rows.where(F.col("day") < F.lit(day)).drop("day"),
-                                       cache_input=False)
+        return lambda: fit_click_model(rows.where(F.col("day") < F.lit(day)).drop("day"))
 
     trained = [d for d in days if d > first_seen]
     models = dict(zip(trained, run_concurrently([fit_before(d) for d in trained], workers)))
@@ -314,12 +308,10 @@ def attach_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions stored apart by row id, joined back onto their requests."""
     model = shared_model(spark, tables_dir)
     identified = with_row_id(_requests(spark, tables_dir))
-    stored_path = scratch_path(spark, "stored-predictions")
-    (model.score(clean_scoring_rows(identified))
-     .select(ROW_ID, C.prediction_to_bool(PREDICTION).alias(jobs.LABEL_OUT))
-     .write.parquet(stored_path))
-    stored = spark.read.parquet(stored_path)
-    return attach_by_row_id(stored, identified).select(
+    predictions = stored(model.score(clean_scoring_rows(identified))
+                         .select(ROW_ID, C.prediction_to_bool(PREDICTION).alias(jobs.LABEL_OUT)),
+                         "stored-predictions")
+    return attach_by_row_id(predictions, identified).select(
         jobs.LABEL_OUT, ROW_ID, *S.REQUEST_COLUMNS)
 
 
@@ -383,23 +375,17 @@ def model_save(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the trained model to a new location; return its stored vocabulary table
     (read back from storage) with one row per indexed value."""
     location = scratch_path(spark, "saved-model")
-    model_store.save_model(spark, shared_model(spark, tables_dir).pipeline, location)
+    model = shared_model(spark, tables_dir)
+    model_store.save_model(spark, model.vocabulary, model.forest, location)
     return spark.read.parquet(f"{model_store.committed_model_path(spark, location)}/vocabulary")
 
 
 def model_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the saved model from storage and describe its stages in order."""
+    """Load the saved model from storage and describe its parts in order."""
     shared_model(spark, tables_dir)
-    pipeline = model_store.load_model(spark, shared_model_location(spark, tables_dir),
-                                      cached=False)
-    rows = []
-    for i, stage in enumerate(pipeline.stages):
-        kind = type(stage).__name__
-        if kind == "StringIndexerModel":
-            detail = f"{stage.getInputCols()[0]}: {len(stage.labelsArray[0])} values"
-        elif kind == "VectorAssembler":
-            detail = ", ".join(stage.getInputCols())
-        else:
-            detail = f"{stage.getNumTrees} trees, {stage.numFeatures} features"
-        rows.append((i, kind, detail))
-    return spark.createDataFrame(rows, "stage int, kind string, detail string")
+    model = jobs.load_click_model(spark, shared_model_location(spark, tables_dir), cached=False)
+    parts = [("vocabulary", f"{c}: {n} values") for c, n in model.sizes.items()]
+    parts.append(("features", ", ".join(S.FEATURE_COLUMNS)))
+    parts.append(("forest", f"{model.forest.getNumTrees} trees, {model.forest.numFeatures} features"))
+    return spark.createDataFrame([(i, *part) for i, part in enumerate(parts)],
+                                 "stage int, kind string, detail string")

@@ -8,7 +8,6 @@ compare each query with its SQL.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +18,7 @@ from adscore.operators import cleaning
 from adscore.operators import vocabulary as V
 from adscore.operators import features as FE
 from adscore.operators.features import FEATURES, train_part, with_split
-from adscore.plans.model import (ClickModel, clean_scoring_rows, clean_training_rows,
-                                 feature_assembler)
+from adscore.plans.model import clean_scoring_rows, clean_training_rows
 from adscore.sources.storage import read_table
 
 # ---------------------------------------------------------------------------
@@ -307,13 +305,10 @@ def training_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bid requests to model-ready rows with the training vocabularies (never relearned)."""
-    vocab = training_vocabulary(spark, tables_dir)
-    labels = V.collect_labels(vocab, S.CATEGORY_COLUMNS)
-    indexers = V.indexers_from_labels(labels, S.CATEGORY_COLUMNS)
-    model = ClickModel(PipelineModel(stages=[*indexers, feature_assembler()]))
+    vocab = V.stored_vocabulary(train_part(clean_training_rows(_impressions(spark, tables_dir))))
     df = cleaning.drop_impression_id(clean_scoring_rows(_requests(spark, tables_dir)))
-    prepared = model.prepare(df).withColumn(FEATURES, vector_to_array(F.col(FEATURES)))
-    return prepared.select(S.BIDFLOOR, S.SIZE, S.TIMESTAMP, S.USER, *S.CATEGORY_COLUMNS, FEATURES)
+    indexed = V.apply_vocabulary(df, vocab, V.vocabulary_sizes(vocab))
+    return assemble_features_array(indexed).select(S.BIDFLOOR, S.SIZE, S.TIMESTAMP, S.USER, *S.CATEGORY_COLUMNS, FEATURES)
 
 
 _SAVED_INDEX_JOINS = " ".join(

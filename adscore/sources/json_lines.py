@@ -8,7 +8,8 @@ pass, however their files are split.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,16 +18,18 @@ from adscore import schema as S
 from adscore.functions import columns as C
 from adscore.functions import json as J
 from adscore.operators.once import once_per_row
-from adscore.operators.partitions import spread_over_cores
+from adscore.sources.storage import stored
 
 LINE = "line"
 LINE_ID = "line_id"
 SOURCE_FILE = "source_file"
 STATUS = "status"
+#: The fields of a record that its place in time needs.
+TIMED_SCHEMA = T.StructType([f for f in S.IMPRESSION_SCHEMA if f.name in (S.IMPID, S.TIMESTAMP)])
 
 
 def _parsed(lines: DataFrame, line: str = LINE) -> DataFrame:
-    return once_per_row(spread_over_cores(lines), J.parse(F.col(line)).alias("_v"))
+    return once_per_row(lines, J.parse(F.col(line)).alias("_v"))
 
 
 def _with_fields(df: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
@@ -174,12 +177,11 @@ def field_type_drift(lines: DataFrame,
     entries = F.concat(F.array(F.struct(F.lit(None).cast("string").alias("key"),
                                         F.lit(None).cast("variant").alias("value"))),
                        F.map_entries(as_map))
-    counted = (df.select(F.explode(entries).alias("_e"))
+    counted = stored(df.select(F.explode(entries).alias("_e"))
                .groupBy(F.col("_e.key").alias("field"),
                         F.when(F.col("_e.key").isNotNull(), J.kind("_e.value"))
                         .alias("kind"))
-               .agg(F.count(F.lit(1)).alias("lines"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
+               .agg(F.count(F.lit(1)).alias("lines")), "field-kinds")
     present = counted.where(F.col("field").isNotNull())
     object_lines = counted.where(F.col("field").isNull()).agg(F.sum("lines")).first()[0] or 0
     having = present.where(F.col("field").isin(*known_fields)).groupBy("field").agg(
@@ -225,7 +227,7 @@ def _merge_type(path: tuple, kinds: dict, children: dict) -> str:
     return "string"
 
 
-def infer_schema(lines: DataFrame, max_depth: int = 64) -> DataFrame:
+def infer_schema(lines: DataFrame) -> DataFrame:
     """(field, spark_type, lines): one merged type per top-level field of the object lines.
 
     Kinds are counted per nested path (array elements, object members) in a
@@ -239,7 +241,7 @@ def infer_schema(lines: DataFrame, max_depth: int = 64) -> DataFrame:
     kinds: dict = {}
     children: dict = {}
     line_counts: dict = {}
-    for depth in range(max_depth):
+    for depth in count():
         summary = level.groupBy("path").agg(
             F.collect_set(J.kind("value")).alias("kinds"),
             F.count(F.lit(1)).alias("n")).collect()
@@ -278,14 +280,14 @@ def feed_quality_by_file(lines: DataFrame, schema: T.StructType) -> DataFrame:
     file. Only aggregations are used, each with map-side partial aggregation, so a
     text repeated millions of times does not overload one task.
     """
-    checked = _checked(lines, schema, [SOURCE_FILE, LINE_ID, LINE]).select(
-        SOURCE_FILE, LINE_ID, LINE, C.is_blank(F.col(LINE)).alias("_blank"), "_valid")
+    checked = _checked(lines, schema, [SOURCE_FILE, LINE]).select(
+        SOURCE_FILE, C.is_blank(F.col(LINE)).alias("_blank"), "_valid")
     per_file = checked.groupBy(SOURCE_FILE).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("_blank").alias("blank"),
         F.count_if(~F.col("_blank") & ~F.col("_valid")).alias("invalid"),
         F.count_if(~F.col("_blank")).alias("_non_blank"))
-    firsts = (checked.where(~F.col("_blank")).groupBy(LINE)
+    firsts = (lines.where(~C.is_blank(F.col(LINE))).groupBy(LINE)
               .agg(F.min_by(SOURCE_FILE, LINE_ID).alias(SOURCE_FILE))
               .groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("_firsts")))
     return per_file.join(firsts, SOURCE_FILE, "left").select(
@@ -324,11 +326,11 @@ def late_records(lines: DataFrame, tolerance_seconds: int = 3600,
     spark = lines.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     splits = quantile_splits(lines.select(F.col(LINE_ID).cast("double").alias("_id")), "_id", n)
-    recs = (records(lines, S.IMPRESSION_SCHEMA, keep=[LINE_ID])
+    recs = (records(lines, TIMED_SCHEMA, keep=[LINE_ID])
             .where(F.col(S.TIMESTAMP).isNotNull())
             .select(LINE_ID, S.IMPID, C.event_seconds(S.TIMESTAMP).alias("event_time"),
                     F.col(LINE_ID).cast("double").alias("_id")))
-    recs = with_range(recs, "_id", splits, "_range").persist(StorageLevel.MEMORY_AND_DISK)
+    recs = stored(with_range(recs, "_id", splits, "_range"), "record-times")
     range_max = sorted((r["_range"], r["_range_max"]) for r in recs.groupBy("_range").agg(
         F.max("event_time").alias("_range_max")).collect())
     prefix, latest = [], None

@@ -2,14 +2,11 @@
 
 A model location is a folder. Each save writes the complete model into a new
 sub-folder, and only then appends a commit record naming it to
-``<location>/_commits``. Inside, ``vocabulary`` is one Parquet table of every
-indexer's labels (column, value, index), and ``stages`` the remaining stages (feature
-assembler and forest) as a ``PipelineModel``; loading rebuilds the same stock
-pipeline. One table for all vocabularies costs one write instead of one per
-indexer. A model is therefore
-either committed and complete, or invisible: a save interrupted half way leaves no
-commit, and the next run simply trains again. Commit records are ordinary Spark
-writes, so the scheme works on any file system Spark can write to.
+``<location>/_commits``. Inside, ``vocabulary`` is the Parquet table of the indices
+(column, value, rows, index), a folder per column, and ``forest`` the random forest. A
+model is therefore either committed and complete, or invisible: a save interrupted half
+way leaves no commit, and the next run simply trains again. Commit records are ordinary
+Spark writes, so the scheme works on any file system Spark can write to.
 """
 
 from __future__ import annotations
@@ -18,16 +15,20 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import SparkSession
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 
-# Committed models never change, so a model read once in this process is kept by
-# (application, path) and not read again.
-_CACHE: dict[tuple[str, str], PipelineModel] = {}
+VOCABULARY_SCHEMA = "column string, value string, rows long, index double"
+
+#: What a location holds: the vocabulary table and the forest.
+Parts = tuple[DataFrame, RandomForestClassificationModel]
+
+# Committed models never change, so a forest read once in this process is kept by
+# (application, path) and not read again. Vocabularies are tables, read at each use.
+_CACHE: dict[tuple[str, str], Parts] = {}
 
 
 def _key(spark: SparkSession, path: str) -> tuple[str, str]:
@@ -71,8 +72,9 @@ def free_location(spark: SparkSession, preferred: str, fallback: str) -> str:
     return fallback if has_model(spark, preferred) else preferred
 
 
-def save_model(spark: SparkSession, model: PipelineModel, location: str) -> str:
-    """Save ``model`` at ``location``; raise :class:`ModelExists` if one is committed there.
+def save_model(spark: SparkSession, vocabulary: DataFrame, forest: RandomForestClassificationModel,
+               location: str) -> str:
+    """Save a model at ``location``; raise :class:`ModelExists` if one is committed there.
 
     Of two savers at once, the one whose commit record is older wins, and the other one
     raises.
@@ -81,7 +83,8 @@ def save_model(spark: SparkSession, model: PipelineModel, location: str) -> str:
     if has_model(spark, location):
         raise ModelExists(f"a model is already saved at {location}")
     name = f"model-{uuid.uuid4().hex}"
-    _write(spark, model, f"{location}/{name}")
+    vocabulary.write.partitionBy("column").parquet(f"{location}/{name}/vocabulary")
+    forest.save(f"{location}/{name}/forest")
     record = spark.createDataFrame([(name, time.time())], "model string, saved_at double")
     record.coalesce(1).write.mode("append").json(f"{location}/{COMMITS}")
     if committed_model_path(spark, location) != f"{location}/{name}":
@@ -89,7 +92,7 @@ def save_model(spark: SparkSession, model: PipelineModel, location: str) -> str:
     return f"{location}/{name}"
 
 
-def load_model(spark: SparkSession, location: str, cached: bool = True) -> PipelineModel:
+def load_model(spark: SparkSession, location: str, cached: bool = True) -> Parts:
     """Load the committed model at ``location``; raise :class:`ModelNotFound` if none.
 
     With ``cached=False`` the model is read from storage even if this process has it.
@@ -105,31 +108,6 @@ def load_model(spark: SparkSession, location: str, cached: bool = True) -> Pipel
     return _CACHE[key]
 
 
-VOCABULARY_SCHEMA = ("position int, input string, output string, handle_invalid string, "
-                     "value string, index int")
-
-
-def _write(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    indexers = [s for s in model.stages if isinstance(s, StringIndexerModel)]
-    rest = [s for s in model.stages if not isinstance(s, StringIndexerModel)]
-    rows = [(pos, m.getInputCols()[0], m.getOutputCols()[0], m.getHandleInvalid(), value, i)
-            for pos, m in enumerate(indexers) for i, value in enumerate(m.labelsArray[0])]
-    spark.createDataFrame(rows, VOCABULARY_SCHEMA).write.parquet(f"{path}/vocabulary")
-    PipelineModel(stages=rest).write().save(f"{path}/stages")
-
-
-def _read(spark: SparkSession, path: str) -> PipelineModel:
-    rows = spark.read.parquet(f"{path}/vocabulary").collect()
-    specs: dict[int, tuple] = {}
-    labels: dict[int, dict[int, str]] = {}
-    for r in rows:
-        specs[r["position"]] = (r["input"], r["output"], r["handle_invalid"])
-        labels.setdefault(r["position"], {})[r["index"]] = r["value"]
-    indexers = []
-    for pos in sorted(specs):
-        inp, out, handle = specs[pos]
-        ordered = [labels[pos][i] for i in range(len(labels[pos]))]
-        indexers.append(StringIndexerModel.from_arrays_of_labels(
-            [ordered], inputCols=[inp], outputCols=[out], handleInvalid=handle))
-    rest = PipelineModel.load(f"{path}/stages").stages
-    return PipelineModel(stages=[*indexers, *rest])
+def _read(spark: SparkSession, path: str) -> Parts:
+    return (spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary"),
+            RandomForestClassificationModel.load(f"{path}/forest"))

@@ -73,6 +73,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/adscore/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint root and read it back.
+
+    Later steps neither compute it again nor depend on the executors that made it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.partitionBy(*partition_by or []).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def application_path(spark: SparkSession, name: str, key: str) -> str:
     """A folder path that is stable within one Spark application for ``key``.
 

@@ -50,21 +50,21 @@ def test_vocabularies_come_from_training_part_only(spark, tables, trained):
     model, _, _ = trained
     vocab = prep_queries.training_vocabulary(spark, tables)
     sizes = {r["column"]: r["n"] for r in vocab.groupBy("column").agg(F.count("*").alias("n")).collect()}
-    assert model.vocabulary_sizes() == sizes
+    assert model.sizes == sizes
 
 
 def test_model_refuses_overwrite_and_survives(spark, trained):
     model, _, location = trained
     before = model_store.committed_model_path(spark, location)
     with pytest.raises(model_store.ModelExists):
-        model_store.save_model(spark, model.pipeline, location)
+        model_store.save_model(spark, model.vocabulary, model.forest, location)
     assert model_store.committed_model_path(spark, location) == before
 
 
 def test_loaded_model_scores_identically(spark, tables, trained):
     model, _, location = trained
-    reloaded = ClickModel(model_store.load_model(spark, location, cached=False))
-    assert reloaded.pipeline is not model.pipeline
+    reloaded = ClickModel(*model_store.load_model(spark, location, cached=False))
+    assert reloaded.forest is not model.forest
     requests = clean_scoring_rows(read_table(spark, tables, "bid_requests"))
     a = model.score(requests).select(S.IMPID, "probability", "prediction").collect()
     b = reloaded.score(requests).select(S.IMPID, "probability", "prediction").collect()
@@ -91,16 +91,16 @@ def test_unseen_values_get_vocabulary_size(spark, tables, trained):
     row.update(impid="x", exchange="no-such-exchange", media="no-such-media")
     df = spark.createDataFrame([tuple(row[c] for c in S.REQUEST_COLUMNS)], S.REQUEST_SCHEMA)
     out = model.score(clean_scoring_rows(df)).collect()[0]
-    sizes = model.vocabulary_sizes()
+    sizes = model.sizes
     assert out[S.EXCHANGE] == float(sizes[S.EXCHANGE])
     assert out[S.MEDIA] == float(sizes[S.MEDIA])
 
 
-def test_scoring_plan_has_no_shuffle_and_no_python(spark, tables, trained):
+def test_small_vocabularies_need_no_shuffle_and_no_python(spark, tables, trained):
     model, _, _ = trained
     plan = jobs.score_rows(model, read_table(spark, tables, "bid_requests"))._jdf \
         .queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
+    assert "Exchange" not in plan.replace("BroadcastExchange", "")
     assert "EvalPython" not in plan
 
 
@@ -148,7 +148,7 @@ def test_many_categories_train(spark):
         rows.append(tuple(row[c] for c in S.IMPRESSION_COLUMNS))
     df = spark.createDataFrame(rows, S.IMPRESSION_SCHEMA)
     model = fit_click_model(clean_training_rows(df), ForestSettings(num_trees=3))
-    assert model.vocabulary_sizes()[S.MEDIA] == 40
+    assert model.sizes[S.MEDIA] == 40
     assert model.forest.getOrDefault("maxBins") == 41
 
 
