@@ -12,13 +12,19 @@ from adscore import schema as S
 from adscore.plans import jobs
 from adscore.sources import json_lines as JL
 from adscore.sources import model_store
-from adscore.sources.storage import application_path, read_table, scratch_path
+from adscore.sources.storage import application_path, read_table, scratch_path, stored
 
 
 def _impression_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "impression_lines")
 
 
+def _impression_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training feed as a typed table: training reads it several times, and each
+    line is parsed once."""
+    return stored(JL.json_scan(_impression_lines(spark, tables_dir)), "impression-records")
+
+
 def _request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "request_lines")
 
@@ -86,7 +92,7 @@ def json_model_location(spark: SparkSession, tables_dir: str) -> str:
 def train_job_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train from the raw JSON training feed (fixed schema) and save the model; the first
     one trained for these tables in an application is the one score_job_json uses."""
-    records = JL.json_scan(_impression_lines(spark, tables_dir))
+    records = _impression_records(spark, tables_dir)
     location = model_store.free_location(spark, json_model_location(spark, tables_dir),
                                          scratch_path(spark, "json-train-model"))
     _, scored = jobs.train_job(spark, records, location)
@@ -98,7 +104,7 @@ def json_model_ready(spark: SparkSession, tables_dir: str) -> str:
     location = json_model_location(spark, tables_dir)
     if not model_store.has_model(spark, location):
         try:
-            jobs.train_job(spark, JL.json_scan(_impression_lines(spark, tables_dir)), location)
+            jobs.train_job(spark, _impression_records(spark, tables_dir), location)
         except model_store.ModelExists:
             pass
     return location
