@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -138,6 +139,16 @@ def test_score_job_without_model_fails(spark, tables, scratch):
                        os.path.join(scratch, "out"))
 
 
+def test_model_without_its_files_does_not_score(spark, scratch):
+    tables = data_dir("sf0.001")
+    location = os.path.join(scratch, "model")
+    requests = read_table(spark, tables, "bid_requests")
+    jobs.train_job(spark, read_table(spark, tables, "impressions"), location, ForestSettings(num_trees=2))
+    shutil.rmtree(model_store.committed_model_path(spark, location).removeprefix("file:"))
+    with pytest.raises(Exception, match="(?i)not exist|not_exist|not_found"):
+        jobs.score_job(spark, location, requests, os.path.join(scratch, "out"))
+
+
 def test_many_categories_train(spark):
     # made-up rows: 40 distinct media values, more than the default 32 bins
     rows = []
