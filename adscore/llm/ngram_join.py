@@ -4,8 +4,11 @@ Two documents link when their sets of distinct shingles overlap by at least a gi
 share. Candidates come from prefixes of the sets in one common order, rare shingles
 first: linked sets must share shingles within their prefixes. A rare shingle is
 indexed alone. Shingles of frequent classes would bring many unrelated documents
-together, so the prefix is made one longer, which guarantees two shared shingles, and
-frequent ones are indexed only as pairs. Of the candidates, those go whose parity
+together, so they are indexed only as pairs. All pairs of a long text would be too
+many: its frequent shingles are dealt into hash groups, and the prefix is extended until
+linked sets share more of them than there are groups. Two of these then lie in one group,
+so pairs within groups suffice, and their number stays in proportion to the text.
+Of the candidates, those go whose parity
 bitmaps differ in more bits than linked sets can have different shingles; the others
 are verified on the full sets. So the links are exactly those of a comparison of all
 documents.
@@ -54,18 +57,33 @@ def class_counts(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def prefix_keys(found: np.ndarray, counts: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """The index keys of one shingle set: a rare shingle of the prefix is a key, and so
-    is each pair of frequent ones."""
+    """The index keys of one shingle set: each rare shingle of the prefix is a key, and so
+    is each pair of frequent ones of the extended prefix that lie in one hash group.
+
+    Rare shingles come first in the order, so if linked sets share any, they share one
+    within the plain prefix. The number of groups is a power of two that follows from the
+    set's size. For linked sets it differs by a factor of two at most, so each set uses
+    half its number: groups then hold all pairs that the other set may look for.
+    """
     n = len(found)
     if n < 2:
         return found[:0]  # links only to equal sets
     classes = _classes(found)
-    length = min(n, n - (percent * n + 99) // 100 + 2)
-    order = np.lexsort((found, counts[classes]))[:length]
+    spare = (100 - percent) * n // 100
+    groups = 1 << max(spare.bit_length() - 1, 0)
+    order = np.lexsort((found, counts[classes]))[:spare + groups + 1]
     often = frequent[classes[order]]
-    common = np.sort(found[order[often]])
-    i, j = np.triu_indices(len(common), 1)
-    return np.concatenate([found[order[~often]], mix(common[i] * np.uint64(3) + common[j])])
+    common = found[order[often]]
+    group = common & np.uint64(max(groups // 2, 1) - 1)
+    sort = np.lexsort((common, group))
+    common, group = common[sort], group[sort]
+    keys = [found[order[:spare + 1][~often[:spare + 1]]]]
+    for step in range(1, len(common)):
+        together = group[step:] == group[:-step]
+        if not together.any():
+            break
+        keys.append(mix(common[:-step][together] * np.uint64(3) + common[step:][together]))
+    return np.concatenate(keys)
 
 
 def parity_bitmap(found: np.ndarray) -> np.ndarray:
@@ -91,14 +109,16 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
                     size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union.
 
-    Words are separated by ASCII white space and A-Z count as a-z. A text with fewer
-    than ``size`` words has its whole word sequence as its only shingle. Returns one
+    ``percent`` must be above 50. Words are separated by ASCII white space and A-Z count
+    as a-z. A text with fewer than ``size`` words has its whole word sequence as its only shingle. Returns one
     row per input row: ``id_column``, n_shingles, and component_id, the smallest id
     reachable by links. A null, empty or blank text has no shingles and links with
     nothing. Rows that repeat an id count as one document with several texts; rows
     with a null id link with nothing and have a null component. Other columns are
     ignored.
     """
+    if percent <= 50:
+        raise ValueError("percent must be above 50")
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     counts = class_counts(texts, size)
     frequent = counts > 1.5 * counts.mean() + 50

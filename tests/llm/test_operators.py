@@ -43,6 +43,23 @@ def test_ngram_join_equals_comparison_of_all_pairs(frame):
     assert found == {i: (len(sets[i]), group[i]) for i in texts}
 
 
+def test_linked_sets_share_a_key():
+    make = np.random.default_rng(5)
+    counts = make.integers(1, 100, ngram_join.CLASSES)
+    for share in (0.0, 0.5, 0.9, 1.0):  # of frequent classes
+        frequent = counts > 100 * (1 - share)
+        for _ in range(400):
+            percent, n = int(make.choice([51, 80, 85, 95])), int(make.integers(2, 400))
+            a = np.unique(make.integers(0, 1 << 63, n, np.uint64) * np.uint64(2))
+            for gone in range(n):  # the most different set that still links, by loss or by exchange
+                new = make.integers(0, 1 << 63, gone // 2 * int(make.integers(0, 2)), np.uint64)
+                if 100 * (n - gone) < percent * (n + len(new)):
+                    break
+                b = np.unique(np.concatenate([make.permutation(a)[gone:], new]))
+            keys = [ngram_join.prefix_keys(x, counts, frequent, percent) for x in (a, b)]
+            assert np.array_equal(a, b) or len(np.intersect1d(*keys)), (n, len(b), percent, share)
+
+
 def test_ngram_join_takes_odd_and_empty_tables(frame):
     found = ngram_join.near_duplicates(frame(ODD + ODD[:1])).collect()
     assert len(found) == len(ODD) + 1 and all(r[2] == r[0] for r in found)
