@@ -16,6 +16,8 @@ from adscore.sources.storage import scratch_path
 #: A further round of tests against chosen items pays if the last one linked at least
 #: this share of the items that it was about. Only the cost depends on it.
 WORTHWHILE = 0.05
+#: After so many rounds the rest is compared directly. Only the cost depends on it.
+MOST_ROUNDS = 8
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -68,15 +70,16 @@ def linked_groups(keys: DataFrame, sketches: DataFrame, possible: Callable[[Colu
 
     All pairs of a frequent key would grow with the square of its items. Instead each
     item is first tested against one item of its key, which joins most items of a
-    group of copies. Further rounds choose other items while that still pays. What then
-    shares a key but not a component is compared by sketch, and verified where
-    possible, so that no link between two components is missed.
+    group of copies. That one item is then done with for this key. Further rounds choose
+    other items while that still pays. What then shares a key but not a component is
+    compared by sketch, and verified where possible, so that no link between two
+    components is missed.
     """
     spans = stored(keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"),
                                            F.count("*").alias("n")).where("a <> b"), "key-spans")
     large = stored(keys.join(spans.where("n > 2").select("key", "a"), "key"), "large-keys")
     pairs = spans.where("n = 2").select("a", "b").union(large.where("node <> a").select("a", "node"))
-    large = large.select("key", "node")
+    large = large.where("node <> a").select("key", "node")
 
     def tested(pairs: DataFrame) -> DataFrame:
         both = (pairs.distinct().join(sketches.toDF("a", "_of_a"), "a").join(sketches.toDF("b", "_of_b"), "b"))
@@ -84,25 +87,25 @@ def linked_groups(keys: DataFrame, sketches: DataFrame, possible: Callable[[Colu
 
     links = tested(pairs)
     groups = components(links)
-    for turn in range(1, 9):
+    turn, pays = 1, True
+    while True:
         rest = (large.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
         hubs = (rest.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
                                         F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")).alias("hub"))
                 .where("lo <> hi").select("key", "hub.node", "hub.component").toDF("key", "hub", "hub_component"))
         rest = stored(rest.join(hubs, "key"), "open-keys")
-        large = rest.select("key", "node")
-        pairs = rest.where("component <> hub_component").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
         if rest.isEmpty():
             return groups
-        found = tested(pairs)
+        if not pays or turn > MOST_ROUNDS:
+            break
+        large = rest.where("node <> hub").select("key", "node")
+        found = tested(rest.where("component <> hub_component").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
         n = found.count()
         if n:
             links = links.union(found)
             groups = components(links)
-        if n < WORTHWHILE * rest.select("node").distinct().count():
-            break
-    sides = (large.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-             .join(sketches, "node"))
+        turn, pays = turn + 1, n >= WORTHWHILE * rest.select("node").distinct().count()
+    sides = rest.select("key", "node", "component").join(sketches, "node").select("node", "key", "component", "sketch")
     left, right = sides.toDF("a", "key", "of_a", "_of_a"), sides.toDF("b", "key", "of_b", "_of_b")
     apart = (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & possible(F.col("_of_a"), F.col("_of_b"))
     pairs = left.join(right, "key").where(apart).select("a", "b").distinct()
