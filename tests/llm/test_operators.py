@@ -76,6 +76,26 @@ def test_lines_stand_once(frame):
     assert line_dedup.without_repeated_lines(frame([])).count() == 0
 
 
+def test_lines_with_a_fifth_of_their_words_replaced_are_found(frame):
+    texts, make = {}, np.random.default_rng(4)
+    for i in range(80):
+        words = prose(1000 + i, [10, 14, 25, 60][i % 4]).split()
+        texts[i] = " ".join(words)
+        for place in make.choice(len(words), len(words) // 5, replace=False):
+            words[place] = f"new{i}x{place}"
+        texts[100 + i] = " ".join(words)
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(frame(texts)).collect()}
+    assert found == {i: text if i < 100 else "" for i, text in texts.items()}
+
+
+def test_frequent_runs_make_keys_in_pairs_only():
+    words, ends = np.arange(40, dtype=np.uint64) % np.uint64(20), np.array([20, 40])
+    for frequent in (False, True):
+        keys, line = line_dedup.run_keys(words, ends - 20, ends, np.full(line_dedup.CLASSES, frequent))
+        assert np.bincount(line).tolist() == [66 if frequent else 12] * 2
+        assert np.array_equal(keys[line == 0], keys[line == 1])
+
+
 def test_edit_similarity_is_exact():
     def common(a, b):
         table = np.zeros((len(a) + 1, len(b) + 1), int)
