@@ -88,6 +88,13 @@ def test_lines_with_a_fifth_of_their_words_replaced_are_found(frame):
     assert found == {i: text if i < 100 else "" for i, text in texts.items()}
 
 
+def test_short_licence_lines_stand_once(frame):
+    licence = "Licensed under the Apache License, Version 2.0."
+    texts = {1: f"Usage\n{licence}", 2: f"Usage\n{licence}\nAll rights reserved", 3: f"{licence.upper()}\nAll rights reserved.\nNo rights reserved"}
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(frame(texts)).collect()}
+    assert found == {1: texts[1], 2: "Usage\nAll rights reserved", 3: "No rights reserved"}
+
+
 def test_frequent_runs_make_keys_in_pairs_only():
     words, ends = np.arange(40, dtype=np.uint64) % np.uint64(20), np.array([20, 40])
     for frequent in (False, True):
