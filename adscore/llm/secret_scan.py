@@ -3,7 +3,7 @@
 Three plain patterns find assignments, access key ids and hexadecimal keys. Longer
 mixed tokens are candidates too, but most are harmless, so the whole collection
 decides: a candidate that many owners share is a documentation example, and one that a
-single owner has looks live. Candidates are compared by hash; no secret leaves its
+single owner has looks live, however many documents repeat it. Candidates are compared by hash; no secret leaves its
 document.
 """
 
@@ -20,9 +20,8 @@ from adscore.llm.grouping import stored
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "token")
-#: A candidate of so many owners, or of so many repositories, is an example.
+#: A candidate of so many owners is an example.
 EXAMPLE_OWNERS = 3
-EXAMPLE_REPOSITORIES = 20
 
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -59,7 +58,7 @@ def secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str =
     A document counts as a repository of its owner. Returns one row per input row:
     ``id_column``, and found, an array of (kind, start, end, sha256, owners,
     repositories, live) with places in characters. ``live`` is true for candidates
-    that few owners and repositories share. Mixed tokens (kind "token") are listed only if live; the
+    that few owners share. Mixed tokens (kind "token") are listed only if live; the
     other kinds always. Null and empty texts have none. A null owner counts as one
     owner of its own; rows with a null id count as one repository each. Other columns
     are ignored.
@@ -76,7 +75,7 @@ def secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str =
     by_owner = (each.select(F.col("x.sha256").alias("sha256"), "owner", "row").distinct()
                 .groupBy("sha256", "owner").agg(F.count("*").alias("n")))
     spread = by_owner.groupBy("sha256").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
-    live = (F.col("owners") < EXAMPLE_OWNERS) & (F.col("repositories") < EXAMPLE_REPOSITORIES)
+    live = F.col("owners") < EXAMPLE_OWNERS
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     known = (each.select("row", "x.*").join(spread, "sha256").withColumn("live", live).where("live or kind <> 'token'")
              .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", order.alias("order"), "kind", "end", "sha256", "owners", "repositories", "live"))).alias("found")))

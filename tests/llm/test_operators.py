@@ -164,6 +164,14 @@ def test_secrets_by_ownership(frame):
     assert all(rows[i] == [] for i, _ in ODD)
 
 
+def test_a_secret_of_one_owner_stays_live_in_many_documents(frame):
+    token = "Zq81LmX04bTr77KpWv_92sHy"  # made up for this test
+    texts = {3 * i: f"see {token} here" for i in range(25)}
+    rows = secret_scan.secrets(frame(texts)).collect()
+    assert len(rows) == 25
+    assert all([(x.kind, x.owners, x.repositories, x.live) for x in r.found] == [("token", 1, 25, True)] for r in rows)
+
+
 def test_models_learn_and_take_odd_rows(frame, spark):
     bad = lambda i: "\n".join("### " + " $$$ ".join(prose(i + j, 8).upper().split()) for j in range(3))
     texts = [(i, prose(i, 60) + "." if i % 3 else bad(i)) for i in range(200)]
