@@ -2,8 +2,9 @@
 
 A public vocabulary fits ordinary prose: its tokens are several characters long, few
 characters fall back to single bytes, and many different tokens occur. Text that is
-shouted, padded with symbols, garbled or repeated falls outside these bands, which
-depend on the script of the text.
+shouted, padded with symbols, garbled or repeated fits worse than most texts of its
+language, script and length, so the collection itself sets the bands. Wide fixed bands
+by script hold besides, and alone where there are few texts to compare with.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adscore.llm.grouping import stored
 from adscore.llm.word_hashes import batches, byte_codes, shingles
 
 SYMBOLS = b"#*$%&|<>"
@@ -34,7 +36,7 @@ class Band:
     least_entropy: float
 
 
-#: Bands by script; scripts are told apart by their first and last code points.
+#: Fixed bands by script; scripts are told apart by their first and last code points.
 BANDS = {
     "latin": Band(1.6, 8.0, 0.05, 0.5),
     "greek": Band(0.8, 6.0, 0.3, 0.45),
@@ -45,6 +47,14 @@ SCRIPTS = {"greek": (0x370, 0x3FF), "cyrillic": (0x400, 0x52F), "other": (0x530,
 #: Code points from here on, other than general punctuation, count as "other".
 BEYOND = 0x2C00
 
+#: So many texts are needed to learn a band from.
+LEAST_TEXTS = 30
+#: How many interquartile ranges a text may lie outside the quartiles.
+REACH = 1.5
+#: The measures with the least interquartile range to assume, and whether too low and too
+#: high values are bad.
+MEASURES = {"chars_per_token": (0.03, True, True), "byte_share": (0.01, False, True), "token_entropy": (0.02, True, False)}
+
 RESULT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "chars_per_token double, byte_share double, token_entropy double, script string, "
           "base_failed boolean, kept boolean")
@@ -111,15 +121,30 @@ def token_profile(text: str, path: str) -> tuple[float, float, float]:
     return len(text) / len(ids), float(is_byte[ids].mean()), float(-(share * np.log(share)).sum() / most) if most else 1.0
 
 
+def learned_bands(measured: DataFrame, by: list[str], name: str) -> DataFrame:
+    """The columns ``by`` with a column ``name``: the lowest and highest usual value of
+    each measure among the texts that are kept so far, for groups with enough of them."""
+    quartiles = [F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in MEASURES]
+    groups = measured.where("kept").groupBy(*by).agg(F.count("*").alias("n"), *quartiles).where(F.col("n") >= LEAST_TEXTS)
+    bounds = []
+    for m, (least, low, high) in MEASURES.items():
+        reach = REACH * F.greatest(F.col(m)[1] - F.col(m)[0], F.lit(least))
+        bounds += [(F.col(m)[0] - reach if low else F.lit(float("-inf"))).alias(f"{m}_low"),
+                   (F.col(m)[1] + reach if high else F.lit(float("inf"))).alias(f"{m}_high")]
+    return groups.select(*by, F.struct(*bounds).alias(name))
+
+
 def quality_rules(documents: DataFrame, vocabulary_path: str, id_column: str = "doc_id",
-                  text_column: str = "text", bands: dict[str, Band] = BANDS) -> DataFrame:
+                  text_column: str = "text", bands: dict[str, Band] = BANDS, language_column: str = "lang") -> DataFrame:
     """Measure every text and decide whether to keep it.
 
     ``vocabulary_path`` names a SentencePiece model with byte fallback. Returns one row
     per input row with ``id_column`` and the columns of ``RESULT``. ``base_failed``
     marks texts with fewer than 20 words or with over 30 % of their words in repeated
-    runs; ``kept`` texts also lie within the bands of their script. Null, empty and
-    blank texts have no words and fail. Other columns are ignored.
+    runs; ``kept`` texts also lie within the fixed bands of their script and within those
+    learned from texts of their language, script and length, or of any length if few have
+    theirs. Null, empty and blank texts have no words and fail. Without a
+    ``language_column`` all texts count as one language. Other columns are ignored.
     """
     codes = byte_codes(fold_case=False)
 
@@ -144,7 +169,17 @@ def quality_rules(documents: DataFrame, vocabulary_path: str, id_column: str = "
         columns = list(zip(*rows)) or [()] * len(names)
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
-    return documents.select(F.col(id_column), rules(text_column).alias("_rules")).select(id_column, "_rules.*")
+    language = F.coalesce(F.col(language_column).cast("string"), F.lit("")) if language_column in documents.columns else F.lit("")
+    measured = stored(documents.select(F.col(id_column), language.alias("_language"), rules(text_column).alias("_rules"))
+                      .select(id_column, "_language", "_rules.*")
+                      .withColumn("_length", F.floor(F.log2(F.greatest("n_words", F.lit(1))))), "text-measures")
+    group = ["_language", "script"]
+    compared = (measured.join(F.broadcast(learned_bands(measured, [*group, "_length"], "_near")), [*group, "_length"], "left")
+                .join(F.broadcast(learned_bands(measured, group, "_any")), group, "left").withColumn("_band", F.coalesce("_near", "_any")))
+    alone = F.col("_band").isNull()
+    inside = [F.col(m).between(F.col("_band")[f"{m}_low"], F.col("_band")[f"{m}_high"]) for m in MEASURES]
+    return (compared.withColumn("kept", F.col("kept") & (alone | (inside[0] & inside[1] & inside[2])))
+            .select(id_column, *[part.split()[0] for part in RESULT.split(", ")]))
 
 
 def default_vocabulary() -> str:

@@ -142,6 +142,15 @@ def test_base_rules_equal_a_plain_count(frame):
     assert rows[1].kept and not rows[2].kept
 
 
+def test_texts_that_fit_the_vocabulary_badly_are_rejected(frame):
+    texts = {i: prose(i, 100 + i) for i in range(100)}
+    bad = {200: prose(200, 150).upper(), 201: prose(201, 150).replace(" ", "*** "), 202: prose(202, 150).replace("a", "\u00c3\u00a9")}  # spoilt on purpose
+    rows = {r.doc_id: r for r in fertility.quality_rules(frame(texts | bad), fertility.default_vocabulary()).collect()}
+    assert not any(r.base_failed for r in rows.values())
+    assert not any(rows[i].kept for i in bad)
+    assert sum(rows[i].kept for i in texts) >= 95
+
+
 def test_codec_equals_the_library_and_round_trips():
     from tokenizers import Tokenizer
     path = bpe.default_tokenizer()
