@@ -1,8 +1,9 @@
 """Conversations from messages that quote each other.
 
 Mail and forum archives often keep no thread ids, but replies quote what they answer.
-Quoted lines are hashed in a normal form and looked up among the lines that earlier
-messages wrote themselves. The replies then form trees, and each message is returned
+Mail programs wrap quotes anew, so neighbouring lines of one quote level are joined, and
+their sentences are hashed in a normal form and looked up among those that earlier
+messages wrote themselves; so are single lines, for quotes of a part. The replies then form trees, and each message is returned
 with its place in its conversation and without the quotes. All steps are DataFrame
 functions.
 """
@@ -19,22 +20,38 @@ from adscore.llm.grouping import stored
 INTRODUCTION = r"^\s*(On|Am|Le|El)\b.{0,200}\b(wrote|schrieb|a écrit|escribió)\s*:\s*$"
 
 
-def quoted_lines(messages: DataFrame) -> DataFrame:
-    """A row for each line of (id, sent, text) that is not blank: its quote level (0:
-    the author's own), its length, and the hash of its normal form, in small letters
-    with single spaces."""
-    lines = messages.select("id", "sent", F.explode(F.split("text", "\n")).alias("line")).where(~F.col("line").rlike(INTRODUCTION))
-    marks = F.regexp_extract("line", r"^(?:\s*>)*", 0)
-    body = F.lower(F.trim(F.regexp_replace(F.expr("substring(line, length(marks) + 1)"), r"\s+", " ")))
-    return (lines.withColumn("marks", marks).withColumn("body", body).where("body <> ''")
-            .select("id", "sent", F.length(F.regexp_replace("marks", r"[^>]", "")).alias("level"),
-                    F.length("body").alias("chars"), F.xxhash64("body").alias("passage")))
+#: Where a sentence ends.
+SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])\s*"
+
+
+def quoted_passages(messages: DataFrame) -> DataFrame:
+    """A row for each sentence and each line of (id, sent, text) that is not blank: its
+    quote level (0: the author's own), its length, and the hash of its normal form, in
+    small letters without white space. A sentence goes on over line ends until the quote
+    level changes or a blank line comes."""
+    marks = r"^(?:\s*>)*"
+    lines = F.transform(F.filter(F.split("text", "\n"), lambda line: ~line.rlike(INTRODUCTION)), lambda line: F.struct(
+        F.length(F.regexp_replace(F.regexp_extract(line, marks, 0), r"[^>]", "")).alias("level"),
+        F.lower(F.trim(F.regexp_replace(F.regexp_replace(line, marks, ""), r"[\s\x01\x02]+", " "))).alias("body")))
+    rows = messages.select("id", "sent", lines.alias("lines"))
+    # Each line after the one before it: "\x01" starts a passage, "\x02" ends its level.
+    before = F.concat(F.array(F.struct(F.lit(-1).alias("level"), F.lit("").alias("body"))), F.col("lines"))
+    joined = F.zip_with("lines", before, lambda line, last: F.when(line["body"] == "", "").when(
+        (last["level"] == line["level"]) & (last["body"] != ""), F.concat(F.lit("\n"), line["body"])).otherwise(
+        F.concat(F.lit("\x01"), line["level"].cast("string"), F.lit("\x02"), line["body"])))
+    passages = rows.select("id", "sent", F.explode(F.split(F.array_join(joined, ""), "\x01")).alias("passage")).where("passage <> ''")
+    passages = passages.select("id", "sent", F.substring_index("passage", "\x02", 1).cast("int").alias("level"),
+                               F.substring_index("passage", "\x02", -1).alias("body"))
+    units = F.array_distinct(F.concat(F.split("body", "\n"), F.split(F.translate("body", "\n", " "), SENTENCE_END)))
+    return (passages.select("id", "sent", "level", F.explode(units).alias("unit"))
+            .withColumn("unit", F.regexp_replace("unit", r"\s+", "")).where("unit <> ''")
+            .select("id", "sent", "level", F.length("unit").alias("chars"), F.xxhash64("unit").alias("passage")))
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
     """(id, reply_to): for each message that quotes an earlier one, the message that it
     answers. The least nested quote with a known origin decides, then the longer one."""
-    lines = quoted_lines(messages).withColumn("origin", F.when(F.col("level") == 0, F.col("id")))
+    lines = quoted_passages(messages).withColumn("origin", F.when(F.col("level") == 0, F.col("id")))
     lines = lines.withColumn("own", F.col("level") == 0)
     found = latest_before(lines, "passage", "sent", ["id", "own"], "origin", "source").where("level > 0 and source is not null")
     votes = found.groupBy("id", "level", "source").agg(F.sum("chars").alias("chars"))

@@ -208,6 +208,16 @@ def test_conversations_from_quotes(spark):
     assert (found[2].text, found[3].text) == ("Good, thanks.", "Glad.") and len(found) == 7
 
 
+def test_wrapped_quotes_find_their_source(spark):
+    # made-up messages; the replies quote with other line ends
+    rows = [(1, 10, "Dear all,\n\nthe meeting on Friday moves to the large\nroom upstairs. Please bring your notes."),
+            (2, 20, "Fine.\n\n> the meeting on Friday\n> moves to the large room\n> upstairs. Please bring\n> your notes."),
+            (3, 30, "Why?\n> Fine.\n>> the meeting on Friday moves\n>> to the large room upstairs."),
+            (4, 40, "Which ones?\n> Please\n> bring your notes."), (5, 50, "今日は会議が\nあります。"), (6, 60, "はい\n> 今日は会\n> 議があります。")]
+    found = {r.message_id: r for r in quotes.reply_conversations(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()}
+    assert {i: r.reply_to for i, r in found.items()} == {1: None, 2: 1, 3: 2, 4: 1, 5: None, 6: 5}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     headers = lambda tag, more="a": {"ETag": tag, "X-More": more, "Date": more}
     rows = [(1, "http://www.a.org/x/", 1, "response", headers("t1")), (2, "https://A.org/x#top", 5, "response", headers("t2")),
