@@ -1,18 +1,13 @@
-"""Approximate summaries with stated error bounds.
+"""Summaries, exact or with stated error bounds.
 
 - distinct users per publisher: mergeable HLL sketches (``hll_sketch_agg``);
 - floor-price quantiles: Spark's ``percentile_approx`` (rank error 1/accuracy);
-- heavy-hitter users: Misra-Gries summaries, one per partition, merged by a grouped
-  sum. Each summary keeps at most ``counters`` users and undercounts a user by at
-  most its partition's rows / (counters + 1); summed over partitions the error is at
-  most N / (counters + 1), whatever the partitioning;
+- heavy-hitter users: exact counts, filtered by their share of all rows;
 - click rate from a reproducible Bernoulli sample.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,60 +35,13 @@ def approx_floor_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
                 F.col("_q")[2].alias("p99"))
 
 
-def _summaries(column: str, counters: int):
-    """Per-partition Misra-Gries summarizer for ``mapInPandas``.
-
-    Everything it needs is defined inside it, so it is shipped to the Python workers
-    by value and needs nothing but pandas there.
-    """
-
-    def reduce(counts, k):
-        # Keep the top k counts minus the (k+1)-th largest one.
-        if len(counts) <= k:
-            return counts
-        top = counts.nlargest(k + 1)
-        kept = top.iloc[:-1] - top.iloc[-1]
-        return kept[kept > 0]
-
-    def summarize(batches):
-        counts = None
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            vc = pdf[column].value_counts(dropna=True)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * counters:
-                counts = reduce(counts, counters)
-        items, values = [], []
-        if counts is not None:
-            counts = reduce(counts, counters)
-            items, values = list(counts.index), [int(v) for v in counts.values]
-        yield pd.DataFrame({"item": items + [None], "count": values + [0],
-                            "rows": [0] * len(items) + [rows]})
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, column: str = S.USER, share: float = 0.005,
-                  counters: int = 4000) -> DataFrame:
-    """Items holding at least ``share`` of all rows (NULL items count in the total).
-
-    Every item with ``share`` of the rows is reported; estimates undercount by at most
-    N / (counters + 1), and only items whose estimate reaches share - 1/(counters + 1)
-    are reported, so none far below the share appears.
-
-    The per-partition summaries are small (at most ``counters`` rows each), so the
-    merged summary is kept in memory while the total row count is read from it.
-    """
-    summaries = df.select(column).mapInPandas(
-        _summaries(column, counters), "item string, count long, rows long")
-    merged = (summaries.groupBy("item").agg(F.sum("count").alias("count"),
-                                            F.sum("rows").alias("rows"))
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    total = merged.where(F.col("item").isNull()).agg(F.sum("rows")).first()[0] or 0
-    cutoff = total * (share - 1.0 / (counters + 1))
-    return (merged.where(F.col("item").isNotNull() & (F.col("count") >= F.lit(cutoff)))
-            .select(F.col("item").alias(column), F.col("count").alias("rows_estimate")))
+def heavy_hitters(df: DataFrame, column: str = S.USER, share: float = 0.005) -> DataFrame:
+    """Items holding at least ``share`` of all rows, with their exact number of rows.
+    NULL items count in the total only."""
+    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows_estimate"))
+    return (counts.crossJoin(F.broadcast(total)).where(F.col("rows_estimate") >= share * F.col("_total"))
+            .drop("_total"))
 
 
 def sampled_click_rate(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -60,15 +60,13 @@ def test_heavy_hitters_within_bound(spark, con):
     assert all(abs(got[u] - exact[u]) <= 0.001 * n for u in got)
 
 
-def test_heavy_hitters_with_tiny_summaries(spark):
+def test_heavy_hitters_are_exact(spark):
     # made-up skewed column: one item holds a third of the rows, spread over partitions
     rows = [("hot" if i % 3 == 0 else f"u{i % 500}",) for i in range(30000)] + [(None,)] * 300
+    rows += [("just below the share",)] * 148
     df = spark.createDataFrame(rows, "user string").repartition(6)
-    got = {r[0]: r[1] for r in K.heavy_hitters(df, "user", share=0.005, counters=50).collect()}
-    n = len(rows)
-    assert "hot" in got
-    assert abs(got["hot"] - 10000) <= n / 51
-    assert set(got) == {"hot"}
+    got = {r[0]: r[1] for r in K.heavy_hitters(df, "user", share=0.005).collect()}
+    assert got == {"hot": 10000}
 
 
 def test_sample_within_bound(spark, con):
