@@ -202,8 +202,8 @@ def encoded(documents: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
 
     ``tokenizer_path`` names a file of the tokenizers library with a BPE model over
     pieces that hold no white space. Returns the columns of ``documents`` with
-    ``token_ids`` (little-endian unsigned 32-bit integers) and ``decoded``, the token
-    names that the ids decode to. These two replace columns of the same name. Null and
+    ``token_ids`` (little-endian unsigned 32-bit integers) and ``decoded``, the text
+    that the ids stand for, with a space after each finished word. These two replace columns of the same name. Null and
     empty texts have no ids.
     """
     @F.arrow_udf("binary")
@@ -214,13 +214,13 @@ def encoded(documents: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         use = codec(tokenizer_path)
-        return pa.array([use.tokens(x.as_py() or b"") for x in ids], pa.string())
+        return pa.array([use.text(x.as_py() or b"") for x in ids], pa.string())
 
     return documents.withColumn("token_ids", encode(text_column)).withColumn("decoded", decode("token_ids"))
 
 
 def encoding_digests(documents: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id_column``, n_tokens, and the SHA-256 of the ids and of the decoded text, to
+    """``id_column``, n_tokens, and the SHA-256 of the ids and of the token names, to
     compare encodings without moving them."""
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(texts: pa.Array) -> pa.Array:

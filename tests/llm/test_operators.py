@@ -164,6 +164,12 @@ def test_codec_equals_the_library_and_round_trips():
     assert own.text(own.encode(plain)) == plain
 
 
+def test_encoded_texts_decode_to_text(frame):
+    plain = "hello brave new wörld 日本 "
+    rows = {r.doc_id: r.decoded for r in bpe.encoded(frame({1: plain, 2: None, 3: "<|endoftext|>a"}), bpe.default_tokenizer()).collect()}
+    assert (rows[1], rows[2]) == (plain, "") and rows[3].endswith("a ")
+
+
 def test_secrets_by_ownership(frame):
     copied, own = "token=abcDEF123456example", "password: 'Xy12zz9988qqwwee'"
     texts = [*((i, f"see {copied} here") for i in range(6)), (7, f"é {own}"), (8, "AKIA" + "A" * 16 + " 0123456789abcdef0"), *ODD]
