@@ -1,8 +1,4 @@
-"""Shared fixtures: one local Spark session and the test-table folders.
-
-The folder holding the sf0.001, sf0.01 and sf0.1 tables comes from the environment
-variable TEST_DATA_DIR.
-"""
+"""Shared fixtures: one local Spark session and the test-table folders."""
 
 from __future__ import annotations
 
@@ -13,13 +9,11 @@ import tempfile
 import pytest
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if ROOT not in sys.path:
-    sys.path.insert(0, ROOT)
-
+for folder in (ROOT, os.path.join(ROOT, "tests")):
+    if folder not in sys.path:
+        sys.path.insert(0, folder)
 
-def data_dir(scale: str = "sf0.01") -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, scale)
+from tables import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -29,7 +23,7 @@ def spark():
                .appName("adscore-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
-         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="adscore-tests-"))
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="adscore-tests-"))
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()

@@ -14,7 +14,7 @@ from adscore.plans import model_queries
 from adscore.sources import csv as csv_io
 from adscore.sources.storage import read_table
 
-from conftest import data_dir
+from tables import data_dir
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.StringType()),
                        T.StructField("x", T.DoubleType()), T.StructField("n", T.LongType())])

@@ -16,7 +16,7 @@ from adscore.functions import json as J
 from adscore.sources import json_lines as JL
 from adscore.sources.storage import read_table
 
-from conftest import data_dir
+from tables import data_dir
 
 # Made-up feed lines covering the dirt the feeds carry.
 LINES = [

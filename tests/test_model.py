@@ -18,7 +18,7 @@ from adscore.plans.model import (ClickModel, ForestSettings, clean_scoring_rows,
 from adscore.sources import model_store
 from adscore.sources.storage import read_table
 
-from conftest import data_dir
+from tables import data_dir
 
 
 @pytest.fixture(scope="module")

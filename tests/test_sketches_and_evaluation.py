@@ -13,7 +13,7 @@ from adscore.operators import evaluation as E
 from adscore.operators import sketches as K
 from adscore.plans import analysis_queries as Q
 
-from conftest import data_dir
+from tables import data_dir
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,7 @@ from adscore.operators import vocabulary as V
 from adscore.plans.model import clean_training_rows
 from adscore.sources.storage import read_table
 
-from conftest import data_dir
+from tables import data_dir
 
 
 def _ranks(df):
