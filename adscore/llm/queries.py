@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adscore.llm import bpe, decontamination, fertility, line_crf, line_dedup, ngram_join, secret_scan
 from adscore.llm import toxicity as toxic
+from adscore.llm import vector_links, whitening
 from adscore.sources.storage import read_table
 
 
@@ -56,3 +57,15 @@ def fuzzy_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of each document whose four-word shingles overlap by 85 % or more."""
     return ngram_join.near_duplicates(read_table(spark, tables_dir, "documents"), size=4, percent=85)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of each embedding whose cosine with others of its label is 0.93 or more."""
+    return vector_links.near_vectors(read_table(spark, tables_dir, "embeddings"), least=0.93)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding on the eight widest principal axes, scaled to a variance of 1.
+    A deviation too large for a long is null."""
+    found = whitening.whitened(read_table(spark, tables_dir, "embeddings"), components=8)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
