@@ -35,13 +35,35 @@ def _in(values: list[str]) -> str:
 
 
 def parse(line: Column) -> Column:
-    """Parsed JSON value of a line, NULL when the line is not valid JSON."""
-    return F.try_parse_json(line)
+    """Parsed JSON value of a line, NULL when the line is not valid JSON.
+
+    Of a name that the line's object repeats, the last value counts. An object further
+    inside that repeats a name makes the line invalid.
+    """
+    return F.coalesce(F.try_parse_json(line), _with_repeated_names(line))
+
+
+def _with_repeated_names(line: Column) -> Column:
+    """The object on a line that ``try_parse_json`` refuses for its repeated names alone."""
+    fields = F.map_entries(F.from_json(line, "map<string,variant>"))
+    last = F.filter(fields, lambda f, i: ~F.exists(
+        F.slice(fields, i + 2, F.size(fields)), lambda later: later["key"] == f["key"]))
+    return F.when(_is_one_value(line) & (F.size(last) < F.size(fields)), F.to_variant_object(F.map_from_entries(last)))
 
 
 def is_object(line: Column, parsed: Column) -> Column:
-    """True when the line is a JSON object (surrounding white space allowed)."""
-    return parsed.isNotNull() & F.regexp_like(line, F.lit(r"^\s*\{"))
+    """True when the line is one JSON object (surrounding white space allowed).
+
+    The parser stops at the end of the first value. If a line has its only closing brace
+    at its end, that is the end of the object; other lines are checked for anything after it.
+    """
+    return parsed.isNotNull() & (F.regexp_like(line, F.lit(r"^\s*\{[^}]*\}\s*$"))
+                                 | (F.regexp_like(line, F.lit(r"^\s*\{")) & _is_one_value(line)))
+
+
+def _is_one_value(line: Column) -> Column:
+    """True when all of the line is one JSON value: an array around it has one element."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1, F.lit(False))
 
 
 def field(parsed: Column, name: str) -> Column:

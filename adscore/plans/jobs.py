@@ -15,7 +15,8 @@ from adscore.operators.features import test_part, train_part
 from adscore.plans.model import (PREDICTION, PROBABILITY, ClickModel, ForestSettings,
                                  clean_scoring_rows, clean_training_rows, fit_click_model)
 from adscore.sources import csv as csv_io
-from adscore.sources import model_store
+from adscore.sources import json_lines, model_store
+from adscore.sources.storage import stored
 
 LABEL_OUT = "Label"
 
@@ -53,9 +54,14 @@ def train_job(spark: SparkSession, impressions: DataFrame, model_location: str |
     prediction.
     """
     cleaned = clean_training_rows(impressions)
-    model = fit_click_model(train_part(cleaned), settings)
-    if model_location is not None:
-        model_store.save_model(spark, model.vocabulary, model.forest, model_location)
+    if model_location is None:
+        model = fit_click_model(train_part(cleaned), settings)
+    else:
+        if model_store.has_model(spark, model_location):
+            raise model_store.ModelExists(f"a model is already saved at {model_location}")
+        path = model_store.new_model_path(model_location)
+        model = fit_click_model(train_part(cleaned), settings, path)
+        model_store.commit_model(spark, model.forest, path)
     scored = model.score(test_part(cleaned))
     return model, scored.select(S.IMPID, S.LABEL, PROBABILITY, PREDICTION)
 
@@ -86,6 +92,17 @@ def score_job(spark: SparkSession, model_location: str, requests: DataFrame,
     return csv_io.read_csv(spark, output_dir, export_schema(keep_impid))
 
 
+def train_if_missing(spark: SparkSession, training: DataFrame, model_location: str,
+                     settings: ForestSettings = ForestSettings()) -> None:
+    """Train and save a model unless ``model_location`` has one, also one that another
+    job saves meanwhile."""
+    if not model_store.has_model(spark, model_location):
+        try:
+            train_job(spark, training, model_location, settings)
+        except model_store.ModelExists:
+            pass
+
+
 def score_or_train(spark: SparkSession, model_location: str, training: DataFrame,
                    requests: DataFrame, output_dir: str,
                    settings: ForestSettings = ForestSettings()) -> DataFrame:
@@ -95,9 +112,23 @@ def score_or_train(spark: SparkSession, model_location: str, training: DataFrame
     input fails before, when ``requests`` is defined. An existing model is never
     replaced.
     """
+    train_if_missing(spark, training, model_location, settings)
+    return score_job(spark, model_location, requests, output_dir)
+
+
+def score_json_files(spark: SparkSession, model_location: str, training_path: str,
+                     scoring_path: str, output_dir: str,
+                     settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """The project's run from paths alone: score the JSON lines under ``scoring_path``,
+    training on those under ``training_path`` first if no model is saved.
+
+    Both paths may name a file or a folder with files at any depth. A scoring path that
+    does not exist fails before anything is trained; the training path is only looked at
+    when it is needed. One output row per scoring line that is not blank.
+    """
+    requests = json_lines.json_scan(json_lines.read_lines(spark, scoring_path), S.REQUEST_SCHEMA)
     if not model_store.has_model(spark, model_location):
-        try:
-            train_job(spark, training, model_location, settings)
-        except model_store.ModelExists:
-            pass
+        # Training reads its rows several times; as a table, each line is parsed once.
+        lines = json_lines.read_lines(spark, training_path)
+        train_if_missing(spark, stored(json_lines.json_scan(lines), "impression-records"), model_location, settings)
     return score_job(spark, model_location, requests, output_dir)

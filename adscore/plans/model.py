@@ -21,6 +21,7 @@ from adscore.operators import cleaning
 from adscore.operators import vocabulary as V
 from adscore.operators.features import FEATURES, assemble_features
 from adscore.operators.once import once_per_row
+from adscore.sources import model_store
 
 PROBABILITY = "probability"
 PREDICTION = "prediction"
@@ -59,10 +60,11 @@ def bin_count(sizes: dict[str, int], min_bins: int = 32) -> int:
 class ClickModel:
     """A fitted or loaded click model: the vocabulary table and the forest."""
 
-    def __init__(self, vocabulary: DataFrame, forest: RandomForestClassificationModel):
+    def __init__(self, vocabulary: DataFrame, forest: RandomForestClassificationModel,
+                 sizes: dict[str, int] | None = None):
         self.vocabulary = vocabulary
         self.forest = forest
-        self.sizes = V.vocabulary_sizes(vocabulary)
+        self.sizes = sizes or V.vocabulary_sizes(vocabulary)
 
     def prepare(self, cleaned: DataFrame) -> DataFrame:
         """Index with the saved vocabularies and add ``features``; indices move to the end."""
@@ -100,13 +102,17 @@ def in_fixed_order(indexed: DataFrame) -> DataFrame:
             .select(*used).sortWithinPartitions(*used))
 
 
-def fit_click_model(cleaned_train: DataFrame, settings: ForestSettings = ForestSettings()) -> ClickModel:
+def fit_click_model(cleaned_train: DataFrame, settings: ForestSettings = ForestSettings(),
+                    model_path: str | None = None) -> ClickModel:
     """Learn vocabularies and a random forest from cleaned training rows.
 
     The rows are read twice: to count the vocabularies, and to index the five category
-    features that the forest uses.
+    features that the forest uses. Fitting passes over the indexed rows several times, so
+    they are kept meanwhile. With ``model_path``, the vocabulary is written there, as
+    part of a model to be committed.
     """
-    vocabulary = V.stored_vocabulary(cleaned_train)
+    vocabulary = (V.stored_vocabulary(cleaned_train) if model_path is None else
+                  model_store.write_vocabulary(V.learn_vocabulary(cleaned_train), model_path))
     sizes = V.vocabulary_sizes(vocabulary)
     indexed = V.apply_vocabulary(cleaned_train, vocabulary, sizes, S.CATEGORICAL_FEATURES)
     forest = RandomForestClassifier(
@@ -115,4 +121,8 @@ def fit_click_model(cleaned_train: DataFrame, settings: ForestSettings = ForestS
         impurity=settings.impurity, featureSubsetStrategy=settings.feature_subset,
         bootstrap=settings.bootstrap, seed=settings.seed,
         maxBins=bin_count(sizes, settings.min_bins))
-    return ClickModel(vocabulary, forest.fit(assemble_features(in_fixed_order(indexed))))
+    rows = in_fixed_order(indexed).persist()
+    try:
+        return ClickModel(vocabulary, forest.fit(assemble_features(rows)), sizes)
+    finally:
+        rows.unpersist()

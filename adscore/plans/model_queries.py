@@ -46,11 +46,7 @@ def shared_model_location(spark: SparkSession, tables_dir: str) -> str:
 def shared_model(spark: SparkSession, tables_dir: str) -> ClickModel:
     """The click model for the impressions in ``tables_dir``, trained at most once."""
     location = shared_model_location(spark, tables_dir)
-    if not model_store.has_model(spark, location):
-        try:
-            jobs.train_job(spark, _impressions(spark, tables_dir), location)
-        except model_store.ModelExists:
-            pass
+    jobs.train_if_missing(spark, _impressions(spark, tables_dir), location)
     return jobs.load_click_model(spark, location)
 
 

@@ -28,6 +28,17 @@ STATUS = "status"
 TIMED_SCHEMA = T.StructType([f for f in S.IMPRESSION_SCHEMA if f.name in (S.IMPID, S.TIMESTAMP)])
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``line`` column of a feed that lies as UTF-8 text under ``path``: one file, or a
+    folder with files at any depth.
+
+    Only a line feed ends a line. Folder names such as ``dt=2026-03-05`` add no column. A
+    path that does not exist raises an AnalysisException at once.
+    """
+    return (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
+            .text(path).withColumnRenamed("value", LINE))
+
+
 def _parsed(lines: DataFrame, line: str = LINE) -> DataFrame:
     return once_per_row(lines, J.parse(F.col(line)).alias("_v"))
 

@@ -1,25 +1,24 @@
 """Saving and loading the click model without ever overwriting one.
 
 A model location is a folder. Each save writes the complete model into a new
-sub-folder, and only then appends a commit record naming it to
-``<location>/_commits``. Inside, ``vocabulary`` is the Parquet table of the indices
-(column, value, rows, index), a folder per column, and ``forest`` the random forest. A
-model is therefore either committed and complete, or invisible: a save interrupted half
-way leaves no commit, and the next run simply trains again. Commit records are ordinary
-Spark writes, so the scheme works on any file system Spark can write to.
+sub-folder and only then commits it: the file ``<location>/committed`` names that
+sub-folder. The file is made in one step that fails if it is there already, so the first
+committed model stays, however late another saver comes. A save interrupted half way
+leaves no commit, and the next run simply trains again. Inside, ``vocabulary`` is the
+Parquet table of the indices (column, value, rows, index), a folder per column, and
+``forest`` the random forest.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-COMMITS = "_commits"
+from adscore.sources.storage import create_once, read_small_file
+
+COMMIT = "committed"
 
 VOCABULARY_SCHEMA = "column string, value string, rows long, index double"
 
@@ -43,24 +42,10 @@ class ModelExists(FileExistsError):
     """A committed model already exists at the location; it is never replaced."""
 
 
-def _commits(spark: SparkSession, location: str):
-    try:
-        return spark.read.schema("model string, saved_at double").json(f"{location}/{COMMITS}")
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return None
-        raise
-
-
 def committed_model_path(spark: SparkSession, location: str) -> str | None:
-    """Path of the first committed model at ``location``, or None when there is none."""
-    commits = _commits(spark, location.rstrip("/"))
-    if commits is None:
-        return None
-    row = commits.orderBy("saved_at", "model").limit(1).collect()
-    if not row:
-        return None
-    return f"{location.rstrip('/')}/{row[0]['model']}"
+    """Path of the committed model at ``location``, or None when there is none."""
+    name = read_small_file(spark, f"{location.rstrip('/')}/{COMMIT}")
+    return None if name is None else f"{location.rstrip('/')}/{name}"
 
 
 def has_model(spark: SparkSession, location: str) -> bool:
@@ -72,24 +57,39 @@ def free_location(spark: SparkSession, preferred: str, fallback: str) -> str:
     return fallback if has_model(spark, preferred) else preferred
 
 
+def new_model_path(location: str) -> str:
+    """An unused folder at ``location`` for the parts of a model that is not committed yet."""
+    return f"{location.rstrip('/')}/model-{uuid.uuid4().hex}"
+
+
+def write_vocabulary(vocabulary: DataFrame, model_path: str) -> DataFrame:
+    """Write the vocabulary part of a model; returns it read back."""
+    vocabulary.write.partitionBy("column").parquet(f"{model_path}/vocabulary")
+    return read_vocabulary(vocabulary.sparkSession, model_path)
+
+
+def read_vocabulary(spark: SparkSession, model_path: str) -> DataFrame:
+    return spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{model_path}/vocabulary")
+
+
+def commit_model(spark: SparkSession, forest: RandomForestClassificationModel, model_path: str) -> str:
+    """Add the forest to the vocabulary written at ``model_path`` and make it the model of
+    its location; raise :class:`ModelExists` if that has one already."""
+    location, name = model_path.rsplit("/", 1)
+    forest.save(f"{model_path}/forest")
+    if not create_once(spark, f"{location}/{COMMIT}", name):
+        raise ModelExists(f"a model is already saved at {location}")
+    return model_path
+
+
 def save_model(spark: SparkSession, vocabulary: DataFrame, forest: RandomForestClassificationModel,
                location: str) -> str:
-    """Save a model at ``location``; raise :class:`ModelExists` if one is committed there.
-
-    Of two savers at once, the one whose commit record is older wins, and the other one
-    raises.
-    """
-    location = location.rstrip("/")
+    """Save a model at ``location``; raise :class:`ModelExists` if one is committed there."""
     if has_model(spark, location):
         raise ModelExists(f"a model is already saved at {location}")
-    name = f"model-{uuid.uuid4().hex}"
-    vocabulary.write.partitionBy("column").parquet(f"{location}/{name}/vocabulary")
-    forest.save(f"{location}/{name}/forest")
-    record = spark.createDataFrame([(name, time.time())], "model string, saved_at double")
-    record.coalesce(1).write.mode("append").json(f"{location}/{COMMITS}")
-    if committed_model_path(spark, location) != f"{location}/{name}":
-        raise ModelExists(f"another model was saved at {location} first")
-    return f"{location}/{name}"
+    path = new_model_path(location)
+    write_vocabulary(vocabulary, path)
+    return commit_model(spark, forest, path)
 
 
 def load_model(spark: SparkSession, location: str, cached: bool = True) -> Parts:
@@ -109,5 +109,4 @@ def load_model(spark: SparkSession, location: str, cached: bool = True) -> Parts
 
 
 def _read(spark: SparkSession, path: str) -> Parts:
-    return (spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary"),
-            RandomForestClassificationModel.load(f"{path}/forest"))
+    return read_vocabulary(spark, path), RandomForestClassificationModel.load(f"{path}/forest")

@@ -83,6 +83,47 @@ def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """The UTF-8 text of a small file on any file system that Spark reads; None if missing."""
+    jvm = spark._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    files = file.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(file):
+        return None
+    opened = files.open(file)
+    try:
+        return bytes(opened.readAllBytes()).decode("utf-8")
+    finally:
+        opened.close()
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file with its whole content in one step; False, and nothing changed,
+    if ``path`` exists. Of several callers at once exactly one gets True.
+
+    The text is written beside ``path`` first. Moving it there is atomic: as a rename that
+    never replaces anything on a shared file system such as HDFS, and as a second link
+    on a local or mounted one, whose own rename would replace.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(conf)
+    draft = jvm.org.apache.hadoop.fs.Path(f"{path}-{uuid.uuid4().hex}.draft")
+    out = files.create(draft, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    try:
+        if files.getScheme() == "file":
+            os.link(files.makeQualified(draft).toUri().getPath(), files.makeQualified(target).toUri().getPath())
+        elif not files.rename(draft, target):
+            return False
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        files.delete(draft, False)
+
+
 def application_path(spark: SparkSession, name: str, key: str) -> str:
     """A folder path that is stable within one Spark application for ``key``.
 

@@ -113,6 +113,20 @@ def test_json_scan_matches_plain_python(spark):
     assert sorted(got, key=repr) == sorted(_brute_scan(LINES), key=repr)
 
 
+def test_repeated_names_and_text_after_the_object(spark):
+    # made-up lines; of a repeated name the last value counts
+    lines = [
+        '{"impid":"twice","type":"1","type":2,"size":[1]}',
+        '{"impid":"j"} {"impid":"k"}',
+        '{"impid":"l"},{"impid":"m"}',
+        '{"impid":"n"}}',
+        '{"impid":"o","city":"}"}',
+        '{"impid":"p"} x}',
+    ]
+    got = [tuple(r) for r in JL.json_scan(_lines_df(spark, lines)).collect()]
+    assert sorted(got, key=repr) == sorted(_brute_scan(lines), key=repr)
+
+
 def test_json_scan_on_feed_matches_plain_python(spark):
     lines = [r["line"] for r in read_table(spark, data_dir("sf0.01"), "impression_lines").collect()]
     got = [tuple(r) for r in JL.json_scan(_lines_df(spark, lines)).collect()]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from adscore.plans import jobs, prep_queries
 from adscore.plans.model import (ClickModel, ForestSettings, clean_scoring_rows,
                                  clean_training_rows, fit_click_model)
 from adscore.sources import model_store
-from adscore.sources.storage import read_table
+from adscore.sources.storage import create_once, read_small_file, read_table
 
 from tables import data_dir
 
@@ -62,6 +63,28 @@ def test_model_refuses_overwrite_and_survives(spark, trained):
     assert model_store.committed_model_path(spark, location) == before
 
 
+def test_late_saver_never_replaces_a_model(spark, trained, scratch):
+    """A saver that looked before the first commit and comes after it."""
+    model, _, _ = trained
+    location = os.path.join(scratch, "model")
+    late = model_store.new_model_path(location)
+    model_store.write_vocabulary(model.vocabulary, late)
+    first = model_store.save_model(spark, model.vocabulary, model.forest, location)
+    with pytest.raises(model_store.ModelExists):
+        model_store.commit_model(spark, model.forest, late)
+    assert model_store.committed_model_path(spark, location) == first
+
+
+def test_one_of_many_creates_a_file(spark, scratch):
+    path = os.path.join(scratch, "once")
+    assert read_small_file(spark, path) is None
+    with ThreadPoolExecutor(8) as pool:
+        made = list(pool.map(lambda i: create_once(spark, path, f"saver {i} ü"), range(24)))
+    assert made.count(True) == 1
+    assert read_small_file(spark, path) == f"saver {made.index(True)} ü"
+    assert os.listdir(scratch).count("once") == 1 and not [f for f in os.listdir(scratch) if f.endswith(".draft")]
+
+
 def test_loaded_model_scores_identically(spark, tables, trained):
     model, _, location = trained
     reloaded = ClickModel(*model_store.load_model(spark, location, cached=False))
@@ -124,7 +147,7 @@ def test_score_or_train_trains_once(spark, tables, scratch):
     path = model_store.committed_model_path(spark, location)
     second = jobs.score_or_train(spark, location, impressions, requests, os.path.join(scratch, "b"))
     assert model_store.committed_model_path(spark, location) == path
-    assert spark.read.json(os.path.join(location, model_store.COMMITS)).count() == 1
+    assert len([f for f in os.listdir(location) if f.startswith("model-")]) == 1
     assert first.count() == second.count() == requests.count()
     with pytest.raises(Exception):
         jobs.score_or_train(spark, os.path.join(scratch, "other-model"), impressions,
