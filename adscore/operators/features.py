@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -13,15 +15,10 @@ from adscore.functions import columns as C
 FEATURES = "features"
 
 
-def assembler() -> VectorAssembler:
-    """The model's six-number feature vector: [appOrSite, bidfloor, exchange, media, os, type]."""
-    return VectorAssembler(inputCols=list(S.FEATURE_COLUMNS), outputCol=FEATURES,
-                           handleInvalid="error")
-
-
-def assemble_features(df: DataFrame) -> DataFrame:
-    """Append ``features`` as an ML vector (with categorical metadata from the indices)."""
-    return assembler().transform(df)
+def assemble_features(df: DataFrame, columns: Sequence[str] = S.FEATURE_COLUMNS) -> DataFrame:
+    """Append ``features`` as an ML vector (with categorical metadata from the indices); by
+    default the model's six numbers: [appOrSite, bidfloor, exchange, media, os, type]."""
+    return VectorAssembler(inputCols=list(columns), outputCol=FEATURES, handleInvalid="error").transform(df)
 
 
 def features_as_array(df: DataFrame, column: str = FEATURES) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adscore import schema as S
+from adscore.operators.merging import merge_impressions
 from adscore.plans import jobs
 from adscore.sources import json_lines as JL
 from adscore.sources import model_store
@@ -85,6 +86,14 @@ def ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return JL.quarantine_reasons(_impression_lines(spark, tables_dir), S.IMPRESSION_SCHEMA)
 
 
+def current_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The impression log merged with the valid lines of the training feed: each impression
+    once, in its latest version. Rows without id are written to a table of their own."""
+    current, _ = merge_impressions(read_table(spark, tables_dir, "impressions"), ingest_impression_lines(spark, tables_dir),
+                                   scratch_path(spark, "current-impressions"))
+    return current
+
+
 def json_model_location(spark: SparkSession, tables_dir: str) -> str:
     return application_path(spark, "json-model", tables_dir)
 
@@ -183,3 +192,11 @@ REPEATED_LINES_SQL = (
     "SELECT line, count(*) AS copies, min(line_id) AS first_line_id, max(line_id) AS last_line_id, "
     "count(DISTINCT source_file) AS files FROM impression_lines "
     "WHERE NOT regexp_matches(line, '^\\s*$') GROUP BY line HAVING count(*) >= 2")
+
+_VERSION_ORDER = ", ".join(f'"{c}" DESC NULLS LAST' for c in S.IMPRESSION_COLUMNS)
+
+CURRENT_IMPRESSIONS_SQL = (
+    "WITH versions AS (SELECT " + ", ".join(f'"{c}"' for c in S.IMPRESSION_COLUMNS) + " FROM impressions UNION ALL SELECT "
+    + ", ".join(f'"{c}"' for c in S.IMPRESSION_COLUMNS) + f" FROM ({INGEST_IMPRESSION_LINES_SQL})) SELECT * FROM versions "
+    "WHERE impid IS NOT NULL QUALIFY row_number() OVER (PARTITION BY impid ORDER BY CASE WHEN \"timestamp\" >= 100000000000 "
+    f"THEN \"timestamp\"::HUGEINT ELSE \"timestamp\"::HUGEINT * 1000 END DESC NULLS LAST, {_VERSION_ORDER}) = 1")

@@ -61,7 +61,7 @@ def train_job(spark: SparkSession, impressions: DataFrame, model_location: str |
             raise model_store.ModelExists(f"a model is already saved at {model_location}")
         path = model_store.new_model_path(model_location)
         model = fit_click_model(train_part(cleaned), settings, path)
-        model_store.commit_model(spark, model.forest, path)
+        model_store.commit_model(spark, model.forest, path, model.features)
     scored = model.score(test_part(cleaned))
     return model, scored.select(S.IMPID, S.LABEL, PROBABILITY, PREDICTION)
 

@@ -10,13 +10,11 @@ tables within one application.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.util import inheritable_thread_target
 
 from adscore import schema as S
 from adscore.functions import columns as C
@@ -24,8 +22,9 @@ from adscore.operators import evaluation as E
 from adscore.operators.features import FEATURES, fold_of, test_part
 from adscore.operators.identity import ROW_ID, attach_by_row_id, with_row_id
 from adscore.plans import jobs
-from adscore.plans.model import (PREDICTION, PROBABILITY, ClickModel, ForestSettings,
-                                 clean_scoring_rows, clean_training_rows, fit_click_model)
+from adscore.plans import selection
+from adscore.plans.model import (CONCURRENT_FITS, PREDICTION, PROBABILITY, ClickModel, ForestSettings,
+                                 clean_scoring_rows, clean_training_rows, fit_click_model, run_concurrently)
 from adscore.sources import csv as csv_io
 from adscore.sources import model_store
 from adscore.sources.storage import application_path, read_table, scratch_path, stored
@@ -218,21 +217,6 @@ def score_stability_index(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.col("actual_share").alias("request_share"), "psi")
 
 
-# Independent model fits run from this many driver threads at once. Each fit is a
-# distributed job; running several overlaps the driver-side work between the
-# forest's stages (split selection per tree level) with other fits' tasks.
-CONCURRENT_FITS = 4
-
-
-def run_concurrently(tasks, workers: int = CONCURRENT_FITS) -> list:
-    """Run independent Spark computations from several driver threads; results in order."""
-    if workers <= 1 or len(tasks) <= 1:
-        return [t() for t in tasks]
-    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
-        futures = [pool.submit(inheritable_thread_target(t)) for t in tasks]
-        return [f.result() for f in futures]
-
-
 def cross_validated_auc(spark: SparkSession, tables_dir: str, folds: int = 3,
                         workers: int = CONCURRENT_FITS) -> DataFrame:
     """Three-fold cross-validation by impression id: rows, clicks and auc per fold."""
@@ -251,6 +235,12 @@ def cross_validated_auc(spark: SparkSession, tables_dir: str, folds: int = 3,
     return E.grouped_auc(scored, ["fold"])
 
 
+def select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose among four click models by cross-validation on the training part, save the
+    best one and measure it on the test part."""
+    return selection.select_model(spark, _impressions(spark, tables_dir), scratch_path(spark, "selected-model"))
+
+
 BACKTEST_FIRST_DAY = dt.date(2026, 3, 9)
 BACKTEST_LAST_DAY = dt.date(2026, 3, 29)
 

@@ -18,6 +18,7 @@ from adscore.operators import cleaning
 from adscore.operators import vocabulary as V
 from adscore.operators import features as FE
 from adscore.operators.features import FEATURES, train_part, with_split
+from adscore.operators.history import user_history
 from adscore.plans.model import clean_scoring_rows, clean_training_rows
 from adscore.sources.storage import read_table
 
@@ -377,3 +378,21 @@ VOCABULARY_SIZES_SQL = (
     "FROM vocab GROUP BY \"column\") "
     "SELECT * FROM sizes UNION ALL SELECT 'bins', greatest(32, max(size) + 1), false "
     "FROM sizes WHERE is_feature")
+
+
+def user_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earlier impressions and clicks of its user, for every impression and bid request."""
+    return user_history(read_table(spark, tables_dir, "impressions"), read_table(spark, tables_dir, "bid_requests"))
+
+
+USER_HISTORY_FEATURES_SQL = """
+WITH events AS (
+  SELECT 'impressions' AS source, impid, "user", "timestamp", 1 AS shown, coalesce(label, false)::INT AS clicked FROM impressions
+  UNION ALL SELECT 'bid_requests', impid, "user", "timestamp", 0, 0 FROM bid_requests),
+timed AS (SELECT *, CASE WHEN "timestamp" >= 100000000000 THEN "timestamp" // 1000 ELSE "timestamp" END AS second FROM events)
+SELECT source, impid, "user", "timestamp",
+  CASE WHEN "user" IS NULL OR second IS NULL THEN 0 ELSE coalesce(sum(shown) OVER earlier, 0) END::BIGINT AS seen,
+  CASE WHEN "user" IS NULL OR second IS NULL THEN 0 ELSE coalesce(sum(clicked) OVER earlier, 0) END::BIGINT AS clicks,
+  CASE WHEN "user" IS NOT NULL AND second IS NOT NULL THEN max(CASE WHEN shown = 1 THEN second END) OVER earlier END AS last_seen
+FROM timed WINDOW earlier AS (PARTITION BY "user" ORDER BY second RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

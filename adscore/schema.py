@@ -65,6 +65,8 @@ CATEGORY_COLUMNS = [APP_OR_SITE, CITY, EXCHANGE, MEDIA, NETWORK, OS, PUBLISHER,
 # The model's six features, in vector order; all but bidfloor are category indices.
 FEATURE_COLUMNS = [APP_OR_SITE, BIDFLOOR, EXCHANGE, MEDIA, OS, TYPE]
 CATEGORICAL_FEATURES = [c for c in FEATURE_COLUMNS if c != BIDFLOOR]
+# The ad slot size as text, a further category that a model may use.
+SIZE_NAME = "size_name"
 
 # Operating-system spellings and the name each maps to. Matching is exact and
 # case-sensitive; anything not listed becomes 'unknown'.

@@ -5,25 +5,28 @@ sub-folder and only then commits it: the file ``<location>/committed`` names tha
 sub-folder. The file is made in one step that fails if it is there already, so the first
 committed model stays, however late another saver comes. A save interrupted half way
 leaves no commit, and the next run simply trains again. Inside, ``vocabulary`` is the
-Parquet table of the indices (column, value, rows, index), a folder per column, and
-``forest`` the random forest.
+Parquet table of the indices (column, value, rows, index), a folder per column,
+``forest`` the random forest, and ``features`` names the columns of its vectors.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
+from adscore import schema as S
 from adscore.sources.storage import create_once, read_small_file
 
 COMMIT = "committed"
 
 VOCABULARY_SCHEMA = "column string, value string, rows long, index double"
 
-#: What a location holds: the vocabulary table and the forest.
-Parts = tuple[DataFrame, RandomForestClassificationModel]
+#: What a model consists of: the vocabulary table, the forest and its features.
+Parts = tuple[DataFrame, RandomForestClassificationModel, list[str]]
 
 # Committed models never change, so a forest read once in this process is kept by
 # (application, path) and not read again. Vocabularies are tables, read at each use.
@@ -72,24 +75,26 @@ def read_vocabulary(spark: SparkSession, model_path: str) -> DataFrame:
     return spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{model_path}/vocabulary")
 
 
-def commit_model(spark: SparkSession, forest: RandomForestClassificationModel, model_path: str) -> str:
-    """Add the forest to the vocabulary written at ``model_path`` and make it the model of
+def commit_model(spark: SparkSession, forest: RandomForestClassificationModel, model_path: str,
+                 features: Sequence[str] = S.FEATURE_COLUMNS) -> str:
+    """Add the forest and its features to the vocabulary written at ``model_path`` and make it the model of
     its location; raise :class:`ModelExists` if that has one already."""
     location, name = model_path.rsplit("/", 1)
     forest.save(f"{model_path}/forest")
+    create_once(spark, f"{model_path}/features", json.dumps(list(features)))
     if not create_once(spark, f"{location}/{COMMIT}", name):
         raise ModelExists(f"a model is already saved at {location}")
     return model_path
 
 
 def save_model(spark: SparkSession, vocabulary: DataFrame, forest: RandomForestClassificationModel,
-               location: str) -> str:
+               location: str, features: Sequence[str] = S.FEATURE_COLUMNS) -> str:
     """Save a model at ``location``; raise :class:`ModelExists` if one is committed there."""
     if has_model(spark, location):
         raise ModelExists(f"a model is already saved at {location}")
     path = new_model_path(location)
     write_vocabulary(vocabulary, path)
-    return commit_model(spark, forest, path)
+    return commit_model(spark, forest, path, features)
 
 
 def load_model(spark: SparkSession, location: str, cached: bool = True) -> Parts:
@@ -109,4 +114,5 @@ def load_model(spark: SparkSession, location: str, cached: bool = True) -> Parts
 
 
 def _read(spark: SparkSession, path: str) -> Parts:
-    return read_vocabulary(spark, path), RandomForestClassificationModel.load(f"{path}/forest")
+    return (read_vocabulary(spark, path), RandomForestClassificationModel.load(f"{path}/forest"),
+            json.loads(read_small_file(spark, f"{path}/features")))
