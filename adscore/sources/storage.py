@@ -97,6 +97,14 @@ def read_small_file(spark: SparkSession, path: str) -> str | None:
         opened.close()
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders right inside ``folder``, on any file system that Spark
+    reads; none if it is missing."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in files.listStatus(root)] if files.exists(root) else []
+
+
 def create_once(spark: SparkSession, path: str, text: str) -> bool:
     """Create a small file with its whole content in one step; False, and nothing changed,
     if ``path`` exists. Of several callers at once exactly one gets True.
