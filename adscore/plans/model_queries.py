@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from adscore import schema as S
 from adscore.functions import columns as C
 from adscore.operators import evaluation as E
-from adscore.operators.features import FEATURES, fold_of, test_part
+from adscore.operators.features import FEATURES, fold_of, test_part, train_part
 from adscore.operators.identity import ROW_ID, attach_by_row_id, with_row_id
 from adscore.plans import jobs
 from adscore.plans import selection
@@ -185,6 +185,21 @@ def holdout_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.confusion_counts(_holdout(spark, tables_dir))
 
 
+def click_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall on the holdout for each click threshold, the best one marked."""
+    return E.threshold_table(_holdout(spark, tables_dir))
+
+
+def column_predictive_power(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each column alone, by its values' training click rates, predicts clicks on
+    the holdout."""
+    cleaned = clean_training_rows(_impressions(spark, tables_dir))
+    columns = [*S.CATEGORY_COLUMNS, S.BIDFLOOR, S.SIZE, S.USER]
+    # Adding 0.0 makes one value of 0.0 and -0.0.
+    text = {c: (F.col(c) + 0.0 if c == S.BIDFLOOR else F.col(c)).cast("string") for c in columns}
+    return E.column_predictive_power(train_part(cleaned), test_part(cleaned), text)
+
+
 def calibration_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout rows in ten probability bands: predicted against actual click rate."""
     return E.calibration(_holdout(spark, tables_dir))
@@ -343,7 +358,6 @@ def forest_on_filled_rows(filled: DataFrame,
     filled appOrSite and os, the row's label as ``rule_label`` and the prediction.
     """
     from adscore.operators import cleaning
-    from adscore.operators.features import train_part
     rows = cleaning.primary_interest(filled).withColumn(S.LABEL, F.col(S.LABEL).cast("int"))
     model = fit_click_model(train_part(rows), settings)
     scored = model.score(rows.withColumn("_app", F.col(S.APP_OR_SITE))

@@ -8,7 +8,7 @@ pass, however their files are split.
 
 from __future__ import annotations
 
-from itertools import count
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -205,68 +205,40 @@ def field_type_drift(lines: DataFrame,
     return present.unionByName(absent)
 
 
-def _element_paths(values: DataFrame) -> DataFrame:
-    """Child values of arrays and objects, one level down, with their paths."""
-    arr = F.try_variant_get(F.col("value"), F.lit("$"), "array<variant>")
-    obj = F.try_variant_get(F.col("value"), F.lit("$"), "map<string,variant>")
-    elems = values.where(arr.isNotNull()).select(
-        F.concat(F.col("path"), F.array(F.lit("[]"))).alias("path"),
-        F.explode(arr).alias("value"))
-    members = values.where(obj.isNotNull()).select(
-        "path", F.explode(obj).alias("key", "value")).select(
-        F.concat(F.col("path"), F.array(F.concat(F.lit("."), F.col("key")))).alias("path"),
-        "value")
-    return elems.unionByName(members)
-
-
-def _merge_type(path: tuple, kinds: dict, children: dict) -> str:
-    ks = kinds.get(path, set()) - {"null"}
-    if not ks:
-        return "string"
-    if ks == {"boolean"}:
+def _merged_type(kind: T.DataType) -> str:
+    """The feed's name for a type merged over many values."""
+    if isinstance(kind, T.BooleanType):
         return "boolean"
-    if ks == {"integer"}:
-        return "bigint"
-    if ks <= {"integer", "fraction"}:
-        return "double"
-    if ks == {"array"}:
-        return f"array<{_merge_type(path + ('[]',), kinds, children)}>"
-    if ks == {"object"}:
-        names = sorted(k[1:] for k in children.get(path, set()) if k != "[]")
-        inner = ",".join(f"{n}:{_merge_type(path + ('.' + n,), kinds, children)}" for n in names)
-        return f"struct<{inner}>"
-    return "string"
+    if isinstance(kind, T.ArrayType):
+        return f"array<{_merged_type(kind.elementType)}>"
+    if isinstance(kind, T.StructType):
+        return f"struct<{','.join(f'{f.name}:{_merged_type(f.dataType)}' for f in sorted(kind, key=lambda f: f.name))}>"
+    if isinstance(kind, T.DecimalType):
+        # Whole numbers are BIGINT if they fit, so one of few digits was written with a fraction, like 2.0.
+        return "bigint" if kind.scale == 0 and kind.precision > 20 else "double"
+    return {T.LongType: "bigint", T.DoubleType: "double", T.FloatType: "double"}.get(type(kind), "string")
 
 
 def infer_schema(lines: DataFrame) -> DataFrame:
     """(field, spark_type, lines): one merged type per top-level field of the object lines.
 
-    Kinds are counted per nested path (array elements, object members) in a
-    distributed aggregation, one pass over the feed per nesting level; the top level
-    also counts the lines carrying each field. Only the per-path summary, whose size
-    is that of the schema and not of the data, reaches the driver, where it is merged
-    into type names and decides whether a deeper level exists.
+    One pass over the feed: the types of all values of a field, nested ones included, are
+    merged in a distributed aggregation. Only the result, a row per field, reaches the
+    driver, where it gets the feed's type names. Values of mixed kinds are text.
     """
     spark = lines.sparkSession
-    level = field_values(lines).select(F.array(F.col("field")).alias("path"), "value")
-    kinds: dict = {}
-    children: dict = {}
-    line_counts: dict = {}
-    for depth in count():
-        summary = level.groupBy("path").agg(
-            F.collect_set(J.kind("value")).alias("kinds"),
-            F.count(F.lit(1)).alias("n")).collect()
-        for r in summary:
-            path = tuple(r["path"])
-            kinds.setdefault(path, set()).update(r["kinds"])
-            if depth == 0:
-                line_counts[path[0]] = r["n"]
-            else:
-                children.setdefault(path[:-1], set()).add(path[-1])
-        if not any({"array", "object"} & set(r["kinds"]) for r in summary):
-            break
-        level = _element_paths(level.where(J.kind("value").isin("array", "object")))
-    rows = [(f, _merge_type((f,), kinds, children), n) for f, n in line_counts.items()]
+    found = field_values(lines).groupBy("field").agg(
+        F.expr("schema_of_variant_agg(value)").alias("merged"), F.count(F.lit(1)).alias("lines"),
+        F.collect_set(J.kind("value")).alias("kinds")).collect()
+
+    def name(merged: str, kinds: set[str]) -> str:
+        if kinds <= {"integer", "null"} and "integer" in kinds:
+            return "bigint"  # also beyond 64 bits
+        # Spark's parser of type names calls an object a struct; quoted names stay as they are.
+        return _merged_type(T.DataType.fromDDL(re.sub(
+            r"`(?:[^`]|``)*`|OBJECT(?=<)", lambda m: "STRUCT" if m[0] == "OBJECT" else m[0], merged)))
+
+    rows = [(r["field"], name(r["merged"], set(r["kinds"])), r["lines"]) for r in found]
     return spark.createDataFrame(rows, "field string, spark_type string, lines bigint")
 
 

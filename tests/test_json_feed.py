@@ -199,6 +199,15 @@ def test_infer_schema_merges_nested_kinds(spark):
                    "c": "string", "d": "string"}
 
 
+def test_infer_schema_of_odd_values(spark):
+    lines = ['{"big":12345678901234567890,"whole":2.0,"power":1e2,"empty":{},"none":[],"deep":{"x y":[[1]],"OBJECT<":{"`":null}}}',
+             '{"big":1,"whole":1,"deep":{"A":[1,2.0],"a":[1,"x"]},"mixed":{"b":1}}', '{"mixed":[1],"none":[null]}']
+    got = {r["field"]: r["spark_type"] for r in JL.infer_schema(_lines_df(spark, lines)).collect()}
+    assert got == {"big": "bigint", "whole": "double", "power": "double", "empty": "struct<>", "none": "array<string>",
+                   "deep": "struct<A:array<double>,OBJECT<:struct<`:string>,a:array<string>,x y:array<array<bigint>>>",
+                   "mixed": "string"}
+
+
 def test_feed_quality_matches_plain_python(spark):
     df = _lines_df(spark)
     got = {r["source_file"]: tuple(r)[1:] for r in JL.feed_quality_by_file(df, S.IMPRESSION_SCHEMA).collect()}

@@ -162,3 +162,56 @@ def test_stability_index_matches_plain_python(spark):
         e_f, a_f = max(es, 1e-6), max(as_, 1e-6)
         assert got[b]["expected_rows"] == en and got[b]["actual_rows"] == an
         assert got[b]["psi"] == pytest.approx((a_f - e_f) * math.log(a_f / e_f), abs=1e-12)
+
+
+def plain_auc(scored):
+    """Every click against every other row: the share of pairs in order, equal ones as half."""
+    clicks, others = ([p for p, click in scored if click == side] for side in (1, 0))
+    pairs = [(c > o) + 0.5 * (c == o) for c in clicks for o in others]
+    return sum(pairs) / len(pairs) if pairs else None
+
+
+def test_predictive_power_equals_all_pairs(spark):
+    make = random.Random(9)
+    rows = [(make.choice(["a", "b", "c", None]), make.choice([None, 1, 2]), "same", i, int(make.random() < 0.3)) for i in range(200)]
+    train, test = rows[:120], [*rows[120:], ("new", 1, "same", -1, 1)]
+    names = ["text", "number", "constant", "unique"]
+    frame = lambda part: spark.createDataFrame(part, "text string, number int, constant string, unique int, label int")
+    found = E.column_predictive_power(frame(train), frame(test), {c: F.col(c).cast("string") for c in names}).collect()
+    overall = sum(r[-1] for r in train) / len(train)
+    for row in found:
+        at = names.index(row["column"])
+        rate = {v: [r[-1] for r in train if r[at] == v] for v in {r[at] for r in train}}
+        scored = [(sum(rate[r[at]]) / len(rate[r[at]]) if r[at] in rate else overall, r[-1]) for r in test]
+        assert row["values"] == len(rate) and row["unseen"] == sum(r[at] not in rate for r in test)
+        assert row["auc"] == pytest.approx(plain_auc(scored), abs=1e-12)
+    assert sorted(r["column"] for r in found) == sorted(names)
+    assert {r["column"]: r["auc"] for r in found}["constant"] == 0.5
+
+
+def test_predictive_power_without_rows(spark):
+    empty = spark.createDataFrame([], "a string, label int")
+    assert [tuple(r) for r in E.column_predictive_power(empty, empty, {"a": F.col("a")}).collect()] == [("a", 0, 0, None)]
+
+
+def test_thresholds_equal_a_plain_count(spark):
+    make = random.Random(4)
+    edges = [k / 100 for k in range(101)]
+    rows = [(p, make.choice([0, 1, None])) for p in [*edges, *(math.nextafter(p, 1) for p in edges[:-1]), *(make.random() for _ in range(100))]]
+    found = [r.asDict() for r in E.threshold_table(spark.createDataFrame(rows, "probability double, label int")).orderBy("percent").collect()]
+    clicks = sum(label == 1 for _, label in rows)
+    for percent, row in enumerate(found, 1):
+        above = [label for p, label in rows if p > percent / 100]
+        hits = above.count(1)
+        assert (row["percent"], row["predicted"], row["hits"]) == (percent, len(above), hits)
+        assert row["precision"] == (hits / len(above) if above else None) and row["recall"] == hits / clicks
+        assert row["f1"] == pytest.approx(2 * hits / (len(above) + clicks))
+    best = max(found, key=lambda r: (r["f1"], -r["percent"]))
+    assert len(found) == 99 and [r["percent"] for r in found if r["chosen"]] == [best["percent"]]
+
+
+def test_thresholds_without_clicks(spark):
+    for rows in ([], [(0.9, 0)]):
+        found = E.threshold_table(spark.createDataFrame(rows, "probability double, label int")).collect()
+        assert [r["percent"] for r in found if r["chosen"]] == [1] and len(found) == 99
+        assert {(r["recall"], r["f1"]) for r in found} == {(None, 0.0)}
