@@ -88,6 +88,18 @@ def test_lines_with_a_fifth_of_their_words_replaced_are_found(frame):
     assert found == {i: text if i < 100 else "" for i, text in texts.items()}
 
 
+def test_rows_with_one_id_keep_their_own_lines(frame, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LINES_AT_ONCE", 2)
+    line, own, other = prose(1, 30), prose(2, 30), prose(3, 30)
+    texts = [(1, f"{own}\n{line}"), (2, f"{line}\n{other}"), (2, f"{own}\n{prose(4, 30)}"), (2, None), (None, line)]
+    rows = frame(texts).selectExpr("*", "'x' AS id", "'y' AS `lines`", "'z' AS digest", "1 AS `a.b`")
+    found = line_dedup.without_repeated_lines(rows)
+    assert found.columns == rows.columns
+    assert sorted(((r.doc_id, r.text) for r in found.collect()), key=repr) == sorted(
+        [(1, texts[0][1]), (2, other), (2, prose(4, 30)), (2, None), (None, line)], key=repr)
+    assert {(r.id, r["lines"], r.digest, r["a.b"]) for r in found.collect()} == {("x", "y", "z", 1)}
+
+
 def test_short_licence_lines_stand_once(frame):
     licence = "Licensed under the Apache License, Version 2.0."
     texts = {1: f"Usage\n{licence}", 2: f"Usage\n{licence}\nAll rights reserved", 3: f"{licence.upper()}\nAll rights reserved.\nNo rights reserved"}
