@@ -27,6 +27,10 @@ from pyspark.sql import functions as F
 
 #: Words and symbol pairs that each task remembers before it starts afresh.
 REMEMBERED = 250_000
+#: Bytes of text that are split into words at once.
+BLOCK = 1 << 16
+
+_SPACE = re.compile(rb"\s")
 
 
 class Transducer:
@@ -39,40 +43,94 @@ class Transducer:
         for a, b in merges:
             length[a + b] = length.get(a, 1) + length.get(b, 1)
         self.lookahead = max(length.values(), default=1)
+        self.origin: dict[str, tuple[str, str, int] | None] = {}
         self.stands: dict[tuple[str, str], bool] = {}
-
-    def merged(self, symbols: list[str]) -> list[str]:
-        """Apply the merge list to a short run: always the earliest merge first."""
-        while len(symbols) > 1:
-            rank, i = min((self.rank.get(pair, len(self.rank)), i) for i, pair in enumerate(zip(symbols, symbols[1:])))
-            if rank == len(self.rank):
-                break
-            pair, out, i = (symbols[i], symbols[i + 1]), [], 0
-            while i < len(symbols):
-                joined = tuple(symbols[i:i + 2]) == pair
-                out.append(symbols[i] + symbols[i + 1] if joined else symbols[i])
-                i += 1 + joined
-            symbols = out
-        return symbols
+        self.endings: dict[str, str] = {"": ""}
 
     def symbols(self, token: str) -> list[str]:
         ended = bool(self.word_end) and token.endswith(self.word_end) and token != self.word_end
         letters = list(token[:-len(self.word_end)] if ended else token)
         return letters[:-1] + [letters[-1] + self.word_end] if ended else letters
 
+    def made(self, token: str) -> tuple[str, str, int] | None:
+        """The last merge that makes ``token`` from its own letters: both parts and the rank,
+        which is -1 for a single letter. None if the merges do not come to that token."""
+        if token not in self.origin:
+            symbols, last = self.symbols(token), ("", "", -1)
+            while len(symbols) > 1:
+                rank, i = min((self.rank.get(pair, len(self.rank)), i) for i, pair in enumerate(zip(symbols, symbols[1:])))
+                if rank == len(self.rank):
+                    break
+                pair, out, i = (symbols[i], symbols[i + 1]), [], 0
+                while i < len(symbols):
+                    joined = tuple(symbols[i:i + 2]) == pair
+                    out.append(symbols[i] + symbols[i + 1] if joined else symbols[i])
+                    i += 1 + joined
+                symbols, last = out, (*pair, rank)
+            self.origin[token] = last if len(symbols) == 1 else None
+        return self.origin[token]
+
     def compatible(self, left: str, right: str) -> bool:
         """Whether both tokens survive side by side; an empty ``left`` asks whether
-        ``right`` survives alone."""
+        ``right`` survives alone.
+
+        Going back in time, the later one of the two last merges is undone. What then
+        stood on both sides of the border must not have a merge that came first.
+        """
         known = self.stands.get((left, right))
         if known is None:
             if len(self.stands) > REMEMBERED:
                 self.stands.clear()
-            known = self.merged(self.symbols(left) + self.symbols(right)) == [left, right][not left:]
-            self.stands[left, right] = known
+            known = self.stands[left, right] = self._compatible(left, right)
         return known
 
+    def _compatible(self, left: str, right: str) -> bool:
+        if self.made(right) is None or left and self.made(left) is None:
+            return False
+        until = len(self.rank)
+        while left:
+            if self.rank.get((left, right), until) < until:
+                return False
+            (_, inner, left_rank), (outer, _, right_rank) = self.made(left), self.made(right)
+            if left_rank == right_rank == -1:
+                break
+            if left_rank > right_rank:
+                left, until = inner, left_rank
+            else:  # of equal merges, the one further left comes first
+                right, until = outer, right_rank + 1
+        return True
+
+    def ending(self, text: str, letters: int) -> str:
+        """The last token of what is read so far: ``text``, of so many letters. It is the one
+        ending that stands beside the token before it."""
+        for start in range(letters):
+            token = text[start:]
+            if token in self.ids:
+                before = text[:start]
+                last = self.endings.get(before)
+                if last is None:
+                    if len(self.endings) > REMEMBERED:
+                        self.endings.clear()
+                    last = self.endings[before] = self.ending(before, start)
+                if (last or not start) and self.compatible(last, token):
+                    return token
+        return ""
+
+    def encode_short(self, piece: str) -> list[str]:
+        """The tokens of a piece within the lookahead. None of them is final before its end,
+        and what its beginnings come to is remembered for other pieces."""
+        text, letters, found = piece + self.word_end, len(piece), []
+        while letters:
+            token = self.ending(text, letters)
+            if not token:
+                break
+            found.append(token)
+            letters = len(text) - len(token)
+            text = text[:letters]
+        return found[::-1]
+
     def encode(self, letters: Iterable[str]) -> Iterator[str]:
-        """The tokens of one piece, each as soon as it is final."""
+        """The tokens of one piece of any length, each as soon as it is final."""
         endings: list[tuple[str, int]] = [("", -1)]  # last token, and where it starts, for each place since the last final one
         held: list[str] = []
         after = iter(letters)
@@ -130,6 +188,7 @@ class Codec:
         self.split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         names = {i: token for token, i in {**model["vocab"], **self.special}.items()}
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
+        self.codes = {token: i.to_bytes(4, "little") for token, i in model["vocab"].items()}
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -138,30 +197,55 @@ class Codec:
         if known is None:
             if len(self.pieces) > REMEMBERED:
                 self.pieces.clear()
-            ids = self.transducer.ids
-            known = np.array([ids[token] for token in self.transducer.encode(piece)], "<u4").tobytes()
-            self.pieces[piece] = known
+            use = self.transducer
+            tokens = use.encode_short(piece) if len(piece) <= use.lookahead else use.encode(piece)
+            known = self.pieces[piece] = b"".join([self.codes[token] for token in tokens])
         return known
 
-    def _word(self, word: bytes) -> bytes:
-        """The ids of a run without white space, which no token extends beyond."""
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of runs without white space, which no token extends beyond.
+        They are normalised and split into pieces together."""
+        texts = [word.decode("utf-8", "surrogatepass") for word in words]
+        line = " ".join(texts)
+        normal = self.rules.normalizer.normalize_str(line) if self.rules.normalizer else line
+        ends = np.array([len(part) + 1 for part in normal.split(" ")]).cumsum()
+        if len(ends) != len(words) or (self.split and self.split.search(line)):
+            # One of them has a special token, or white space of another kind.
+            for word, text in zip(words, texts):
+                self.words[word] = self._word(text)
+            return
+        pieces = self.rules.pre_tokenizer.pre_tokenize_str(normal)
+        bounds = np.searchsorted([at for _, (at, _) in pieces], ends).tolist()
+        ids = [self._piece(piece) for piece, _ in pieces]
+        for word, begin, end in zip(words, [0, *bounds], bounds):
+            self.words[word] = b"".join(ids[begin:end])
+
+    def _word(self, text: str) -> bytes:
         out = []
-        text = word.decode("utf-8", "surrogatepass")
         for part in self.split.split(text) if self.split else [text]:
             if part in self.special:
                 out.append(self.special[part].to_bytes(4, "little"))
             elif part:
                 normal = self.rules.normalizer.normalize_str(part) if self.rules.normalizer else part
                 out += [self._piece(piece) for piece, _ in self.rules.pre_tokenizer.pre_tokenize_str(normal)]
-        self.words[word] = found = b"".join(out)
-        return found
+        return b"".join(out)
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        known, own = self.words, self._word
-        return b"".join([known.get(word) or own(word) for word in text.encode("utf-8", "surrogatepass").split()])
+        """The ids of a text as little-endian unsigned 32-bit integers. It is read in blocks
+        that end at white space."""
+        data, out, start = text.encode("utf-8", "surrogatepass"), [], 0
+        while start < len(data):
+            gap = _SPACE.search(data, start + BLOCK)
+            end = gap.end() if gap else len(data)
+            words, known = data[start:end].split(), self.words
+            if len(known) > REMEMBERED:
+                known.clear()
+            new = [word for word in dict.fromkeys(words) if word not in known]
+            if new:
+                self._learn(new)
+            out += [known[word] for word in words]
+            start = end
+        return b"".join(out)
 
     def tokens(self, ids: bytes) -> str:
         """The tokens by name, separated by spaces: how a tokenizer without a decoder of
