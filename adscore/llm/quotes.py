@@ -50,12 +50,21 @@ def quoted_passages(messages: DataFrame) -> DataFrame:
 
 def reply_links(messages: DataFrame) -> DataFrame:
     """(id, reply_to): for each message that quotes an earlier one, the message that it
-    answers. The least nested quote with a known origin decides, then the longer one."""
-    lines = quoted_passages(messages).withColumn("origin", F.when(F.col("level") == 0, F.col("id")))
+    answers. The least nested quote with a known origin decides; of several origins there,
+    the one with the sentence that the fewest messages wrote, then the longer one. So a
+    notice below many messages does not decide while anything else is quoted.
+
+    Of messages that share an id, only the first one's quotes count: each link then leads
+    to an id that began earlier, and no chain of links comes back to its start.
+    """
+    lines = stored(quoted_passages(messages).withColumn("origin", F.when(F.col("level") == 0, F.col("id"))), "passages")
     lines = lines.withColumn("own", F.col("level") == 0)
-    found = latest_before(lines, "passage", "sent", ["id", "own"], "origin", "source").where("level > 0 and source is not null")
-    votes = found.groupBy("id", "level", "source").agg(F.sum("chars").alias("chars"))
-    return votes.groupBy("id").agg(F.max_by("source", F.struct(-F.col("level"), "chars", "source")).alias("reply_to"))
+    found = latest_before(lines, "passage", "sent", ["id", "own"], "origin", "source").where("level > 0 and source <> id")
+    writers = lines.where("own").groupBy("passage").agg(F.count("*").alias("writers"))
+    votes = found.join(writers, "passage").groupBy("id", "sent", "level", "source").agg(F.min("writers").alias("writers"), F.sum("chars").alias("chars"))
+    first = messages.groupBy("id").agg(F.min("sent").alias("sent"))
+    return votes.join(first, ["id", "sent"]).groupBy("id").agg(
+        F.max_by("source", F.struct(-F.col("level"), -F.col("writers"), "chars", "source")).alias("reply_to"))
 
 
 def thread_roots(links: DataFrame) -> DataFrame:

@@ -236,6 +236,24 @@ def test_wrapped_quotes_find_their_source(spark):
     assert {i: r.reply_to for i, r in found.items()} == {1: None, 2: 1, 3: 2, 4: 1, 5: None, 6: 5}
 
 
+def test_a_shared_notice_does_not_decide_the_reply(spark):
+    # made-up messages, all with the same notice below
+    notice = "This message is confidential and meant for its addressee alone. Please delete it if you are not."
+    quoted = f"> Shall we meet?\n> {notice}"
+    rows = [(1, 10, f"Shall we meet?\n{notice}"), (2, 20, f"The printer is broken.\n{notice}"), (3, 30, f"Yes.\n{quoted}\n{notice}")]
+    found = quotes.reply_conversations(spark.createDataFrame(rows, "message_id long, sent long, text string"))
+    assert {r.message_id: r.reply_to for r in found.collect()} == {1: None, 2: None, 3: 1}
+
+
+def test_repeated_message_ids_end(spark):
+    # made-up messages; the later ones of an id quote what answers the first one
+    rows = [(1, 10, "A first thought."), (1, 20, "More.\n> A first thought."), (2, 30, "An answer.\n> A first thought."),
+            (1, 40, "Thanks.\n> An answer."), (3, 50, "Bye.\n> Thanks.")]
+    found = quotes.reply_conversations(spark.createDataFrame(rows, "message_id long, sent long, text string"))
+    assert sorted((r.message_id, r.sent, r.reply_to, r.depth, r.conversation_id) for r in found.collect() if r.message_id > 1) == [
+        (2, 30, 1, 1, 1), (3, 50, 1, 1, 1)]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     headers = lambda tag, more="a": {"ETag": tag, "X-More": more, "Date": more}
     rows = [(1, "http://www.a.org/x/", 1, "response", headers("t1")), (2, "https://A.org/x#top", 5, "response", headers("t2")),
