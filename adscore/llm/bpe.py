@@ -188,6 +188,7 @@ class Codec:
         self.split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         names = {i: token for token, i in {**model["vocab"], **self.special}.items()}
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
+        self.bytes = [self._bytes_of(name) for name in self.names]
         self.codes = {token: i.to_bytes(4, "little") for token, i in model["vocab"].items()}
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
@@ -254,18 +255,19 @@ class Codec:
         return " ".join([names[i] for i in np.frombuffer(ids, "<u4").tolist()])
 
     def text(self, ids: bytes) -> str:
-        """The text that the ids stand for, with a space after each finished word."""
-        values, end = _byte_values(), self.transducer.word_end
+        """The text that the ids stand for, with a space after each finished word. The bytes
+        of a block of ids go through a decoder that keeps a character open over its end."""
         reader, out = codecs.getincrementaldecoder("utf-8")("replace"), []
-        for i in np.frombuffer(ids, "<u4").tolist():
-            name = self.names[i]
-            ended = bool(end) and name.endswith(end)
-            letters = name[:-len(end)] if ended else name
-            out.append(reader.decode(bytes(values[x] for x in letters)))
-            if ended:
-                out.append(" ")
+        values = np.frombuffer(ids, "<u4")
+        for start in range(0, len(values), BLOCK):
+            out.append(reader.decode(b"".join([self.bytes[i] for i in values[start:start + BLOCK].tolist()])))
         return "".join(out) + reader.decode(b"", final=True)
 
+    def _bytes_of(self, name: str) -> bytes:
+        values, end = _byte_values(), self.transducer.word_end
+        ended = bool(end) and name.endswith(end)
+        return bytes(values[x] for x in (name[:-len(end)] if ended else name)) + b" " * ended
+
 
 @lru_cache(maxsize=1)
 def _byte_values() -> dict[str, int]:
