@@ -92,7 +92,7 @@ def run_keys(words: np.ndarray, begin: np.ndarray, end: np.ndarray, frequent: np
 
 
 def frequent_runs(texts: DataFrame, min_words: int) -> np.ndarray:
-    """Which hash classes hold frequent runs, judged by an eighth of the documents."""
+    """Which hash classes hold frequent runs, counted over all documents."""
     def count(parts):
         total = np.zeros(CLASSES, np.int64)
         for part in parts:
@@ -101,11 +101,10 @@ def frequent_runs(texts: DataFrame, min_words: int) -> np.ndarray:
                 total += np.bincount((word_runs(words, begin, end)[0] >> np.uint64(48)).astype(np.int64), minlength=CLASSES)
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], names=["class", "n"])
 
-    some = texts.where(F.pmod(F.xxhash64("id"), F.lit(8)) == 0).select("text")
     total = np.zeros(CLASSES, np.int64)
-    for index, n in some.mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n")).collect():
+    for index, n in texts.select("text").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n")).collect():
         total[index] = n
-    return total > 1.5 * total.mean() + 50
+    return total > 1.5 * total.mean() + 400
 
 
 def parity_bitmaps(words: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:

@@ -115,6 +115,12 @@ def test_frequent_runs_make_keys_in_pairs_only():
         assert np.array_equal(keys[line == 0], keys[line == 1])
 
 
+def test_frequent_runs_are_counted_in_every_document(frame):
+    lines = "\n".join(f"one two three w{i} x{i} y{i} z{i}" for i in range(600))  # made up for the test
+    for i in range(3):
+        assert line_dedup.frequent_runs(frame({i: lines}).toDF("id", "text", "lang", "source", "n_chars"), 5).sum() == 1
+
+
 def test_edit_similarity_is_exact():
     def common(a, b):
         table = np.zeros((len(a) + 1, len(b) + 1), int)
