@@ -248,6 +248,27 @@ def test_concurrent_fits_equal_sequential_fits(spark):
     assert together == one_by_one
 
 
+def test_folds_share_one_count_of_category_values(spark, monkeypatch):
+    from adscore.operators import vocabulary as V
+    from adscore.plans import model_queries as M
+    tables, count, calls = data_dir("sf0.001"), V.value_counts, []
+    monkeypatch.setattr(V, "value_counts", lambda *a, **k: calls.append(a) or count(*a, **k))
+    M.cross_validated_auc(spark, tables)
+    assert len(calls) == 1
+    rows = clean_training_rows(read_table(spark, tables, "impressions")).withColumn("part", F.crc32(S.IMPID) % 3)
+    apart = V.total_counts(count(rows, parts=["part"]))
+    assert sorted(map(tuple, apart.collect())) == sorted(map(tuple, count(rows).collect()))
+
+
+def test_rows_are_placed_by_hash_of_their_ids(spark):
+    from adscore.plans.model import in_fixed_order
+    ids = [(f"i{i % 90}" if i % 7 else None, f"u{i % 5}", i if i % 3 else None, i % 2, float(i)) for i in range(200)]
+    rows = spark.createDataFrame(ids, "impid string, user string, timestamp long, label int, x double")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plain = rows.repartition(n, S.IMPID, S.USER, S.TIMESTAMP).select("label", "x").sortWithinPartitions("label", "x")
+    assert in_fixed_order(rows, ["x"]).rdd.glom().collect() == plain.rdd.glom().collect()
+
+
 def test_backtest_days_cover_their_rows(spark):
     import datetime as dt
     from adscore.plans import model_queries as M
