@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from adscore.llm import bpe, decontamination, fertility, line_crf, line_dedup, ngram_join, quotes, revisits, secret_scan, toxicity
-from adscore.llm.grouping import components
+from adscore.llm.grouping import SHUFFLE_CLEANUP, components, stored
 from llm_texts import prose
 
 ODD = [(900, None), (901, ""), (902, " \n\t "), (903, "x"), (904, "word " * 30_000), (None, "one two three four five six")]
@@ -20,6 +20,15 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 1 for i in range(1, 21)} | {i: 100 for i in range(100, 130)}
 
 
+def test_stored_rows_leave_no_shuffle_files(spark):
+    def files():
+        return spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ").count("/shuffle_")
+    before, setting = files(), spark.conf.get(SHUFFLE_CLEANUP, None)
+    rows = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("rest")).count(), "counts")
+    assert files() <= before and spark.conf.get(SHUFFLE_CLEANUP, None) == setting
+    assert rows.count() == 7
+
+
 def test_ngram_join_equals_comparison_of_all_pairs(frame):
     texts = {i: prose(i, 80) for i in range(1, 30)}
     for i in range(30, 60):  # near copies of three texts, with one to four changed words
