@@ -27,6 +27,8 @@ from adscore.llm.word_hashes import batches, byte_codes, mix, shingles
 CLASSES = 1 << 16
 #: The least number of bits in the parity bitmap of a set.
 LEAST_BITS = 512
+#: Texts whose index rows or sets a task holds at once.
+TEXTS_AT_ONCE = 1 << 10
 
 
 def _classes(sets: np.ndarray) -> np.ndarray:
@@ -95,6 +97,11 @@ def parity_bitmap(found: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
+def folded_bitmap(bitmap: np.ndarray) -> np.ndarray:
+    """A parity bitmap folded to the least number of bits."""
+    return np.bitwise_xor.reduce(bitmap.reshape(-1, LEAST_BITS // 64), axis=0)
+
+
 def different_bits(a: Column, b: Column) -> Column:
     """In how many bits two bitmaps differ; of two sizes, the larger one is folded."""
     def folded(x, other):
@@ -124,7 +131,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     frequent = counts > 1.5 * counts.mean() + 50
 
     def index(parts):
-        for part in parts:
+        for part in (some.slice(start, TEXTS_AT_ONCE) for some in parts for start in range(0, len(some), TEXTS_AT_ONCE)):
             sizes, marks, keys, parity = [], [], [], []
             for found in shingle_sets(part.column(1), size):
                 sizes.append(len(found))
@@ -134,22 +141,28 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
                 keys.append(prefix_keys(found, counts, frequent, percent).view(np.int64))
             ends = np.cumsum([0, *map(len, keys)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
+            short = [folded_bitmap(bits) for bits in parity]
+            long = [bits if len(bits) > LEAST_BITS // 64 else None for bits in parity]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()),
-                                              lists, pa.array(parity, pa.list_(pa.int64()))],
-                                             names=["id", "n_shingles", "mark", "keys", "parity"])
+                                              lists, pa.array(short, pa.list_(pa.int64())), pa.array(long, pa.list_(pa.int64()))],
+                                             names=["id", "n_shingles", "mark", "keys", "parity", "long_parity"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    indexed = stored(texts.mapInArrow(index, f"id {kind}, n_shingles long, mark binary, keys array<long>, parity array<long>"), "shingle-index")
+    indexed = stored(texts.mapInArrow(index, f"id {kind}, n_shingles long, mark binary, keys array<long>, parity array<long>, long_parity array<long>"), "shingle-index")
     same = stored(indexed.where("mark is not null and id is not null").groupBy("mark").agg(F.min("id").alias("same")), "equal-sets")
     nodes = indexed.join(same.select(F.col("same").alias("id")).distinct(), "id", "left_semi")
     keys = nodes.select(F.explode("keys").alias("key"), F.col("id").alias("node"))
-    sketches = nodes.select(F.col("id").alias("node"), F.struct("n_shingles", "parity").alias("sketch"))
+    sketches = nodes.select(F.col("id").alias("node"), F.struct(
+        "n_shingles", *[F.col("parity")[i].alias(f"p{i}") for i in range(LEAST_BITS // 64)], "long_parity").alias("sketch"))
 
     def possible(a, b):
         n, m = a["n_shingles"], b["n_shingles"]
-        different = different_bits(a["parity"], b["parity"])
         # The sets have n + m - 2 * shared different shingles; linked, (100 + percent) * shared >= percent * (n + m).
-        return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * different <= (100 - percent) * (n + m))
+        few = lambda different: (100 + percent) * different <= (100 - percent) * (n + m)
+        folded = sum(F.bit_count(a[f"p{i}"].bitwiseXOR(b[f"p{i}"])) for i in range(LEAST_BITS // 64))
+        both_long = a["long_parity"].isNotNull() & b["long_parity"].isNotNull()
+        return ((100 * F.least(n, m) >= percent * F.greatest(n, m)) & few(folded)
+                & F.when(both_long, few(different_bits(a["long_parity"], b["long_parity"]))).otherwise(True))
 
     def verify(pairs):
         pairs = stored(pairs, "pairs")
@@ -171,7 +184,7 @@ def _sets_of(texts: DataFrame, pairs: DataFrame, size: int, kind: str) -> DataFr
     """The full shingle sets of the documents that occur in ``pairs``. Half of each
     hash tells the shingles of two documents apart and halves what is moved."""
     def full(parts):
-        for part in parts:
+        for part in (some.slice(start, TEXTS_AT_ONCE) for some in parts for start in range(0, len(some), TEXTS_AT_ONCE)):
             sets = [(found >> np.uint64(32)).astype(np.uint32).view(np.int32) for found in shingle_sets(part.column(1), size)]
             ends = np.cumsum([0, *map(len, sets)])
             yield pa.RecordBatch.from_arrays(

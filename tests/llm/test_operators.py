@@ -69,6 +69,15 @@ def test_linked_sets_share_a_key():
             assert np.array_equal(a, b) or len(np.intersect1d(*keys)), (n, len(b), percent, share)
 
 
+def test_long_near_copies_are_linked(frame):
+    long = prose(1, 540).split()  # its bitmap has twice as many bits as that of the shorter copy
+    texts = {1: " ".join(long), 2: " ".join(long[:500]), 3: " ".join(["new", *long[1:]]), 4: prose(2, 540), 5: " ".join(long[:400])}
+    found = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(frame(texts), size=4, percent=85).collect()}
+    assert found == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5}
+    bits = ngram_join.parity_bitmap(np.arange(700, dtype=np.uint64))
+    assert len(bits) == 16 and np.bitwise_count(ngram_join.folded_bitmap(bits).view(np.uint64)).sum() == 512 - (700 - 512)
+
+
 def test_ngram_join_takes_odd_and_empty_tables(frame):
     found = ngram_join.near_duplicates(frame(ODD + ODD[:1])).collect()
     assert len(found) == len(ODD) + 1 and all(r[2] == r[0] for r in found)
