@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adscore.llm.grouping import linked_groups, stored
+from adscore.llm.grouping import linked_groups, shared_keys, stored
 from adscore.llm.word_hashes import PUNCTUATION, WHITE_SPACE, byte_codes, mix, word_hashes
 
 #: Keys of a line. With more of them, fewer alike lines of over 18 words go unseen:
@@ -171,20 +171,21 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
                     first, last = begin[now], end[now]
                     keys, owner = run_keys(words, first, np.where(last - first < min_words, first, last), frequent)
                     bounds = np.searchsorted(owner, np.arange(len(first) + 1))
-                    parity = pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1) * PARITY_WORDS, pa.int32()),
-                                                      pa.array(parity_bitmaps(words, first, last)))
+                    parity = parity_bitmaps(words, first, last).reshape(-1, PARITY_WORDS)
                     yield pa.RecordBatch.from_arrays(
                         [some.column(0).take(pa.array(row[now])), some.column(1).take(pa.array(row[now])), pa.array(place[now], pa.int32()),
-                         pa.array(marks[now].view(np.int64)), pa.array(last - first, pa.int32()), parity,
-                         pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys.view(np.int64)))],
-                        names=["id", "digest", "line", "mark", "n_words", "parity", "keys"])
+                         pa.array(marks[now].view(np.int64)), pa.array(last - first, pa.int32()),
+                         pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys.view(np.int64))),
+                         *[pa.array(parity[:, i]) for i in range(PARITY_WORDS)]],
+                        names=["id", "digest", "line", "mark", "n_words", "keys", *bits])
 
-    columns = f"id {kind}, digest long, line int, mark long, n_words int, parity array<long>, keys array<long>"
+    bits = [f"p{i}" for i in range(PARITY_WORDS)]
+    columns = f"id {kind}, digest long, line int, mark long, n_words int, keys array<long>, " + ", ".join(f"{x} long" for x in bits)
     lines = stored(texts.mapInArrow(index, columns), "lines")
-    distinct = stored(lines.groupBy("mark").agg(F.min(F.struct("id", "digest", "line")).alias("first"), F.count("*").alias("n"),
-                                                F.first("keys").alias("keys"), F.first("n_words").alias("n_words"), F.first("parity").alias("parity")), "distinct-lines")
-    keys = distinct.select(F.explode("keys").alias("key"), F.col("mark").alias("node"))
-    sketches = distinct.select(F.col("mark").alias("node"), F.struct("n_words", *[F.col("parity")[i].alias(f"p{i}") for i in range(PARITY_WORDS)]).alias("sketch"))
+    distinct = stored(lines.groupBy("mark").agg(F.min(F.struct("id", "digest", "line")).alias("first"), F.count("*").alias("n")), "distinct-lines")
+    keys = shared_keys(lines.where("size(keys) > 0").select(F.col("mark").alias("node"), "keys"))
+    sketches = (lines.groupBy(F.col("mark").alias("node")).agg(*[F.first(x).alias(x) for x in ("n_words", *bits)])
+                .select("node", F.struct("n_words", *bits).alias("sketch")))
 
     def possible(a, b):  # alike lines have few words that only one of them has
         different = sum(F.bit_count(a[f"p{i}"].bitwiseXOR(b[f"p{i}"])) for i in range(PARITY_WORDS))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adscore.llm.grouping import linked_groups, stored
+from adscore.llm.grouping import linked_groups, shared_keys, stored
 from adscore.llm.word_hashes import batches, byte_codes, mix, shingles
 
 CLASSES = 1 << 16
@@ -151,7 +151,10 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     indexed = stored(texts.mapInArrow(index, f"id {kind}, n_shingles long, mark binary, keys array<long>, parity array<long>, long_parity array<long>"), "shingle-index")
     same = stored(indexed.where("mark is not null and id is not null").groupBy("mark").agg(F.min("id").alias("same")), "equal-sets")
     nodes = indexed.join(same.select(F.col("same").alias("id")).distinct(), "id", "left_semi")
-    keys = nodes.select(F.explode("keys").alias("key"), F.col("id").alias("node"))
+    # Equal sets count as one item here, so the lists of keys need no join with their ids.
+    of_sets = indexed.where("mark is not null and id is not null").select(F.xxhash64("mark").alias("node"), "keys")
+    keys = (shared_keys(of_sets).withColumnRenamed("node", "set")
+            .join(same.select(F.xxhash64("mark").alias("set"), F.col("same").alias("node")), "set").select("key", "node"))
     sketches = nodes.select(F.col("id").alias("node"), F.struct(
         "n_shingles", *[F.col("parity")[i].alias(f"p{i}") for i in range(LEAST_BITS // 64)], "long_parity").alias("sketch"))
 

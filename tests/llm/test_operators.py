@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from adscore.llm import bpe, decontamination, fertility, line_crf, line_dedup, ngram_join, quotes, revisits, secret_scan, toxicity
+from adscore.llm import bpe, decontamination, fertility, grouping, line_crf, line_dedup, ngram_join, quotes, revisits, secret_scan, toxicity
 from adscore.llm.grouping import SHUFFLE_CLEANUP, components, stored
 from llm_texts import prose
 
@@ -288,3 +289,11 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert {i: (r.outcome, r.response_id) for i, r in found.items()} == {
         3: ("resolved", 1), 4: ("changed", None), 5: ("missing", None), 6: ("missing", None), 7: ("unverified", 2)}
     assert found[3].headers == {"etag": "t1", "x-more": "a", "date": "b"}
+
+
+@pytest.mark.parametrize("at_once", [1, 1 << 19])
+def test_keys_of_one_item_go_and_all_others_stay(spark, monkeypatch, at_once):
+    monkeypatch.setattr(grouping, "KEYS_AT_ONCE", at_once)
+    items = [("a", [1, 2, -7]), ("b", [2, 3]), ("c", [2, 4, -7]), ("d", []), ("e", [5]), ("e", [5])]
+    found = grouping.shared_keys(spark.createDataFrame(items, "node string, keys array<long>").repartition(3)).collect()
+    assert sorted(map(tuple, found)) == [(-7, "a"), (-7, "c"), (2, "a"), (2, "b"), (2, "c")]
