@@ -45,7 +45,6 @@ class Transducer:
         self.lookahead = max(length.values(), default=1)
         self.origin: dict[str, tuple[str, str, int] | None] = {}
         self.stands: dict[tuple[str, str], bool] = {}
-        self.endings: dict[str, str] = {"": ""}
 
     def symbols(self, token: str) -> list[str]:
         ended = bool(self.word_end) and token.endswith(self.word_end) and token != self.word_end
@@ -100,34 +99,39 @@ class Transducer:
                 right, until = outer, right_rank + 1
         return True
 
-    def ending(self, text: str, letters: int) -> str:
-        """The last token of what is read so far: ``text``, of so many letters. It is the one
-        ending that stands beside the token before it."""
-        for start in range(letters):
-            token = text[start:]
-            if token in self.ids:
-                before = text[:start]
-                last = self.endings.get(before)
-                if last is None:
-                    if len(self.endings) > REMEMBERED:
-                        self.endings.clear()
-                    last = self.endings[before] = self.ending(before, start)
-                if (last or not start) and self.compatible(last, token):
-                    return token
-        return ""
-
     def encode_short(self, piece: str) -> list[str]:
-        """The tokens of a piece within the lookahead. None of them is final before its end,
-        and what its beginnings come to is remembered for other pieces."""
-        text, letters, found = piece + self.word_end, len(piece), []
-        while letters:
-            token = self.ending(text, letters)
-            if not token:
-                break
+        """The tokens of a piece within the lookahead. None of them is final before its end.
+
+        The longest token that survives beside the one before it comes next. Where none
+        does, the one before it was too long. Only one encoding leads to each place, so a
+        place that had to be left is not entered again.
+        """
+        text, ids, stands = piece + self.word_end, self.ids, self.stands
+        if text in ids and self.compatible("", text):
+            return [text]
+        size, letters = len(text), len(piece)
+        found, left, last, start, end = [], set(), "", 0, letters - 1
+        while True:
+            while end > start:
+                token = text[start:end]
+                if token in ids and end not in left:
+                    known = stands.get((last, token))
+                    if self.compatible(last, token) if known is None else known:
+                        break
+                # The last letter and the word's end are one symbol.
+                end = letters - 1 if end == size else end - 1
+            else:
+                if not found:
+                    return []
+                left.add(start)
+                end = start - 1
+                start -= len(found.pop())
+                last = found[-1] if found else ""
+                continue
             found.append(token)
-            letters = len(text) - len(token)
-            text = text[:letters]
-        return found[::-1]
+            if end == size:
+                return found
+            last, start, end = token, end, size
 
     def encode(self, letters: Iterable[str]) -> Iterator[str]:
         """The tokens of one piece of any length, each as soon as it is final."""
@@ -217,7 +221,8 @@ class Codec:
             return
         pieces = self.rules.pre_tokenizer.pre_tokenize_str(normal)
         bounds = np.searchsorted([at for _, (at, _) in pieces], ends).tolist()
-        ids = [self._piece(piece) for piece, _ in pieces]
+        known = self.pieces
+        ids = [known.get(piece) or self._piece(piece) for piece, _ in pieces]
         for word, begin, end in zip(words, [0, *bounds], bounds):
             self.words[word] = b"".join(ids[begin:end])
 

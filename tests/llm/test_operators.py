@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -201,6 +202,15 @@ def test_codec_equals_the_library_and_round_trips():
     assert own.text(own.encode(plain)) == plain
 
 
+def test_codec_steps_back_from_tokens_that_were_too_long():
+    from tokenizers import Tokenizer
+    path, pick = bpe.default_tokenizer(), random.Random(3)
+    library, own = Tokenizer.from_file(path), bpe.Codec(path)
+    words = ["".join(pick.choices("aehinrstéß*", k=pick.randint(1, 34))) for _ in range(3000)]
+    assert [np.frombuffer(own.encode(word), "<u4").tolist() for word in words] == [
+        library.encode(word, add_special_tokens=False).ids for word in words]
+
+
 def test_encoded_texts_decode_to_text(frame):
     plain = "hello brave new wörld 日本 "
     rows = {r.doc_id: r.decoded for r in bpe.encoded(frame({1: plain, 2: None, 3: "<|endoftext|>a"}), bpe.default_tokenizer()).collect()}
