@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adscore.llm.grouping import linked_groups, shared_keys, stored
+from adscore.llm.grouping import linked_groups, shared_keys, stored, stored_keys, stored_meanwhile
 from adscore.llm.word_hashes import PUNCTUATION, WHITE_SPACE, byte_codes, mix, word_hashes
 
 #: Keys of a line. With more of them, fewer alike lines of over 18 words go unseen:
@@ -181,11 +181,12 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     bits = [f"p{i}" for i in range(PARITY_WORDS)]
     columns = f"id {kind}, digest long, line int, mark long, n_words int, keys array<long>, " + ", ".join(f"{x} long" for x in bits)
-    lines = stored(texts.mapInArrow(index, columns), "lines")
+    with stored_meanwhile(texts.mapInArrow(index, columns), "line-index") as indexed:
+        lines = stored(indexed.select("id", "digest", "line", "mark"), "lines")
+        sketches = (indexed.groupBy(F.col("mark").alias("node")).agg(*[F.first(x).alias(x) for x in ("n_words", *bits)])
+                    .select("node", F.struct("n_words", *bits).alias("sketch")))
+        keys, sketches = stored_keys(shared_keys(indexed.where("size(keys) > 0").select(F.col("mark").alias("node"), "keys")), sketches)
     distinct = stored(lines.groupBy("mark").agg(F.min(F.struct("id", "digest", "line")).alias("first"), F.count("*").alias("n")), "distinct-lines")
-    keys = shared_keys(lines.where("size(keys) > 0").select(F.col("mark").alias("node"), "keys"))
-    sketches = (lines.groupBy(F.col("mark").alias("node")).agg(*[F.first(x).alias(x) for x in ("n_words", *bits)])
-                .select("node", F.struct("n_words", *bits).alias("sketch")))
 
     def possible(a, b):  # alike lines have few words that only one of them has
         different = sum(F.bit_count(a[f"p{i}"].bitwiseXOR(b[f"p{i}"])) for i in range(PARITY_WORDS))
@@ -195,13 +196,15 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([edit_similar(line_words(x.as_py()), line_words(y.as_py()), similarity) for x, y in zip(a, b)], pa.bool_())
 
+    # The lines to compare are fetched from the texts once, for all tests.
+    wanted = (sketches.select(F.col("node").alias("mark")).join(distinct.select("mark", "first.*"), "mark")
+              .groupBy("id", "digest").agg(F.collect_list(F.struct("mark", "line")).alias("wanted")))
+    # As the one element of an array, the split text is not split again for each line.
+    chosen = F.transform(F.array(F.split("text", "\n")), lambda parts: F.transform("wanted", lambda x: F.struct(x["mark"], parts[x["line"]].alias("line"))))
+    found = texts.join(wanted, ["id", "digest"]).select(F.explode(chosen[0]).alias("x"))
+    found = stored(found.groupBy("x.mark").agg(F.first("x.line").alias("line")), "line-texts")
+
     def verify(pairs):
-        pairs = stored(pairs, "line-pairs")
-        wanted = (pairs.select(F.explode(F.array("a", "b")).alias("mark")).distinct()
-                  .join(distinct.select("mark", "first.*"), "mark").groupBy("id", "digest").agg(F.collect_list(F.struct("mark", "line")).alias("wanted")))
-        parts = F.split("text", "\n")
-        found = texts.join(wanted, ["id", "digest"]).select(F.explode(F.transform("wanted", lambda x: F.struct(x["mark"], parts[x["line"]].alias("line")))).alias("x"))
-        found = stored(found.groupBy("x.mark").agg(F.first("x.line").alias("line")), "line-texts")
         both = pairs.join(found.toDF("a", "line_a"), "a").join(found.toDF("b", "line_b"), "b")
         return both.where(similar("line_a", "line_b")).select("a", "b")
 

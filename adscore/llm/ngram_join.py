@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adscore.llm.grouping import linked_groups, shared_keys, stored
+from adscore.llm.grouping import linked_groups, shared_keys, stored, stored_keys
 from adscore.llm.word_hashes import batches, byte_codes, mix, shingles
 
 CLASSES = 1 << 16
@@ -175,7 +175,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
                 .withColumn("shared", F.size(F.array_intersect("set_a", "set_b"))))
         return both.where(100 * F.col("shared") >= percent * (F.size("set_a") + F.size("set_b") - F.col("shared"))).select("a", "b")
 
-    groups = linked_groups(keys, sketches, possible, verify)
+    groups = linked_groups(*stored_keys(keys, sketches), possible, verify)
     of_mark = (same.join(groups.withColumnRenamed("node", "same"), "same", "left")
                .select("mark", F.coalesce("component", "same").alias("component_id")))
     return (indexed.join(of_mark, "mark", "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
@@ -307,3 +308,25 @@ def test_keys_of_one_item_go_and_all_others_stay(spark, monkeypatch, at_once):
     items = [("a", [1, 2, -7]), ("b", [2, 3]), ("c", [2, 4, -7]), ("d", []), ("e", [5]), ("e", [5])]
     found = grouping.shared_keys(spark.createDataFrame(items, "node string, keys array<long>").repartition(3)).collect()
     assert sorted(map(tuple, found)) == [(-7, "a"), (-7, "c"), (2, "a"), (2, "b"), (2, "c")]
+
+
+def test_tables_for_a_block_are_deleted_after_it(spark):
+    with grouping.stored_meanwhile(spark.range(5), "for-a-block") as kept:
+        folder = kept.inputFiles()[0].removeprefix("file://").rsplit("/", 1)[0]
+        assert kept.count() == 5 and os.path.isdir(folder)
+    assert not os.path.exists(folder) and os.path.isdir(os.path.dirname(folder))
+
+
+def test_no_link_is_lost_where_keys_have_the_same_items(spark):
+    rows = [(key, node) for key in range(40) for node in (1, 2, 3)] + [(50, 3), (50, 4), (51, 1), (51, 2), (51, 5)]
+    sketches = spark.createDataFrame([(i, (i,)) for i in range(1, 6)], "node long, sketch struct<n: long>")
+    tested = []
+
+    def verify(pairs):
+        tested.extend(map(tuple, pairs.collect()))
+        return pairs.where("b <> 5")
+
+    keys = grouping.stored_keys(spark.createDataFrame(rows, "key long, node long"), sketches)
+    groups = grouping.linked_groups(*keys, lambda a, b: F.lit(True), verify)
+    assert dict(map(tuple, groups.collect())) == {1: 1, 2: 1, 3: 1, 4: 1}
+    assert {(1, 2), (1, 3), (3, 4), (1, 5), (2, 5)} == set(tested)
